@@ -257,19 +257,19 @@ def duplicate_rac_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered lines counted by first defect, or ok."""
-    return _quality.input_audit(_landed(spark, data_dir))
+    return _quality.input_audit(_lines.spread_scan(_landed(spark, data_dir)))
 
 
 def audit_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit statuses counted per delivered file."""
-    return _quality.audit_by_file(_landed(spark, data_dir))
+    return _quality.audit_by_file(_lines.spread_scan(_landed(spark, data_dir)))
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quarantine and the clean lines; return the quarantine."""
     work = new_work_dir(spark, "quarantine_bad_lines")
-    _quality.write_quarantine(_landed(spark, data_dir), f"{work}/quarantine", f"{work}/clean")
-    return spark.read.parquet(f"{work}/quarantine")
+    quarantine, _ = _quality.write_quarantine(_lines.spread_scan(_landed(spark, data_dir)), work)
+    return spark.read.parquet(quarantine).select("line_id", "file_name", "line_no", "status", "value")
 
 
 # --- raw lines --------------------------------------------------------------
@@ -333,7 +333,7 @@ def bands_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed flow, residence and quarantine tables; return the flows."""
     work = new_work_dir(spark, "load_typed_tables")
-    tables = _lines.load_typed_tables(_landed(spark, data_dir))
+    tables = _lines.load_typed_tables(_lines.spread_scan(_landed(spark, data_dir)))
     for name, frame in zip(tables._fields, tables):
         frame.write.mode("overwrite").parquet(f"{work}/{name}")
     return spark.read.parquet(f"{work}/flows")
@@ -359,14 +359,14 @@ def gender_ratio_job(spark: SparkSession, data_dir: str, county: str = DEFAULT_C
 def age_commuter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched age shares from raw lines, published as keyed text."""
     work = new_work_dir(spark, "age_commuter_job")
-    result = _jobs.commuter_job(_landed(spark, data_dir), AGE)
+    result = _jobs.commuter_job(_lines.spread_scan(_landed(spark, data_dir)), AGE)
     return _jobs.publish_keyed_text(result, "label", ["commuters", "total", "share"], work)
 
 
 def salary_commuter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched earnings shares from raw lines, published as keyed text."""
     work = new_work_dir(spark, "salary_commuter_job")
-    result = _jobs.commuter_job(_landed(spark, data_dir), SALARY)
+    result = _jobs.commuter_job(_lines.spread_scan(_landed(spark, data_dir)), SALARY)
     return _jobs.publish_keyed_text(result, "label", ["commuters", "total", "share"], work)
 
 

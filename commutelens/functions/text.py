@@ -58,9 +58,13 @@ def strip_carriage_return(value: Column | str) -> Column:
 
 
 def to_count(text: Column | str) -> Column:
-    """Strict integer conversion; null for anything that is not a count."""
-    digits = F.regexp_extract(_col(text), _COUNT_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    """Strict integer conversion; null for anything that is not a count.
+
+    One regular expression isolates the optional sign and digits (an empty
+    match when the text is not a count), and ``try_cast`` rejects empty text
+    and values outside the 64-bit range.
+    """
+    return F.regexp_extract(_col(text), _COUNT_PATTERN, 1).try_cast("bigint")
 
 
 def is_blank(text: Column | str) -> Column:

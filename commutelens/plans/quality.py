@@ -19,26 +19,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commutelens.bands import RAC_COLUMNS
+from commutelens.functions.text import is_header
 from commutelens.sources.lines import QUARANTINE_STATUSES, classify_lines
 
 
-def _block_status_counts(n_od: Column, n_rac: Column, side_od: Column, side_rac: Column) -> Column:
-    """Stack a block's clean lines into (status, n) pairs.
-
-    ``n_od``/``n_rac`` are the block's totals; ``side_od``/``side_rac`` the
-    lines being assigned (the whole block, or one file's share of it).
-    """
-    rac_status = (F.when(n_rac >= 2, F.lit("duplicate_rac"))
-                  .when(n_od == 0, F.lit("rac_without_od"))
-                  .otherwise(F.lit("ok")))
-    od_status = F.when(n_rac == 0, F.lit("od_without_rac")).otherwise(F.lit("ok"))
-    return F.stack(F.lit(2), od_status, side_od, rac_status, side_rac).alias("status", "n_lines")
-
-
 def audit_line_counts(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """First, map-side reducible step of the audit.
 
@@ -62,21 +50,27 @@ def audit_from_counts(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
     Without keys each home block has one row, so its totals are at hand; with
     keys (such as the file name) a window over the few rows of a home adds
-    them up.
+    them up.  Every count row is turned into at most three (status, n) pairs
+    in one projection, so the counts are read once.
     """
-    local = (counts.where(F.col("line_status").isNotNull())
-             .select(*keys, F.col("line_status").alias("status"), F.col("k_lines").alias("n_lines")))
-    blocks = counts.where(F.col("line_status").isNull())
+    local = F.col("line_status").isNotNull()
     if keys:
         block = Window.partitionBy("home")
-        blocks = (blocks.withColumn("n_od", F.sum("k_od").over(block))
+        counts = (counts.withColumn("n_od", F.sum("k_od").over(block))
                   .withColumn("n_rac", F.sum("k_rac").over(block)))
     else:
-        blocks = blocks.withColumn("n_od", F.col("k_od")).withColumn("n_rac", F.col("k_rac"))
-    block_rows = (blocks.select(*keys, _block_status_counts(
-        F.col("n_od"), F.col("n_rac"), F.col("k_od"), F.col("k_rac")))
-        .where(F.col("n_lines") > 0))
-    return (local.unionByName(block_rows)
+        counts = counts.withColumn("n_od", F.col("k_od")).withColumn("n_rac", F.col("k_rac"))
+    n_od, n_rac = F.col("n_od"), F.col("n_rac")
+    rac_status = (F.when(n_rac >= 2, F.lit("duplicate_rac"))
+                  .when(n_od == 0, F.lit("rac_without_od"))
+                  .otherwise(F.lit("ok")))
+    od_status = F.when(n_rac == 0, F.lit("od_without_rac")).otherwise(F.lit("ok"))
+    pairs = F.stack(F.lit(3),
+                    F.col("line_status"), F.when(local, F.col("k_lines")).otherwise(F.lit(0)),
+                    od_status, F.when(local, F.lit(0)).otherwise(F.col("k_od")),
+                    rac_status, F.when(local, F.lit(0)).otherwise(F.col("k_rac")))
+    return (counts.select(*keys, pairs.alias("status", "n_lines"))
+            .where(F.col("n_lines") > 0)
             .groupBy(*keys, "status").agg(F.sum("n_lines").cast("bigint").alias("n_lines")))
 
 
@@ -112,19 +106,23 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return classified.where(F.col("line_status").isNull()).select(*lines.columns)
 
 
-def write_quarantine(lines: DataFrame, quarantine_path: str, clean_path: str) -> None:
+def write_quarantine(lines: DataFrame, path: str) -> tuple[str, str]:
     """Split delivered lines into a quarantine table and a clean table.
 
     Every input line lands in exactly one of: the quarantine (with its
-    defect), the clean table, or the dropped headers.  Both writes replace an
-    earlier output of the same name.
+    defect in ``status``), the clean table (``status`` null), or the dropped
+    headers.  Lines are classified once and written in one pass, partitioned
+    by destination; the two partition folders are the two tables.  The write
+    replaces an earlier output under ``path``.  Returns (quarantine, clean)
+    table paths.
     """
-    classified = classify_lines(lines)
-    (classified.where(F.col("line_status").isin(*QUARANTINE_STATUSES))
-     .select("line_id", "file_name", "line_no", F.col("line_status").alias("status"), "value")
-     .write.mode("overwrite").parquet(quarantine_path))
-    (classified.where(F.col("line_status").isNull()).select(*lines.columns)
-     .write.mode("overwrite").parquet(clean_path))
+    classified = classify_lines(lines.where(~is_header("value")))
+    bad = F.col("line_status").isin(*QUARANTINE_STATUSES)
+    out = classified.select(
+        *lines.columns, F.col("line_status").alias("status"),
+        F.when(bad, F.lit("quarantine")).otherwise(F.lit("clean")).alias("destination"))
+    out.write.mode("overwrite").partitionBy("destination").parquet(path)
+    return f"{path}/destination=quarantine", f"{path}/destination=clean"
 
 
 def duplicate_rac_report(rac: DataFrame) -> DataFrame:

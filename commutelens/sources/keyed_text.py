@@ -10,31 +10,39 @@ from __future__ import annotations
 
 import json
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
-def _json_double_udf():
-    """Pandas UDF rendering doubles as JSON numbers: shortest round-trip
-    digits, no exponent, ``null`` for missing values.
-
-    The function is built in a closure that refers only to numpy and pandas,
-    so it ships to executors by value.  Only result rows pass through it.
-    """
-    def render(values: pd.Series) -> pd.Series:
-        import numpy
-        import pandas
-
-        def one(v):
-            if pandas.isna(v):
-                return "null"
-            return numpy.format_float_positional(float(v), unique=True, trim="0")
-
-        return values.map(one)
-
-    return F.pandas_udf(render, T.StringType())
+def _shortest_scientific(x: Column) -> Column:
+    """``x`` in scientific notation with the fewest significant digits
+    (1 to 17) that parse back to exactly the same double."""
+    candidates = []
+    for digits in range(1, 18):
+        text = F.format_string(f"%.{digits - 1}e", x)
+        candidates.append(F.when(text.cast("double") == x, text))
+    return F.coalesce(*candidates)
+
+
+def json_double(x: Column) -> Column:
+    """A double as a JSON number: the shortest decimal that reads back as
+    the same value, at least one digit after the point, never an exponent;
+    ``null`` for missing or non-finite values.  Evaluated in the JVM."""
+    sci = _shortest_scientific(x)
+    pattern = r"^(-?)([0-9])(?:\.([0-9]+))?e([+-][0-9]+)$"
+    sign = F.regexp_extract(sci, pattern, 1)
+    digits = F.concat(F.regexp_extract(sci, pattern, 2), F.regexp_extract(sci, pattern, 3))
+    exponent = F.regexp_extract(sci, pattern, 4).cast("int")
+    n = F.length(digits)
+    whole_digits = exponent + 1
+    positive = F.concat(
+        F.rpad(digits, F.greatest(whole_digits, n), F.lit("0")).substr(F.lit(1), whole_digits),
+        F.lit("."),
+        F.when(n > whole_digits, digits.substr(whole_digits + 1, n)).otherwise(F.lit("0")))
+    negative = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    body = F.when(exponent >= 0, positive).otherwise(negative)
+    finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+    return F.when(finite, F.concat(sign, body)).otherwise(F.lit("null"))
 
 
 def json_string(col: Column) -> Column:
@@ -44,7 +52,7 @@ def json_string(col: Column) -> Column:
 
 def json_value(col: Column, kind: str) -> Column:
     if kind == "double":
-        return _json_double_udf()(col)
+        return json_double(col)
     return F.coalesce(col.cast("string"), F.lit("null"))
 
 

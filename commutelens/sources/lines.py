@@ -189,6 +189,28 @@ def _any(conditions: list[Column]) -> Column:
     return out
 
 
+def _all(conditions: list[Column]) -> Column:
+    out = conditions[0]
+    for c in conditions[1:]:
+        out = out & c
+    return out
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-line parsing every core of the cluster.
+
+    A scan of few large files (or of files written as one row group) can
+    yield fewer partitions than the cluster has cores; only then are the
+    lines dealt out round-robin to ``defaultParallelism`` partitions.  Large
+    inputs already scan into many splits and pass through unchanged, so no
+    shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Give every line the first defect it has on its own, and its home block.
 
@@ -196,6 +218,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     field 0 of a residence line) and ``line_status``: one of
     :data:`LINE_STATUSES`, or null for a line that is fine on its own and
     whose final status depends on the other lines of its home block.
+
+    Each audited count is parsed once; the blank test runs only on the rare
+    lines whose counts did not all parse.
     """
     parsed = split_lines(lines)
     n = F.col("n_fields")
@@ -210,16 +235,15 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     f1 = field("fields", 1)
     short = F.when(is_od, (F.length(f0) < BLOCK_LENGTH) | (F.length(f1) < BLOCK_LENGTH)) \
         .otherwise(F.length(f0) < BLOCK_LENGTH)
+    all_valid = F.when(is_od, _all([to_count(c).isNotNull() for c in od_counts])) \
+        .otherwise(_all([to_count(c).isNotNull() for c in rac_counts]))
     blank = F.when(is_od, _any([is_blank(c) for c in od_counts])) \
-        .otherwise(_any([F.coalesce(is_blank(c), F.lit(False)) for c in rac_counts]))
-    invalid = F.when(is_od, _any([to_count(c).isNull() for c in od_counts])) \
-        .otherwise(_any([to_count(c).isNull() for c in rac_counts]))
+        .otherwise(_any([is_blank(c) for c in rac_counts]))
     status = (F.when(first_field("value").contains("geocode"), F.lit("header"))
               .when(n < OD_WIDTH, F.lit("bad_width"))
               .when(short, F.lit("short_geocode"))
               .when((n > OD_WIDTH) & (n < GENDER_WIDTH), F.lit("truncated_rac"))
-              .when(blank, F.lit("blank_count"))
-              .when(invalid, F.lit("non_numeric_count")))
+              .when(~all_valid, F.when(blank, F.lit("blank_count")).otherwise(F.lit("non_numeric_count"))))
     return (parsed
             .withColumn("side", side_of(n))
             .withColumn("home", F.when(is_od, f1).otherwise(f0))

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from commutelens import AGE
 from commutelens.plans.jobs import commuter_job, gender_ratio_job, raw_line_shares
-from commutelens.plans.quality import audit_by_file, clean_lines, input_audit, quarantine_lines
+from commutelens.plans.quality import (
+    audit_by_file,
+    clean_lines,
+    input_audit,
+    quarantine_lines,
+    write_quarantine,
+)
 from commutelens.sources.lines import load_typed_tables, route_by_width, scan_csv
 
 from fixtures import golden_lines, lines_frame
@@ -48,6 +54,16 @@ def test_quarantine_partition(lines):
         "bad_width", "short_geocode", "truncated_rac", "blank_count", "non_numeric_count"}
 
 
+def test_quarantine_write_places_every_line_once(spark, lines, scratch):
+    quarantine, clean = write_quarantine(lines, f"{scratch}/split")
+    q = spark.read.parquet(quarantine)
+    c = spark.read.parquet(clean)
+    assert q.count() == quarantine_lines(lines).count()
+    assert c.count() == clean_lines(lines).count()
+    ids = [r["line_id"] for r in q.select("line_id").union(c.select("line_id")).collect()]
+    assert len(ids) == len(set(ids)) == len(golden_lines()) - 1
+
+
 def test_raw_line_jobs(lines):
     gender = gender_ratio_job(lines).collect()
     assert [(r["label"], r["male"], r["female"]) for r in gender] == [("Male to Female Ratio:", 20, 18)]
