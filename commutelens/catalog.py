@@ -107,6 +107,16 @@ def tract_share_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     return _commuting.tract_share_matched(_od(spark, data_dir), _rac(spark, data_dir), AGE)
 
 
+def salary_tract_share_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched earnings shares per home tract."""
+    return _commuting.tract_share_matched(_od(spark, data_dir), _rac(spark, data_dir), SALARY)
+
+
+def county_share_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched shares of all six bands per home county."""
+    return _commuting.county_share_matched(_od(spark, data_dir), _rac(spark, data_dir))
+
+
 # --- block-level steps ------------------------------------------------------
 
 def tagged_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,6 +260,11 @@ def county_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return _coverage.county_flow_matrix(_od(spark, data_dir))
 
 
+def top_work_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty work blocks employing the most workers."""
+    return _coverage.top_work_blocks(_od(spark, data_dir), 20)
+
+
 def duplicate_rac_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residence blocks delivered more than once."""
     return _quality.duplicate_rac_report(_rac(spark, data_dir))
@@ -398,6 +413,18 @@ def stream_age_share_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream_result(spark, "stream_age_share_matched", _running.start_matched_shares, data_dir, dim=AGE)
 
 
+def stream_salary_share_global(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running global earnings shares over the landed lines."""
+    return _stream_result(spark, "stream_salary_share_global", _running.start_global_shares, data_dir,
+                          dim=SALARY)
+
+
+def stream_salary_share_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched earnings shares over the landed lines, with per-block state."""
+    return _stream_result(spark, "stream_salary_share_matched", _running.start_matched_shares, data_dir,
+                          dim=SALARY)
+
+
 def stream_county_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running gender totals for every county over the landed lines."""
     return _stream_result(spark, "stream_county_gender", _running.start_county_gender, data_dir)

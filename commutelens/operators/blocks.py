@@ -26,6 +26,13 @@ def _all_present(columns: Sequence[str]) -> Column:
     return cond
 
 
+def _any_of(conditions: Sequence[Column]) -> Column:
+    out = conditions[0]
+    for c in conditions[1:]:
+        out = out | c
+    return out
+
+
 def od_valid(dim: BandDimension) -> Column:
     """A flow row usable by the matched rules: full work block, bands present."""
     return is_full_block("w_geocode") & _all_present(dim.od_columns)
@@ -78,7 +85,9 @@ def block_ledger(od: DataFrame, rac: DataFrame, dims: Sequence[BandDimension],
     valid flows that leave the home tract, ``t1..t3`` are the bands of its
     greatest valid residence row.  With ``with_global``, ``g_c*``/``g_t*``
     also carry the plain sums over all rows (nulls skipped, nothing dropped),
-    so the global shares ride on the same scan.
+    so the global shares ride on the same scan.  Without it, only blocks with
+    a valid residence row are meant to be used, and rows that cannot count
+    are dropped before the shuffle.
 
     Plan: flows are projected and partially aggregated by block in the scan
     stage; residence rows are reduced to one row per block first (the pick
@@ -105,6 +114,13 @@ def block_ledger(od: DataFrame, rac: DataFrame, dims: Sequence[BandDimension],
                 rac_aggs.append(F.sum(c).alias(f"{p}_g_t{i}"))
             final += [f"{p}_g_c{i}" for i in (1, 2, 3)] + [f"{p}_g_t{i}" for i in (1, 2, 3)]
 
+    if not with_global:
+        # Only matched values are wanted: rows no dimension can use are
+        # dropped before the shuffle (the null tests reach the Parquet scan),
+        # and so are flows whose home code is too short to meet a valid
+        # residence row.
+        od = od.where(is_full_block("h_geocode") & _any_of([od_valid(d) for d in dims]))
+        rac = rac.where(_any_of([rac_valid(d) for d in dims]))
     rac_blocks = rac.groupBy("h_geocode").agg(*rac_aggs)
     rac_cols = [F.col("h_geocode")]
     for d in dims:

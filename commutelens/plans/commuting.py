@@ -137,6 +137,32 @@ def tract_share_matched(od: DataFrame, rac: DataFrame, dim: BandDimension = AGE)
     return band_rows(sums, [dim], "c", "t", keys=["tract"])
 
 
+def county_share_matched(od: DataFrame, rac: DataFrame,
+                         dims: Sequence[BandDimension] = (AGE, SALARY)) -> DataFrame:
+    """Matched shares per home county for every band, from the blocks the
+    matched rules keep (each dimension with its own validity rules).  A
+    county has rows for a dimension when it has a kept block for it."""
+    ledger = block_ledger(od, rac, dims)
+    aggs = []
+    for d in dims:
+        keep = ((F.col(f"{d.name}_n_rac") >= 1)
+                & (F.col(f"{d.name}_n_rac") + F.col(f"{d.name}_n_od") >= 2))
+        aggs.append(F.sum(F.when(keep, F.lit(1)).otherwise(F.lit(0))).alias(f"{d.name}_kept"))
+        aggs += [F.sum(F.when(keep, F.col(f"{d.name}_{k}{i}"))).alias(f"{d.name}_m{k}{i}")
+                 for k in ("c", "t") for i in (1, 2, 3)]
+    sums = ledger.groupBy(county_of("h_geocode").alias("county")).agg(*aggs)
+    quads = []
+    for d in dims:
+        for i, label in enumerate(d.labels, 1):
+            quads += [F.lit(label), F.col(f"{d.name}_mc{i}"), F.col(f"{d.name}_mt{i}"), F.col(f"{d.name}_kept")]
+    rows = (sums.select("county", F.stack(F.lit(len(quads) // 4), *quads).alias("band", "c", "t", "kept"))
+            .where(F.col("kept") > 0))
+    return rows.select("county", "band",
+                       _bigint0(F.col("c")).alias("commuters"),
+                       _bigint0(F.col("t")).alias("total"),
+                       safe_ratio(_bigint0(F.col("c")), F.col("t")).alias("share"))
+
+
 def shares_from_tables(od: DataFrame, rac: DataFrame, dim: BandDimension = AGE) -> DataFrame:
     """Global shares as one record ``share_1..share_3`` in band order."""
     return share_vector(commuter_share_global(od, rac, dim), dim)

@@ -33,3 +33,17 @@ def county_flow_matrix(od: DataFrame) -> DataFrame:
             .agg(F.coalesce(F.sum("S000"), F.lit(0)).cast("bigint").alias("workers"),
                  *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(a)
                    for c, a in zip(AGE.od_columns, AGE.aliases)]))
+
+
+def top_work_blocks(od: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` work blocks employing the most workers (large employers),
+    with their flow rows; ties broken by block code.
+
+    Flows are summed per work block with partial aggregation (a block with a
+    third of all rows costs one row per task), and the top ``k`` are taken
+    per partition before the final merge, so no step sorts every block.
+    """
+    blocks = (od.groupBy("w_geocode")
+              .agg(F.coalesce(F.sum("S000"), F.lit(0)).cast("bigint").alias("workers"),
+                   F.count(F.lit(1)).alias("n_flows")))
+    return blocks.orderBy(F.col("workers").desc(), F.col("w_geocode").asc()).limit(k)
