@@ -24,11 +24,8 @@ def _shortest_scientific(x: Column) -> Column:
     return F.coalesce(*candidates)
 
 
-def json_double(x: Column) -> Column:
-    """A double as a JSON number: the shortest decimal that reads back as
-    the same value, at least one digit after the point, never an exponent;
-    ``null`` for missing or non-finite values.  Evaluated in the JVM."""
-    sci = _shortest_scientific(x)
+def _positional(sci: Column) -> Column:
+    """Render ``d.ddde±XX`` positionally: at least one digit after the point."""
     pattern = r"^(-?)([0-9])(?:\.([0-9]+))?e([+-][0-9]+)$"
     sign = F.regexp_extract(sci, pattern, 1)
     digits = F.concat(F.regexp_extract(sci, pattern, 2), F.regexp_extract(sci, pattern, 3))
@@ -40,9 +37,18 @@ def json_double(x: Column) -> Column:
         F.lit("."),
         F.when(n > whole_digits, digits.substr(whole_digits + 1, n)).otherwise(F.lit("0")))
     negative = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
-    body = F.when(exponent >= 0, positive).otherwise(negative)
-    finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-    return F.when(finite, F.concat(sign, body)).otherwise(F.lit("null"))
+    return F.concat(sign, F.when(exponent >= 0, positive).otherwise(negative))
+
+
+def _finite(x: Column) -> Column:
+    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+
+
+def json_double(x: Column) -> Column:
+    """A double as a JSON number: the shortest decimal that reads back as
+    the same value, at least one digit after the point, never an exponent;
+    ``null`` for missing or non-finite values.  Evaluated in the JVM."""
+    return F.when(_finite(x), _positional(_shortest_scientific(x))).otherwise(F.lit("null"))
 
 
 def json_string(col: Column) -> Column:
@@ -50,22 +56,32 @@ def json_string(col: Column) -> Column:
     return F.regexp_extract(F.to_json(F.array(col)), r"^\[(.*)\]$", 1)
 
 
-def json_value(col: Column, kind: str) -> Column:
-    if kind == "double":
-        return json_double(col)
-    return F.coalesce(col.cast("string"), F.lit("null"))
-
-
 def keyed_text_lines(result: DataFrame, key: str, values: list[str]) -> DataFrame:
-    """Render ``result`` as keyed text lines in a single ``line`` column."""
+    """Render ``result`` as keyed text lines in a single ``line`` column.
+
+    Doubles are formatted in two projections: the shortest scientific form
+    is found once per value, then laid out positionally, which keeps the
+    generated code small.
+    """
     types = dict(result.dtypes)
-    rendered = [json_value(F.col(v), "double" if types[v] in ("double", "float") else "int")
-                for v in values]
+    doubles = [v for v in values if types[v] in ("double", "float")]
+    staged = result.select(
+        F.col(key).alias("_key"),
+        *[F.col(v).alias(f"_v{i}") for i, v in enumerate(values)],
+        *[F.when(_finite(F.col(v)), _shortest_scientific(F.col(v))).alias(f"_sci{values.index(v)}")
+          for v in doubles])
+    rendered = []
+    for i, v in enumerate(values):
+        if v in doubles:
+            sci = F.col(f"_sci{i}")
+            rendered.append(F.when(sci.isNotNull(), _positional(sci)).otherwise(F.lit("null")))
+        else:
+            rendered.append(F.coalesce(F.col(f"_v{i}").cast("string"), F.lit("null")))
     parts = [rendered[0]]
     for r in rendered[1:]:
         parts += [F.lit(", "), r]
-    line = F.concat(json_string(F.col(key)), F.lit("\t["), *parts, F.lit("]"))
-    return result.select(line.alias("line"))
+    line = F.concat(json_string(F.col("_key")), F.lit("\t["), *parts, F.lit("]"))
+    return staged.select(line.alias("line"))
 
 
 def write_keyed_text(result: DataFrame, key: str, values: list[str], path: str) -> None:

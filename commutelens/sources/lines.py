@@ -63,10 +63,15 @@ def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Add ``fields`` (every comma-separated field) and ``n_fields``."""
+    """Add ``fields`` (every comma-separated field) and ``n_fields``.
+
+    The width is counted from the commas rather than from the array, so a
+    width filter that Catalyst pushes towards the scan stays cheap and never
+    splits the line.
+    """
     return (lines
             .withColumn("fields", split_fields("value"))
-            .withColumn("n_fields", F.size("fields")))
+            .withColumn("n_fields", field_count("value")))
 
 
 def drop_headers(lines: DataFrame) -> DataFrame:
