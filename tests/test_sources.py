@@ -40,3 +40,41 @@ def test_text_folder_jobs(spark, scratch):
     assert (gender[0]["male"], gender[0]["female"]) == (20, 18)
     text = spark.read.text(f"{scratch}/out_gender/text").collect()
     assert [r["value"] for r in text] == ['"Male to Female Ratio:"\t[20, 18]']
+
+
+def test_rerun_replaces_leftovers_of_a_stopped_run(spark, scratch):
+    folder = f"{scratch}/landing"
+    os.makedirs(folder)
+    with open(f"{folder}/lines.csv", "w") as fh:
+        fh.write("\n".join(golden_lines()) + "\n")
+    out = f"{scratch}/out"
+    # Leftovers of a run stopped half way: a stray part file and an
+    # uncommitted temporary folder.
+    os.makedirs(f"{out}/text/_temporary/0")
+    with open(f"{out}/text/part-00000-stale.txt", "w") as fh:
+        fh.write('"ages_lower"\t[0, 0, null]\n')
+    run_commuter_job(spark, folder, out, AGE)
+    lines = spark.read.text(f"{out}/text").collect()
+    assert len(lines) == 3
+    assert '"ages_lower"\t[4, 10, 0.4]' in {r["value"] for r in lines}
+
+
+def test_residence_csv_reader(spark, scratch):
+    from fixtures import GOLDEN_RAC, rac_frame
+    from commutelens.bands import RAC_COLUMNS
+    rac = rac_frame(spark, GOLDEN_RAC + [("420293001011000", None, 1, 1, 1, 1, 1, None, 4)])
+    path = f"{scratch}/rac_csv"
+    rac.coalesce(1).write.option("header", True).csv(path)
+    back = read_census_csv(spark, path, "rac")
+    assert back.columns == list(RAC_COLUMNS)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, rac.collect()), key=str)
+
+
+def test_spread_scan_only_widens_narrow_inputs(spark):
+    from commutelens.sources.lines import spread_scan
+    target = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread_scan(narrow).rdd.getNumPartitions() == target
+    wide = spark.range(0, 1000, 1, target * 2)
+    assert spread_scan(wide).rdd.getNumPartitions() == target * 2
+    assert sorted(r[0] for r in spread_scan(narrow).collect()) == list(range(100))
