@@ -100,7 +100,7 @@ def route_by_width(lines: DataFrame) -> DataFrame:
 
 
 def _positions(side: Column, dim: BandDimension) -> list[Column]:
-    return [F.when(side == "od", F.col("fields")[p_od]).otherwise(F.col("fields")[p_rac])
+    return [F.when(side == "od", field("fields", p_od)).otherwise(field("fields", p_rac))
             for p_od, p_rac in zip(dim.od_positions, dim.rac_positions)]
 
 
