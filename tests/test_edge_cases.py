@@ -3,7 +3,6 @@ re-issued residence rows, nulls and short geocodes."""
 
 from __future__ import annotations
 
-
 from commutelens import AGE
 from commutelens.plans.commuting import commuter_share_global, commuter_share_matched, share_vector
 
