@@ -23,11 +23,11 @@ from commutelens.bands import (
     OD_WIDTH,
     BandDimension,
 )
-from commutelens.functions.geo import is_full_block
+from commutelens.functions.geo import is_full_block, leaves_tract
 from commutelens.functions.text import field, is_header, to_count
-from commutelens.plans.commuting import commuter_share_global, commuter_share_matched, share_vector
+from commutelens.plans.commuting import band_rows, share_vector
 from commutelens.sources.keyed_text import write_keyed_text
-from commutelens.sources.lines import scan_lines, split_lines
+from commutelens.sources.lines import line_bands, scan_lines, split_lines
 
 
 def lines_as_tables(lines: DataFrame, dims: Sequence[BandDimension],
@@ -78,14 +78,70 @@ def gender_ratio_job(lines: DataFrame, county: str = DEFAULT_COUNTY) -> DataFram
             .agg(F.sum("male").cast("bigint").alias("male"), F.sum("female").cast("bigint").alias("female")))
 
 
+def valid_line_bands(rows: DataFrame):
+    """A line of :func:`line_bands` the matched rules use: a flow or residence
+    line whose field 0 has at least 15 characters and whose bands are counts."""
+    bands_valid = F.col("b1").isNotNull() & F.col("b2").isNotNull() & F.col("b3").isNotNull()
+    return (F.col("is_od") | F.col("is_rac")) & is_full_block("f0") & bands_valid
+
+
+def line_block_counts(lines: DataFrame, dim: BandDimension = AGE) -> DataFrame:
+    """Per home block, from one scan of raw lines: ``n_od`` and ``n_rac``
+    valid flow and residence lines, ``c1..c3`` band sums of its valid flows
+    leaving the tract, and ``t1..t3`` of its greatest valid residence line.
+
+    A line is valid when its field 0 has at least 15 characters and its
+    three bands are counts.  The first hash aggregation is keyed by (home,
+    residence bands): a block's flows collapse to one row per task and its
+    residence lines to one row per distinct version, so the ordered max of
+    the second aggregation sorts only those few rows.  No filter or union
+    splits the scan.
+    """
+    rows = line_bands(lines, dim)
+    valid = valid_line_bands(rows)
+    flow = valid & F.col("is_od")
+    residence = valid & F.col("is_rac")
+    leaves = flow & leaves_tract("home", "work")
+    versions = rows.groupBy(
+        "home", *[F.when(residence, F.col(f"b{i}")).alias(f"t{i}") for i in (1, 2, 3)]
+    ).agg(
+        F.sum(F.when(flow, 1).otherwise(0)).alias("n_od"),
+        F.sum(F.when(residence, 1).otherwise(0)).alias("n_rac"),
+        *[F.sum(F.when(leaves, F.col(f"b{i}")).otherwise(0)).alias(f"c{i}") for i in (1, 2, 3)])
+    picked = F.max(F.when(F.col("n_rac") > 0, F.struct(*[F.col(f"t{i}") for i in (1, 2, 3)])))
+    return (versions.groupBy(F.col("home").alias("h_geocode"))
+            .agg(F.sum("n_od").cast("bigint").alias("n_od"), F.sum("n_rac").cast("bigint").alias("n_rac"),
+                 *[F.sum(f"c{i}").cast("bigint").alias(f"c{i}") for i in (1, 2, 3)],
+                 picked.alias("pick"))
+            .select("h_geocode", "n_od", "n_rac", "c1", "c2", "c3", "pick.t1", "pick.t2", "pick.t3"))
+
+
 def commuter_job(lines: DataFrame, dim: BandDimension = AGE) -> DataFrame:
     """Matched commuter shares from raw lines: ``label, commuters, total, share``.
 
     Only lines with a complete leading geocode and three valid band counts are
     used; blocks are kept with a residence line and two or more lines in all.
     """
-    od, rac = lines_as_tables(lines, [dim], drop_header=False)
-    return commuter_share_matched(od, rac, dim).withColumnRenamed("band", "label")
+    p = dim.name
+    blocks = line_block_counts(lines, dim)
+    kept = blocks.where((F.col("n_rac") >= 1) & (F.col("n_rac") + F.col("n_od") >= 2))
+    sums = kept.agg(F.count(F.lit(1)).alias("n_blocks"),
+                    *[F.sum(f"c{i}").alias(f"{p}_c{i}") for i in (1, 2, 3)],
+                    *[F.sum(f"t{i}").alias(f"{p}_t{i}") for i in (1, 2, 3)])
+    return band_rows(sums.where(F.col("n_blocks") > 0), [dim], "c", "t").withColumnRenamed("band", "label")
+
+
+def raw_line_band_sums(lines: DataFrame, dim: BandDimension = AGE) -> DataFrame:
+    """One row of global sums from raw lines in one scan: ``{dim}_c1..3``
+    over flow lines whose home and work are non-empty and leave the tract,
+    ``{dim}_t1..3`` over residence lines; headers dropped, invalid counts
+    skipped one by one."""
+    rows = line_bands(lines.where(~is_header("value")), dim)
+    leaves = F.col("is_od") & leaves_tract("home", "work")
+    p = dim.name
+    return rows.agg(
+        *[F.sum(F.when(leaves, F.col(f"b{i}"))).alias(f"{p}_c{i}") for i in (1, 2, 3)],
+        *[F.sum(F.when(F.col("is_rac"), F.col(f"b{i}"))).alias(f"{p}_t{i}") for i in (1, 2, 3)])
 
 
 def raw_line_shares(lines: DataFrame, dim: BandDimension = AGE) -> DataFrame:
@@ -95,8 +151,7 @@ def raw_line_shares(lines: DataFrame, dim: BandDimension = AGE) -> DataFrame:
     are non-empty and leave the tract; every residence line adds to the
     totals; invalid counts are skipped one by one.
     """
-    od, rac = lines_as_tables(lines, [dim])
-    return share_vector(commuter_share_global(od, rac, dim), dim)
+    return share_vector(band_rows(raw_line_band_sums(lines, dim), [dim], "c", "t"), dim)
 
 
 def publish_keyed_text(result: DataFrame, key: str, values: list[str], out_dir: str) -> DataFrame:

@@ -133,6 +133,30 @@ def field_access(lines: DataFrame, dim: BandDimension = AGE) -> DataFrame:
     return parsed.select("line_id", "n_fields", home.alias("home"), counts.alias("ages" if dim is AGE else "bands"))
 
 
+def line_bands(lines: DataFrame, dim: BandDimension = AGE) -> DataFrame:
+    """Per line, in one projection and without dropping any: whether it is a
+    header, a flow line (13 fields) or a residence line (more), its leading
+    field ``f0``, its ``home`` and ``work`` blocks (empty is null) and one
+    dimension's three counts ``b1..b3`` (strictly converted, else null).
+
+    Flow lines: work is field 0, home field 1, bands at the flow positions.
+    Residence lines: home is field 0, bands at the residence positions.
+    """
+    parsed = split_lines(lines)
+    n = F.col("n_fields")
+    is_od = n == OD_WIDTH
+    f0 = F.nullif(field("fields", 0), F.lit(""))
+    f1 = F.nullif(field("fields", 1), F.lit(""))
+    return parsed.select(
+        is_header("value").alias("is_header"),
+        is_od.alias("is_od"), (n > OD_WIDTH).alias("is_rac"),
+        f0.alias("f0"),
+        F.when(is_od, f1).otherwise(f0).alias("home"),
+        F.when(is_od, f0).alias("work"),
+        *[to_count(F.when(is_od, field("fields", po)).otherwise(field("fields", pr))).alias(f"b{i}")
+          for i, (po, pr) in enumerate(zip(dim.od_positions, dim.rac_positions), 1)])
+
+
 def to_count_fields(lines: DataFrame) -> DataFrame:
     """Age and earnings counts (fields 3-8) of every 13-field line as integers."""
     parsed = split_lines(lines).where(F.col("n_fields") == OD_WIDTH)

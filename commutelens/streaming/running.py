@@ -15,14 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from commutelens.bands import AGE, OD_WIDTH, BandDimension
-from commutelens.functions.geo import county_of, is_full_block, leaves_tract
+from commutelens.bands import AGE, BandDimension
+from commutelens.functions.geo import county_of, leaves_tract
 from commutelens.functions.ratio import safe_ratio
-from commutelens.functions.text import field, is_header, to_count
 from commutelens.plans.commuting import band_rows
-from commutelens.plans.jobs import gender_lines
+from commutelens.plans.jobs import valid_line_bands, gender_lines, raw_line_band_sums
 from commutelens.plans.quality import audit_from_counts, audit_line_counts
-from commutelens.sources.lines import load_typed_tables, split_lines
+from commutelens.sources.lines import line_bands, load_typed_tables
 
 
 def _start(aggregated: DataFrame, publish, checkpoint: str, available_now: bool,
@@ -43,35 +42,14 @@ def _overwrite(path: str):
     return publish
 
 
-def _line_bands(lines: DataFrame, dim: BandDimension) -> DataFrame:
-    """Per line, in one projection: whether it is a flow or residence line,
-    its home and work blocks and its band counts (strictly converted)."""
-    parsed = split_lines(lines)
-    n = F.col("n_fields")
-    is_od = n == OD_WIDTH
-    return parsed.select(
-        is_od.alias("is_od"), (n > OD_WIDTH).alias("is_rac"), is_header("value").alias("is_header"),
-        F.nullif(field("fields", 0), F.lit("")).alias("f0"),
-        F.when(is_od, F.nullif(field("fields", 1), F.lit(""))).alias("work_home"),
-        *[to_count(F.when(is_od, field("fields", po)).otherwise(field("fields", pr))).alias(f"b{i}")
-          for i, (po, pr) in enumerate(zip(dim.od_positions, dim.rac_positions), 1)])
-
-
 def start_global_shares(lines: DataFrame, out_dir: str, dim: BandDimension = AGE,
                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Running global shares: six running sums in state, three band rows
     (``band, commuters, total, share``) republished to ``out_dir/result``.
 
-    Headers are dropped wherever they occur; a flow line adds its valid counts
-    to the commuters when home and work leave the tract, a residence line adds
-    them to the totals.
+    Line rules as :func:`~commutelens.plans.jobs.raw_line_band_sums`.
     """
-    rows = _line_bands(lines, dim).where(~F.col("is_header"))
-    leaves = F.col("is_od") & leaves_tract("work_home", "f0")
-    p = dim.name
-    sums = rows.groupBy().agg(
-        *[F.sum(F.when(leaves, F.col(f"b{i}"))).alias(f"{p}_c{i}") for i in (1, 2, 3)],
-        *[F.sum(F.when(F.col("is_rac"), F.col(f"b{i}"))).alias(f"{p}_t{i}") for i in (1, 2, 3)])
+    sums = raw_line_band_sums(lines, dim)
     result_path = f"{out_dir}/result"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -121,15 +99,13 @@ def start_matched_shares(lines: DataFrame, out_dir: str, dim: BandDimension = AG
     may change a block's residents or whether it is kept, so each trigger
     re-derives the band rows (``label, commuters, total, share``).
     """
-    rows = _line_bands(lines, dim)
-    bands_valid = F.col("b1").isNotNull() & F.col("b2").isNotNull() & F.col("b3").isNotNull()
-    valid = (F.col("is_od") | F.col("is_rac")) & is_full_block("f0") & bands_valid
+    rows = line_bands(lines, dim)
+    valid = valid_line_bands(rows)
     is_od = F.col("is_od")
-    home = F.when(is_od, F.col("work_home")).otherwise(F.col("f0"))
-    leaves = is_od & leaves_tract("work_home", "f0")
+    leaves = is_od & leaves_tract("home", "work")
     p = dim.name
     stacked = rows.where(valid).select(
-        home.alias("h_geocode"), F.when(is_od, 1).otherwise(0).alias("is_od"),
+        F.col("home").alias("h_geocode"), F.when(is_od, 1).otherwise(0).alias("is_od"),
         *[F.when(leaves, F.col(f"b{i}")).otherwise(F.lit(0)).alias(f"c{i}") for i in (1, 2, 3)],
         F.when(~is_od, F.struct(*[F.col(f"b{i}").alias(f"t{i}") for i in (1, 2, 3)])).alias("bands"))
     blocks = stacked.groupBy("h_geocode").agg(

@@ -47,3 +47,13 @@ def test_column_pruning(spark, small_dir):
 def test_matched_flows_are_partially_aggregated(spark, small_dir):
     plan = _plan(catalog.age_share_matched(spark, small_dir))
     assert "partial_sum" in plan and "HashAggregate" in plan
+
+
+def test_raw_line_jobs_scan_once(spark, small_dir):
+    from commutelens import AGE
+    from commutelens.plans import jobs, quality
+    from commutelens.sources.tables import read_landed_lines
+    lines = read_landed_lines(spark, small_dir)
+    for df in (jobs.commuter_job(lines, AGE), jobs.raw_line_shares(lines, AGE),
+               quality.input_audit(lines), jobs.gender_ratio_job(lines)):
+        assert _plan(df).count("FileScan") == 1
