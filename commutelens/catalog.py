@@ -348,10 +348,8 @@ def bands_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed flow, residence and quarantine tables; return the flows."""
     work = new_work_dir(spark, "load_typed_tables")
-    tables = _lines.load_typed_tables(_lines.spread_scan(_landed(spark, data_dir)))
-    for name, frame in zip(tables._fields, tables):
-        frame.write.mode("overwrite").parquet(f"{work}/{name}")
-    return spark.read.parquet(f"{work}/flows")
+    _lines.write_typed_tables(_lines.spread_scan(_landed(spark, data_dir)), work)
+    return _lines.read_typed_table(spark, work, "flows")
 
 
 # --- keyed text jobs --------------------------------------------------------
@@ -435,4 +433,4 @@ def stream_load_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream_load_typed")
     query = _running.start_typed_load(_landed_stream(spark, data_dir), work, available_now=True)
     _landing.run_to_completion(query)
-    return spark.read.parquet(f"{work}/flows").drop("batch_id")
+    return _lines.read_typed_table(spark, work + "/tables", "flows")

@@ -211,6 +211,57 @@ def load_typed_tables(lines: DataFrame) -> TypedTables:
     return TypedTables(flows, residences, quarantine)
 
 
+TYPED_TABLE_COLUMNS = {
+    "flows": ("line_id",) + OD_COLUMNS,
+    "residences": ("line_id",) + RAC_COLUMNS,
+    "quarantine": ("line_id", "status", "value"),
+}
+
+
+def typed_records(lines: DataFrame) -> DataFrame:
+    """Every non-header line parsed once into one wide record, tagged with
+    the ``table`` it belongs to: ``flows`` (13 fields), ``residences`` (more)
+    or ``quarantine`` (non-empty, fewer).  Columns of the other tables are
+    null; :data:`TYPED_TABLE_COLUMNS` names each table's columns.  Parsing
+    rules as :func:`load_typed_tables`."""
+    parsed = split_lines(drop_headers(lines.withColumn("value", strip_carriage_return("value"))))
+    n = F.col("n_fields")
+    is_od = n == OD_WIDTH
+    is_rac = n > OD_WIDTH
+    table = (F.when(is_od, F.lit("flows")).when(is_rac, F.lit("residences"))
+             .when(F.col("value") != "", F.lit("quarantine")))
+    od_counts = [F.when(is_od, to_count(field("fields", i))).alias(c)
+                 for i, c in enumerate(OD_COLUMNS) if 2 <= i <= 11]
+    rac_counts = [F.when(is_rac, to_count(field("fields", i))).alias(c)
+                  for i, c in enumerate(RAC_COLUMNS) if 1 <= i <= 51]
+    quarantined = table == "quarantine"
+    return parsed.select(
+        "line_id",
+        F.when(is_od, F.nullif(field("fields", 0), F.lit(""))).alias("w_geocode"),
+        F.nullif(F.when(is_od, field("fields", 1)).when(is_rac, field("fields", 0)), F.lit("")).alias("h_geocode"),
+        *od_counts, *rac_counts,
+        F.when(is_od, field("fields", 12)).when(is_rac, field("fields", 52)).alias("createdate"),
+        F.when(quarantined, F.lit("bad_width")).alias("status"),
+        F.when(quarantined, F.col("value")).alias("value"),
+        table.alias("table"),
+    ).where(F.col("table").isNotNull())
+
+
+def write_typed_tables(lines: DataFrame, path: str) -> None:
+    """Parse and write the typed flow, residence and quarantine tables in
+    one pass over the lines: one dataset under ``path`` partitioned by
+    ``table``.  Replaces an earlier output under ``path``; read a table back
+    with :func:`read_typed_table`."""
+    typed_records(lines).write.mode("overwrite").partitionBy("table").parquet(path)
+
+
+def read_typed_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """One table written by :func:`write_typed_tables` (partition pruning
+    reads only its folder; an absent table reads as empty)."""
+    return (spark.read.parquet(path).where(F.col("table") == name)
+            .select(*TYPED_TABLE_COLUMNS[name]))
+
+
 def _any(conditions: list[Column]) -> Column:
     out = conditions[0]
     for c in conditions[1:]:

@@ -5,7 +5,7 @@ checkpoint folder, so a restart after a stop resumes from the last committed
 micro-batch and neither loses nor double counts lines.  Aggregating queries
 run in complete mode and publish each new result with ``foreachBatch`` by
 overwriting a small result table; re-running a batch after a failure rewrites
-the same result.  The typed load appends each micro-batch under its own batch
+the same result.  The typed load writes each micro-batch under its own batch
 id, overwriting only that batch's folder, which makes it exactly-once.
 """
 
@@ -21,7 +21,7 @@ from commutelens.functions.ratio import safe_ratio
 from commutelens.plans.commuting import band_rows
 from commutelens.plans.jobs import valid_line_bands, gender_lines, raw_line_band_sums
 from commutelens.plans.quality import audit_from_counts, audit_line_counts
-from commutelens.sources.lines import line_bands, load_typed_tables
+from commutelens.sources.lines import line_bands, typed_records
 
 
 def _start(aggregated: DataFrame, publish, checkpoint: str, available_now: bool,
@@ -130,18 +130,17 @@ def start_typed_load(lines: DataFrame, out_dir: str, available_now: bool = True,
                      processing_time: str | None = None) -> StreamingQuery:
     """Parse landing lines into typed flow, residence and quarantine tables.
 
-    Each micro-batch is written under ``batch_id=<n>`` of every table with
-    overwrite mode, so a batch re-run after a failure replaces its own
-    output: every line is written exactly once, none is skipped.
+    Each micro-batch is parsed once and written to ``out_dir/tables`` under
+    ``batch_id=<n>``, partitioned by table, with overwrite mode for that batch
+    folder only: a batch re-run after a failure replaces its own output, so
+    every line is written exactly once and none is skipped.  Read a table
+    with :func:`~commutelens.sources.lines.read_typed_table`.
     """
+    tables = f"{out_dir}/tables"
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            tables = load_typed_tables(batch)
-            for name, frame in zip(tables._fields, tables):
-                frame.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        (typed_records(batch).write.mode("overwrite").partitionBy("table")
+         .parquet(f"{tables}/batch_id={batch_id}"))
 
     writer = (lines.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
               .foreachBatch(publish))

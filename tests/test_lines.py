@@ -97,3 +97,13 @@ def test_scan_csv_drops_headers_anywhere(spark):
     values = ["w_geocode,h_geocode,S000", "a,b,1\r", "", "w_geocode,h_geocode,S000", "c,d"]
     rows = scan_csv(lines_frame(spark, values)).orderBy("line_id").collect()
     assert [(r["w_geocode"], r["S000"], r["SA01"]) for r in rows] == [("a", "1", None), ("c", None, None)]
+
+
+def test_single_pass_typed_write_equals_typed_frames(spark, lines, scratch):
+    from commutelens.sources.lines import read_typed_table, write_typed_tables
+    write_typed_tables(lines, scratch)
+    tables = load_typed_tables(lines)
+    for name, frame in zip(tables._fields, tables):
+        written = read_typed_table(spark, scratch, name)
+        assert written.columns == frame.columns, name
+        assert sorted(map(tuple, written.collect()), key=str) == sorted(map(tuple, frame.collect()), key=str), name

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from commutelens import AGE
 from commutelens.plans.jobs import commuter_job
 from commutelens.plans.quality import input_audit
-from commutelens.sources.lines import load_typed_tables
+from commutelens.sources.lines import load_typed_tables, read_typed_table
 from commutelens.sources.tables import read_landed_lines
 from commutelens.streaming import (
     landed_line_stream,
@@ -69,7 +69,7 @@ def test_typed_load_exactly_once(spark, small_dir, scratch):
     lines = read_landed_lines(spark, small_dir)
     landing = f"{scratch}/landing"
     _run_in_two_parts(spark, lines, start_typed_load, landing, f"{scratch}/t")
-    flows = spark.read.parquet(f"{scratch}/t/flows").drop("batch_id")
+    flows = read_typed_table(spark, f"{scratch}/t/tables", "flows")
     expected = load_typed_tables(lines).flows
     assert flows.count() == expected.count()
     assert flows.select("line_id").distinct().count() == flows.count()
