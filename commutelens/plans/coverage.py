@@ -8,20 +8,22 @@ from pyspark.sql import functions as F
 from commutelens.bands import AGE
 from commutelens.functions.geo import county_of, is_full_block
 
-# Relative standard deviation of the distinct-count sketch.  0.01 keeps the
-# estimate well inside 5% of the exact count, with a fixed-size sketch
-# (about 2^14 registers) per county regardless of the data volume.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch: 2^14 slots at most, a relative standard
+# error of about 0.8%, so estimates stay well inside 5% of the exact count.
+SKETCH_LG_K = 14
 
 
-def approx_distinct_home_blocks(od: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_home_blocks(od: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct home blocks sending flows, per home county.
 
-    HyperLogLog++ sketches merge map-side, so only one small sketch per county
-    and task is shuffled, however many rows a county has.
+    Uses Spark's HLL sketches, merged map-side.  A sketch stays a short list
+    of hashes while a county has few blocks and grows to at most ``2^lg_k``
+    slots, so the partial aggregates shuffled per task and county are small
+    however many tasks and counties there are; small counties come out exact.
     """
-    return (od.groupBy(county_of("h_geocode").alias("county"))
-            .agg(F.approx_count_distinct("h_geocode", rsd).cast("double").alias("blocks")))
+    sketches = od.groupBy(county_of("h_geocode").alias("county")).agg(
+        F.hll_sketch_agg("h_geocode", lg_k).alias("sketch"))
+    return sketches.select("county", F.hll_sketch_estimate("sketch").cast("double").alias("blocks"))
 
 
 def county_flow_matrix(od: DataFrame) -> DataFrame:
