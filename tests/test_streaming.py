@@ -49,8 +49,11 @@ def test_stream_audit_and_shares_equal_batch(spark, small_dir, scratch):
     got = spark.read.parquet(f"{scratch}/audit/result")
     assert _rows(got, "status") == _rows(input_audit(lines), "status")
 
-    start = start_matched_shares
-    run_to_completion(start(landed_line_stream(spark, landing, max_files_per_trigger=3), f"{scratch}/m", dim=AGE))
+
+
+def test_stream_matched_shares_survive_restart(spark, small_dir, scratch):
+    lines = read_landed_lines(spark, small_dir)
+    _run_in_two_parts(spark, lines, start_matched_shares, f"{scratch}/landing", f"{scratch}/m", dim=AGE)
     got = spark.read.parquet(f"{scratch}/m/result")
     assert _rows(got, "label") == _rows(commuter_job(lines, AGE), "label")
 
