@@ -8,8 +8,6 @@ replaces any earlier output.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,31 +28,6 @@ from commutelens.sources.keyed_text import write_keyed_text
 from commutelens.sources.lines import line_bands, scan_lines, split_lines
 
 
-def lines_as_tables(lines: DataFrame, dims: Sequence[BandDimension],
-                    drop_header: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Read raw lines as the two typed tables, by position.
-
-    Flow lines (13 fields): ``w_geocode`` = field 0, ``h_geocode`` = field 1.
-    Residence lines (more than 13): ``h_geocode`` = field 0.  Band counts of
-    the given dimensions use the strict count conversion (invalid is null);
-    empty geocodes are null.
-    """
-    if drop_header:
-        lines = lines.where(~is_header("value"))
-    parsed = split_lines(lines)
-    n = F.col("n_fields")
-    od = parsed.where(n == OD_WIDTH).select(
-        F.nullif(field("fields", 0), F.lit("")).alias("w_geocode"),
-        F.nullif(field("fields", 1), F.lit("")).alias("h_geocode"),
-        *[to_count(field("fields", p)).alias(c)
-          for d in dims for c, p in zip(d.od_columns, d.od_positions)])
-    rac = parsed.where(n > OD_WIDTH).select(
-        F.nullif(field("fields", 0), F.lit("")).alias("h_geocode"),
-        *[to_count(field("fields", p)).alias(c)
-          for d in dims for c, p in zip(d.rac_columns, d.rac_positions)])
-    return od, rac
-
-
 def gender_lines(lines: DataFrame, county: str | None = None) -> DataFrame:
     """Residence lines the gender rules count, as ``(county, male, female)``:
     at least 42 fields, a complete block code (optionally in one county) and

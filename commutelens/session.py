@@ -1,4 +1,4 @@
-"""Session helpers: a local session for development and the shared work folder.
+"""The shared work folder of a session.
 
 Jobs that write intermediate tables or streaming checkpoints put them under
 the folder the cluster names in ``spark.checkpoint.dir``, which must be on a
@@ -14,20 +14,6 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int | None = None,
-                  app_name: str = "commutelens") -> SparkSession:
-    """A local session tuned for small inputs: AQE on, UI off, UTC."""
-    return (SparkSession.builder.master(f"local[{cores}]")
-            .appName(app_name)
-            .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
-            .config("spark.sql.adaptive.enabled", "true")
-            .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-            .config("spark.sql.adaptive.skewJoin.enabled", "true")
-            .config("spark.sql.session.timeZone", "UTC")
-            .config("spark.ui.enabled", "false")
-            .getOrCreate())
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate output (``spark.checkpoint.dir``).
 

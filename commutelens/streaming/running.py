@@ -36,12 +36,6 @@ def _start(aggregated: DataFrame, publish, checkpoint: str, available_now: bool,
     return writer.start()
 
 
-def _overwrite(path: str):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return publish
-
-
 def start_global_shares(lines: DataFrame, out_dir: str, dim: BandDimension = AGE,
                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Running global shares: six running sums in state, three band rows

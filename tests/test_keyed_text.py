@@ -7,7 +7,12 @@ import glob
 from commutelens import SALARY
 from commutelens.plans.commuting import commuter_share_matched
 from commutelens.plans.jobs import publish_keyed_text
-from commutelens.sources.keyed_text import keyed_text_lines, parse_keyed_text_line, write_keyed_text
+from commutelens.sources.keyed_text import (
+    json_double,
+    keyed_text_lines,
+    parse_keyed_text_line,
+    write_keyed_text,
+)
 
 from fixtures import GOLDEN_OD, GOLDEN_RAC, od_frame, rac_frame
 
@@ -41,3 +46,21 @@ def test_publish_returns_written_rows(spark, scratch):
     saved = publish_keyed_text(result, "label", ["commuters", "total", "share"], scratch)
     assert saved.count() == 3
     assert spark.read.text(f"{scratch}/text").count() == 3
+
+
+def test_json_double_matches_shortest_round_trip(spark):
+    import random
+    import struct
+
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    rng = random.Random(11)
+    values = [0.5, 1.0, 0.0, -0.0, 1e-05, 2 / 3, 1e22, 5e-324, 1.7976931348623157e308, 0.1 + 0.2]
+    values += [rng.random() for _ in range(300)]
+    values += [struct.unpack("d", struct.pack("Q", rng.getrandbits(64)))[0] for _ in range(300)]
+    values = [v for v in values if np.isfinite(v)]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,), (float("nan"),)], "x double")
+    got = [r[0] for r in df.select(json_double(F.col("x"))).collect()]
+    expected = [np.format_float_positional(v, unique=True, trim="0") for v in values] + ["null", "null"]
+    assert got == expected
