@@ -18,7 +18,6 @@ from commutelens.bands import (
     GENDER_LABEL,
     GENDER_WIDTH,
     MALE_POSITION,
-    OD_WIDTH,
     BandDimension,
 )
 from commutelens.functions.geo import is_full_block, leaves_tract
