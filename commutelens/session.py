@@ -17,20 +17,25 @@ from pyspark.sql import SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate output (``spark.checkpoint.dir``).
 
-    A local session without the setting gets a new temporary folder, which is
-    also registered as its checkpoint folder.  Elsewhere the setting is
+    A local session without the setting gets a new temporary folder,
+    registered as its checkpoint folder (the setting itself cannot change
+    while the session runs).  Elsewhere the setting is
     required, since a machine-local folder is not visible to executors.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        return base.rstrip("/")
+    try:
+        context = spark.sparkContext
+    except NotImplementedError:
+        # Spark Connect: only the configuration can name the folder.
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors") from None
+    base = context.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (context.master or "").startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        base = tempfile.mkdtemp(prefix="commutelens-")
-        spark.sparkContext.setCheckpointDir(base)
-        spark.conf.set("spark.checkpoint.dir", base)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="commutelens-"))
+        base = context.getCheckpointDir()
     return base.rstrip("/")
 
 

@@ -285,8 +285,13 @@ def spread_scan(df: DataFrame) -> DataFrame:
     inputs already scan into many splits and pass through unchanged, so no
     shuffle is added at scale.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except NotImplementedError:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if partitions < target:
         return df.repartition(target)
     return df
 
