@@ -78,3 +78,19 @@ def test_spread_scan_only_widens_narrow_inputs(spark):
     wide = spark.range(0, 1000, 1, target * 2)
     assert spread_scan(wide).rdd.getNumPartitions() == target * 2
     assert sorted(r[0] for r in spread_scan(narrow).collect()) == list(range(100))
+
+
+def test_header_and_positional_reads_agree(spark, scratch):
+    from commutelens import SALARY
+    from commutelens.plans.commuting import commuter_share_global, share_vector
+    from commutelens.plans.jobs import raw_line_shares
+
+    from fixtures import GOLDEN_RAC, od_line, rac_frame, rac_line
+    od, rac = od_frame(spark, GOLDEN_OD), rac_frame(spark, GOLDEN_RAC)
+    od.coalesce(1).write.option("header", True).csv(f"{scratch}/od")
+    rac.coalesce(1).write.option("header", True).csv(f"{scratch}/rac")
+    from_csv = commuter_share_global(read_census_csv(spark, f"{scratch}/od", "od_main"),
+                                     read_census_csv(spark, f"{scratch}/rac", "rac"), SALARY)
+    values = [od_line(*r) for r in GOLDEN_OD] + [rac_line(*r) for r in GOLDEN_RAC]
+    from_lines = raw_line_shares(lines_frame(spark, values), SALARY).collect()[0]
+    assert tuple(share_vector(from_csv, SALARY).collect()[0]) == tuple(from_lines)
