@@ -95,8 +95,7 @@ def block_ledger(od: DataFrame, rac: DataFrame, dims: Sequence[BandDimension],
     unioned and summed per block in one hash aggregation.
     """
     leaves = leaves_tract("h_geocode", "w_geocode")
-    od_parts, rac_parts = [], []
-    od_aggs, rac_aggs, final = [], [], []
+    od_parts, rac_aggs, final = [], [], []
     for d in dims:
         p = d.name
         valid_o, valid_r = od_valid(d), rac_valid(d)
@@ -133,14 +132,9 @@ def block_ledger(od: DataFrame, rac: DataFrame, dims: Sequence[BandDimension],
     od_rows = od.select("h_geocode", *od_parts)
 
     stacked = od_rows.unionByName(rac_rows, allowMissingColumns=True)
-    for c in final:
-        if c.endswith("_n_od") or c.endswith("_n_rac"):
-            od_aggs.append(_sum0(F.col(c)).alias(c))
-        elif "_g_" in c:
-            od_aggs.append(F.sum(c).cast("bigint").alias(c))
-        else:
-            od_aggs.append(_sum0(F.col(c)).alias(c))
-    return stacked.groupBy("h_geocode").agg(*od_aggs)
+    # Plain sums stay null when nothing was summed; matched values default to 0.
+    sums = [F.sum(c).cast("bigint").alias(c) if "_g_" in c else _sum0(F.col(c)).alias(c) for c in final]
+    return stacked.groupBy("h_geocode").agg(*sums)
 
 
 def join_home_block(od: DataFrame, rac: DataFrame, dim: BandDimension = AGE) -> DataFrame:
