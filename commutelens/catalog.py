@@ -265,6 +265,11 @@ def top_work_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _coverage.top_work_blocks(_od(spark, data_dir), 20)
 
 
+def flow_distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workers per band by how far they commute (tract, county, state)."""
+    return _coverage.flow_distance_bands(_od(spark, data_dir))
+
+
 def duplicate_rac_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residence blocks delivered more than once."""
     return _quality.duplicate_rac_report(_rac(spark, data_dir))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commutelens.bands import AGE
-from commutelens.functions.geo import county_of, is_full_block
+from commutelens.bands import AGE, SALARY
+from commutelens.functions.geo import county_of, is_full_block, state_of, tract_of
 
 # Size of the distinct-count sketch: 2^14 slots at most, a relative standard
 # error of about 0.8%, so estimates stay well inside 5% of the exact count.
@@ -49,3 +49,22 @@ def top_work_blocks(od: DataFrame, k: int = 20) -> DataFrame:
               .agg(F.coalesce(F.sum("S000"), F.lit(0)).cast("bigint").alias("workers"),
                    F.count(F.lit(1)).alias("n_flows")))
     return blocks.orderBy(F.col("workers").desc(), F.col("w_geocode").asc()).limit(k)
+
+
+def flow_distance_bands(od: DataFrame) -> DataFrame:
+    """Workers by how far they commute, per age and earnings band.
+
+    ``reach`` is ``same_tract`` when home and work tracts are equal, else
+    ``same_county``, ``same_state`` or ``other_state`` by the first geocode
+    prefix they share; codes are compared as text, short ones as they are.
+    Sums skip nulls and are 0 when nothing is summed; one row per reach
+    present.  Partial aggregation leaves four rows per task to shuffle.
+    """
+    h, w = F.col("h_geocode"), F.col("w_geocode")
+    reach = (F.when(tract_of(h) == tract_of(w), F.lit("same_tract"))
+             .when(county_of(h) == county_of(w), F.lit("same_county"))
+             .when(state_of(h) == state_of(w), F.lit("same_state"))
+             .otherwise(F.lit("other_state")))
+    columns = ("S000",) + AGE.od_columns + SALARY.od_columns
+    return (od.groupBy(reach.alias("reach"))
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in columns]))
