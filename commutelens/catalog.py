@@ -406,6 +406,11 @@ def stream_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream_result(spark, "stream_input_audit", _running.start_input_audit, data_dir)
 
 
+def stream_audit_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-file audit kept current by a stream over the landed lines."""
+    return _stream_result(spark, "stream_audit_by_file", _running.start_input_audit, data_dir, by_file=True)
+
+
 def stream_age_share_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running global age shares over the landed lines."""
     return _stream_result(spark, "stream_age_share_global", _running.start_global_shares, data_dir, dim=AGE)

@@ -68,18 +68,21 @@ def start_county_gender(lines: DataFrame, out_dir: str, available_now: bool = Tr
 
 
 def start_input_audit(lines: DataFrame, out_dir: str, available_now: bool = True,
-                      processing_time: str | None = None) -> StreamingQuery:
-    """Keep the input audit current as lines land.
+                      processing_time: str | None = None, by_file: bool = False) -> StreamingQuery:
+    """Keep the input audit current as lines land (per delivered file with
+    ``by_file``).
 
     State holds one row per home block (its clean flow and residence line
-    counts) plus one per line defect; each trigger re-derives the block
-    statuses, since a late line can change a block's status.
+    counts, per file with ``by_file``) plus one per line defect; each trigger
+    re-derives the block statuses, since a late line can change a block's
+    status.
     """
-    counts = audit_line_counts(lines)
+    keys = ["file_name"] if by_file else []
+    counts = audit_line_counts(lines, keys)
     result_path = f"{out_dir}/result"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        audit_from_counts(batch).write.mode("overwrite").parquet(result_path)
+        audit_from_counts(batch, keys).write.mode("overwrite").parquet(result_path)
 
     return _start(counts, publish, f"{out_dir}/checkpoint", available_now, processing_time)
 

@@ -51,6 +51,14 @@ def test_stream_audit_and_shares_equal_batch(spark, small_dir, scratch):
 
 
 
+def test_stream_audit_by_file_survives_restart(spark, small_dir, scratch):
+    from commutelens.plans.quality import audit_by_file
+    lines = read_landed_lines(spark, small_dir)
+    _run_in_two_parts(spark, lines, start_input_audit, f"{scratch}/landing", f"{scratch}/a", by_file=True)
+    got = spark.read.parquet(f"{scratch}/a/result")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, audit_by_file(lines).collect()))
+
+
 def test_stream_matched_shares_survive_restart(spark, small_dir, scratch):
     lines = read_landed_lines(spark, small_dir)
     _run_in_two_parts(spark, lines, start_matched_shares, f"{scratch}/landing", f"{scratch}/m", dim=AGE)
