@@ -76,3 +76,33 @@ def test_safe_ratio(spark):
     df = spark.createDataFrame([(1, 2), (3, 0), (0, 0), (None, 1)], "a bigint, b bigint")
     got = [r["r"] for r in df.select(safe_ratio("a", "b").alias("r")).collect()]
     assert got == [0.5, None, None, None]
+
+
+def _count_rule(text):
+    """The count rule in plain Python: white space around ASCII digits with an
+    optional sign, within the signed 64-bit range."""
+    import re
+    stripped = text.strip(" \t\n\x0b\f\r")
+    if not re.fullmatch(r"[+-]?[0-9]+", stripped):
+        return None
+    value = int(stripped)
+    return value if -2**63 <= value < 2**63 else None
+
+
+def test_to_count_matches_rule_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("0123456789+-. eE\tx\r,") + ["٣", "１", "\x0b"])
+    samples = []
+
+    @settings(max_examples=400, deadline=None)
+    @given(st.text(alphabet, max_size=22))
+    def collect(text):
+        samples.append(text)
+
+    collect()
+    samples += ["9223372036854775807", "-9223372036854775808", "9223372036854775808", "+0", "-0"]
+    df = spark.createDataFrame([(s,) for s in samples], "v string")
+    got = [r["x"] for r in df.select(to_count(F.col("v")).alias("x")).collect()]
+    assert got == [_count_rule(s) for s in samples]
