@@ -46,6 +46,8 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:30s} {(fn.__doc__ or '').strip().splitlines()[0]}")
         return 0
 
+    if args.command == "query" and args.name not in _queries():
+        parser.error(f"unknown analysis {args.name!r}; see 'commutelens list'")
     spark = SparkSession.builder.appName("commutelens").getOrCreate()
     if args.command == "query":
         _queries()[args.name](spark, args.data).show(args.limit, truncate=False)
