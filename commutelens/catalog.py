@@ -275,6 +275,11 @@ def duplicate_rac_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _quality.duplicate_rac_report(_rac(spark, data_dir))
 
 
+def reissued_rac_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last version of residence blocks delivered more than once."""
+    return _quality.reissued_rac_changes(_rac(spark, data_dir))
+
+
 def input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered lines counted by first defect, or ok."""
     return _quality.input_audit(_lines.spread_scan(_landed(spark, data_dir)))

@@ -136,3 +136,36 @@ def duplicate_rac_report(rac: DataFrame) -> DataFrame:
     return (versions.groupBy("h_geocode")
             .agg(F.sum("copies").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
             .where(F.col("n_rows") >= 2))
+
+
+# Residence counts compared between the first and the last version of a block.
+REISSUE_COLUMNS = ("C000", "CA01", "CA02", "CA03", "CE01", "CE02", "CE03", "male", "female")
+
+
+def reissued_rac_changes(rac: DataFrame) -> DataFrame:
+    """Residence blocks delivered under more than one ``createdate``, with
+    the counts of their first and last version side by side.
+
+    A version is the block's rows of one createdate; when it has several
+    rows, the greatest (by the compared columns in order, a missing value
+    lowest) stands for it.  One row per block with two or more createdates:
+    ``first_date``, ``last_date``, ``n_dates`` and ``<column>_first`` /
+    ``<column>_last`` for every compared column.  Versions are reduced per
+    (block, date) before the per-block pick, so a block with many repeated
+    rows costs one row per task.
+    """
+    counts = F.struct(*[F.col(c) for c in REISSUE_COLUMNS])
+    versions = (rac.groupBy("h_geocode", "createdate")
+                .agg(F.max(counts).alias("counts")))
+    dated = F.struct(F.col("createdate"), F.col("counts"))
+    blocks = (versions.groupBy("h_geocode")
+              .agg(F.count(F.lit(1)).alias("n_dates"),
+                   F.min(dated).alias("first"), F.max(dated).alias("last"))
+              .where(F.col("n_dates") >= 2))
+    return blocks.select(
+        "h_geocode",
+        F.col("first.createdate").alias("first_date"),
+        F.col("last.createdate").alias("last_date"),
+        "n_dates",
+        *[F.col(f"{edge}.counts.{c}").alias(f"{c}_{edge}")
+          for c in REISSUE_COLUMNS for edge in ("first", "last")])

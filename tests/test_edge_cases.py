@@ -68,3 +68,18 @@ def test_only_same_tract_flows_stay_in_denominator(spark):
     rac = rac_frame(spark, [(HOME, 3, 3, 3, 0, 0, 0, 1, 1)])
     m = _rows(commuter_share_matched(od, rac, AGE))
     assert m["ages_lower"] == (0, 3, 0.0)
+
+
+def test_reissued_blocks_show_first_and_last_version(spark):
+    from pyspark.sql import functions as F
+
+    from commutelens.plans.quality import reissued_rac_changes
+    rac = rac_frame(spark, [(HOME, 1, 1, 1, 0, 0, 0, 5, 5), (HOME, 1, 1, 1, 0, 0, 0, None, 5),
+                            (OTHER_TRACT, 2, 2, 2, 0, 0, 0, 1, 1)])
+    later = rac_frame(spark, [(HOME, 2, 1, 1, 0, 0, 0, 6, 4)]).withColumn("createdate", F.lit("20180402"))
+    rows = reissued_rac_changes(rac.unionByName(later)).collect()
+    assert len(rows) == 1
+    row = rows[0]
+    assert (row["h_geocode"], row["first_date"], row["last_date"], row["n_dates"]) == (HOME, "20170919", "20180402", 2)
+    # Two rows share the first date: the one with a male count stands for it.
+    assert (row["male_first"], row["male_last"], row["CA01_first"], row["CA01_last"]) == (5, 6, 1, 2)
