@@ -1,4 +1,4 @@
-"""Compare a Spark result with the DuckDB reference SQL for the same query.
+"""Compare a Spark result with the DuckDB SQL stating the expected result.
 
 Results are compared as multisets of rows: row order never matters, doubles
 are compared with a relative tolerance, arrays element by element.
@@ -45,7 +45,7 @@ def same_rows(spark_rows: list[tuple], ref_rows: list[tuple], digits: int = 12)
 
 
 def compare(df: DataFrame, sql: str, data_dir: str) -> tuple[bool, str]:
-    """True when ``df`` and the reference SQL return the same columns and rows."""
+    """True when ``df`` and the expected-result SQL return the same columns and rows."""
     cols, ref = duckdb_result(sql, data_dir)
     got = [tuple(r) for r in df.collect()]
     if [c.lower() for c in df.columns] != [c.lower() for c in cols]:

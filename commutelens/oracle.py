@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB stating what each query returns.
+"""DuckDB SQL stating the expected result of each query.
 
 Each query with a statable result has a ``<query>.sql`` file beside the
 module that computes it.  The SQL reads views named ``od_main``, ``rac`` and

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns what the SQL states, on the small
+"""Every query with expected-result SQL returns what the SQL states, on the small
 tables and on the odd tables (nulls, repeated rows, repeated keys)."""
 
 from __future__ import annotations
