@@ -3,6 +3,8 @@
     python -m commutelens query age_share_matched --data /path/to/tables
     python -m commutelens job commuters --dimension salary --input in/ --output out/
     python -m commutelens job gender --county 42029 --input in/ --output out/
+    python -m commutelens shares --csv od/ rac/ --dimension age
+    python -m commutelens shares --text landing/ --dimension salary
     python -m commutelens list
 """
 
@@ -39,6 +41,11 @@ def main(argv: list[str] | None = None) -> int:
     j.add_argument("--output", required=True)
     j.add_argument("--dimension", default="age", choices=["age", "salary"])
     j.add_argument("--county", default=DEFAULT_COUNTY)
+    sh = sub.add_parser("shares", help="global shares from header CSV or raw text files")
+    source = sh.add_mutually_exclusive_group(required=True)
+    source.add_argument("--csv", nargs=2, metavar=("OD_PATH", "RAC_PATH"))
+    source.add_argument("--text", nargs="+", metavar="PATH")
+    sh.add_argument("--dimension", default="age", choices=["age", "salary"])
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -51,6 +58,11 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName("commutelens").getOrCreate()
     if args.command == "query":
         _queries()[args.name](spark, args.data).show(args.limit, truncate=False)
+    elif args.command == "shares":
+        dim = dimension(args.dimension)
+        result = (jobs.csv_file_shares(spark, *args.csv, dim) if args.csv
+                  else jobs.text_file_shares(spark, args.text, dim))
+        result.show(truncate=False)
     elif args.kind == "gender":
         jobs.run_gender_ratio_job(spark, args.input, args.output, args.county).show()
     else:

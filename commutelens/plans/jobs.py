@@ -22,9 +22,10 @@ from commutelens.bands import (
 )
 from commutelens.functions.geo import is_full_block, leaves_tract
 from commutelens.functions.text import field, is_header, to_count
-from commutelens.plans.commuting import band_rows, share_vector
+from commutelens.plans.commuting import band_rows, commuter_share_global, share_vector
 from commutelens.sources.keyed_text import write_keyed_text
 from commutelens.sources.lines import line_bands, scan_lines, split_lines
+from commutelens.sources.tables import read_census_csv
 
 
 def gender_lines(lines: DataFrame, county: str | None = None) -> DataFrame:
@@ -126,6 +127,22 @@ def raw_line_shares(lines: DataFrame, dim: BandDimension = AGE) -> DataFrame:
     return share_vector(band_rows(raw_line_band_sums(lines, dim), [dim], "c", "t"), dim)
 
 
+def csv_file_shares(spark: SparkSession, od_path: str, rac_path: str,
+                    dim: BandDimension = AGE) -> DataFrame:
+    """Global shares as one record ``share_1..share_3`` from flow and
+    residence files with a header row; columns are read as text by name and
+    counts converted strictly, never inferred."""
+    od = read_census_csv(spark, od_path, "od_main")
+    rac = read_census_csv(spark, rac_path, "rac")
+    return share_vector(commuter_share_global(od, rac, dim), dim)
+
+
+def text_file_shares(spark: SparkSession, paths: str | list[str], dim: BandDimension = AGE) -> DataFrame:
+    """Global shares as one record from flow and residence files read as raw
+    text lines (any mix, headers anywhere)."""
+    return raw_line_shares(scan_lines(spark, paths), dim)
+
+
 def publish_keyed_text(result: DataFrame, key: str, values: list[str], out_dir: str) -> DataFrame:
     """Materialise a small job result once and publish it as keyed text.
 

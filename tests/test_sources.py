@@ -94,3 +94,21 @@ def test_header_and_positional_reads_agree(spark, scratch):
     values = [od_line(*r) for r in GOLDEN_OD] + [rac_line(*r) for r in GOLDEN_RAC]
     from_lines = raw_line_shares(lines_frame(spark, values), SALARY).collect()[0]
     assert tuple(share_vector(from_csv, SALARY).collect()[0]) == tuple(from_lines)
+
+
+def test_file_share_jobs(spark, scratch):
+    from commutelens import SALARY
+    from commutelens.plans.jobs import csv_file_shares, text_file_shares
+
+    from fixtures import GOLDEN_RAC, od_line, rac_frame, rac_line
+    od_frame(spark, GOLDEN_OD).coalesce(1).write.option("header", True).csv(f"{scratch}/od")
+    rac_frame(spark, GOLDEN_RAC).coalesce(1).write.option("header", True).csv(f"{scratch}/rac")
+    from_csv = csv_file_shares(spark, f"{scratch}/od", f"{scratch}/rac", SALARY).collect()[0]
+    assert tuple(from_csv) == (6 / 10, 8 / 15, 10 / 15)
+    os.makedirs(f"{scratch}/text")
+    with open(f"{scratch}/text/flows.csv", "w") as fh:
+        fh.write("w_geocode,h_geocode,x\n" + "\n".join(od_line(*r) for r in GOLDEN_OD) + "\n")
+    with open(f"{scratch}/text/residences.csv", "w") as fh:
+        fh.write("h_geocode,C000\n" + "\n".join(rac_line(*r) for r in GOLDEN_RAC) + "\n")
+    from_text = text_file_shares(spark, f"{scratch}/text", SALARY).collect()[0]
+    assert tuple(from_text) == tuple(from_csv)
