@@ -106,22 +106,22 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return classified.where(F.col("line_status").isNull()).select(*lines.columns)
 
 
-def write_quarantine(lines: DataFrame, path: str) -> tuple[str, str]:
+def write_quarantine(lines: DataFrame, path: str, replace: bool = False) -> tuple[str, str]:
     """Split delivered lines into a quarantine table and a clean table.
 
     Every input line lands in exactly one of: the quarantine (with its
     defect in ``status``), the clean table (``status`` null), or the dropped
     headers.  Lines are classified once and written in one pass, partitioned
-    by destination; the two partition folders are the two tables.  The write
-    replaces an earlier output under ``path``.  Returns (quarantine, clean)
-    table paths.
+    by destination; the two partition folders are the two tables.  An
+    existing ``path`` is an error unless ``replace`` asks for Spark's
+    overwrite.  Returns (quarantine, clean) table paths.
     """
     classified = classify_lines(lines.where(~is_header("value")))
     bad = F.col("line_status").isin(*QUARANTINE_STATUSES)
     out = classified.select(
         *lines.columns, F.col("line_status").alias("status"),
         F.when(bad, F.lit("quarantine")).otherwise(F.lit("clean")).alias("destination"))
-    out.write.mode("overwrite").partitionBy("destination").parquet(path)
+    out.write.mode("overwrite" if replace else "errorifexists").partitionBy("destination").parquet(path)
     return f"{path}/destination=quarantine", f"{path}/destination=clean"
 
 

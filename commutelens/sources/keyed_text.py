@@ -87,9 +87,11 @@ def keyed_text_lines(result: DataFrame, key: str, values: list[str]) -> DataFram
 def write_keyed_text(result: DataFrame, key: str, values: list[str], path: str) -> None:
     """Write ``result`` as keyed text part files into the folder ``path``.
 
-    Spark's overwrite mode replaces an earlier output of the same name, and its
-    commit protocol publishes the part files only when the job succeeds, so a
-    rerun after a stop leaves exactly one complete set of lines.
+    The folder is the job's output and is replaced: Spark's overwrite mode
+    removes an earlier output of the same name, and its commit protocol
+    publishes the part files only when the job succeeds, so a rerun after a
+    stop leaves exactly one complete set of lines.  Give it a folder that
+    holds nothing but this output.
     """
     keyed_text_lines(result, key, values).write.mode("overwrite").text(path)
 

@@ -247,12 +247,13 @@ def typed_records(lines: DataFrame) -> DataFrame:
     ).where(F.col("table").isNotNull())
 
 
-def write_typed_tables(lines: DataFrame, path: str) -> None:
+def write_typed_tables(lines: DataFrame, path: str, replace: bool = False) -> None:
     """Parse and write the typed flow, residence and quarantine tables in
     one pass over the lines: one dataset under ``path`` partitioned by
-    ``table``.  Replaces an earlier output under ``path``; read a table back
-    with :func:`read_typed_table`."""
-    typed_records(lines).write.mode("overwrite").partitionBy("table").parquet(path)
+    ``table``.  An existing ``path`` is an error unless ``replace`` asks for
+    Spark's overwrite; read a table back with :func:`read_typed_table`."""
+    mode = "overwrite" if replace else "errorifexists"
+    typed_records(lines).write.mode(mode).partitionBy("table").parquet(path)
 
 
 def read_typed_table(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -101,9 +101,23 @@ def test_scan_csv_drops_headers_anywhere(spark):
 
 def test_single_pass_typed_write_equals_typed_frames(spark, lines, scratch):
     from commutelens.sources.lines import read_typed_table, write_typed_tables
-    write_typed_tables(lines, scratch)
+    write_typed_tables(lines, f"{scratch}/typed")
     tables = load_typed_tables(lines)
     for name, frame in zip(tables._fields, tables):
-        written = read_typed_table(spark, scratch, name)
+        written = read_typed_table(spark, f"{scratch}/typed", name)
         assert written.columns == frame.columns, name
         assert sorted(map(tuple, written.collect()), key=str) == sorted(map(tuple, frame.collect()), key=str), name
+
+
+def test_writers_keep_existing_output_unless_asked(spark, lines, scratch):
+    from pyspark.errors import AnalysisException
+
+    from commutelens.sources.lines import read_typed_table, write_typed_tables
+    target = f"{scratch}/typed"
+    write_typed_tables(lines.limit(3), target)
+    with pytest.raises(AnalysisException):
+        write_typed_tables(lines, target)
+    with pytest.raises(AnalysisException):
+        write_quarantine(lines, target)
+    write_typed_tables(lines, target, replace=True)
+    assert read_typed_table(spark, target, "flows").count() == load_typed_tables(lines).flows.count()
