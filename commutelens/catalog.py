@@ -9,6 +9,7 @@ return what they wrote.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from commutelens.plans import quality as _quality
 from commutelens.session import new_work_dir
 from commutelens.sources import lines as _lines
 from commutelens.sources.keyed_text import write_keyed_text as _write_keyed_text
-from commutelens.sources.tables import read_landed_lines, read_od_main, read_rac
+from commutelens.sources.tables import LANDED_LINES_SCHEMA, read_landed_lines, read_od_main, read_rac
 from commutelens.streaming import landing as _landing
 from commutelens.streaming import running as _running
 
@@ -399,48 +400,69 @@ def _landed_stream(spark, data_dir):
     return _landing.landed_line_stream(spark, data_dir, file_pattern="landed_lines.parquet")
 
 
-def _stream_result(spark, name, start, data_dir, **kwargs) -> DataFrame:
+def _no_lines(spark) -> DataFrame:
+    return spark.createDataFrame([], LANDED_LINES_SCHEMA)
+
+
+def _published(spark, path: str, when_empty) -> DataFrame:
+    """What a stream published, or, when no line ever landed (no micro-batch
+    ran), the batch analysis over no lines."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return when_empty(_no_lines(spark))
+
+
+def _stream_result(spark, name, start, data_dir, when_empty, **kwargs) -> DataFrame:
     work = new_work_dir(spark, name)
     query = start(_landed_stream(spark, data_dir), work, available_now=True, **kwargs)
     _landing.run_to_completion(query)
-    return spark.read.parquet(f"{work}/result")
+    return _published(spark, f"{work}/result", when_empty)
 
 
 def stream_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input audit kept current by a stream over the landed lines."""
-    return _stream_result(spark, "stream_input_audit", _running.start_input_audit, data_dir)
+    return _stream_result(spark, "stream_input_audit", _running.start_input_audit, data_dir,
+                          _quality.input_audit)
 
 
 def stream_audit_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-file audit kept current by a stream over the landed lines."""
-    return _stream_result(spark, "stream_audit_by_file", _running.start_input_audit, data_dir, by_file=True)
+    return _stream_result(spark, "stream_audit_by_file", _running.start_input_audit, data_dir,
+                          _quality.audit_by_file, by_file=True)
 
 
 def stream_age_share_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running global age shares over the landed lines."""
-    return _stream_result(spark, "stream_age_share_global", _running.start_global_shares, data_dir, dim=AGE)
+    return _stream_result(spark, "stream_age_share_global", _running.start_global_shares, data_dir,
+                          lambda lines: _commuting.band_rows(_jobs.raw_line_band_sums(lines, AGE), [AGE], "c", "t"),
+                          dim=AGE)
 
 
 def stream_age_share_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched age shares over the landed lines, with per-block state."""
-    return _stream_result(spark, "stream_age_share_matched", _running.start_matched_shares, data_dir, dim=AGE)
+    return _stream_result(spark, "stream_age_share_matched", _running.start_matched_shares, data_dir,
+                          lambda lines: _jobs.commuter_job(lines, AGE), dim=AGE)
 
 
 def stream_salary_share_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running global earnings shares over the landed lines."""
     return _stream_result(spark, "stream_salary_share_global", _running.start_global_shares, data_dir,
+                          lambda lines: _commuting.band_rows(_jobs.raw_line_band_sums(lines, SALARY), [SALARY],
+                                                             "c", "t"),
                           dim=SALARY)
 
 
 def stream_salary_share_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched earnings shares over the landed lines, with per-block state."""
     return _stream_result(spark, "stream_salary_share_matched", _running.start_matched_shares, data_dir,
-                          dim=SALARY)
+                          lambda lines: _jobs.commuter_job(lines, SALARY), dim=SALARY)
 
 
 def stream_county_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running gender totals for every county over the landed lines."""
-    return _stream_result(spark, "stream_county_gender", _running.start_county_gender, data_dir)
+    return _stream_result(spark, "stream_county_gender", _running.start_county_gender, data_dir,
+                          _running.county_gender_totals)
 
 
 def stream_load_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,4 +470,7 @@ def stream_load_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream_load_typed")
     query = _running.start_typed_load(_landed_stream(spark, data_dir), work, available_now=True)
     _landing.run_to_completion(query)
-    return _lines.read_typed_table(spark, work + "/tables", "flows")
+    try:
+        return _lines.read_typed_table(spark, work + "/tables", "flows")
+    except AnalysisException:
+        return _lines.load_typed_tables(_no_lines(spark)).flows

@@ -52,12 +52,22 @@ def start_global_shares(lines: DataFrame, out_dir: str, dim: BandDimension = AGE
     return _start(sums, publish, f"{out_dir}/checkpoint", available_now, processing_time)
 
 
+def county_gender_sums(lines: DataFrame) -> DataFrame:
+    """Male and female sums per county over the lines the gender rules count."""
+    return (gender_lines(lines).groupBy(county_of("geocode").alias("county"))
+            .agg(F.sum("male").cast("bigint").alias("male"), F.sum("female").cast("bigint").alias("female")))
+
+
+def county_gender_totals(lines: DataFrame) -> DataFrame:
+    """The published gender result: per county sums and their ratio."""
+    return county_gender_sums(lines).withColumn("ratio", safe_ratio("male", "female"))
+
+
 def start_county_gender(lines: DataFrame, out_dir: str, available_now: bool = True,
                         processing_time: str | None = None) -> StreamingQuery:
     """Running male and female totals per county, republished with their
     ratio to ``out_dir/result``."""
-    sums = (gender_lines(lines).groupBy(county_of("geocode").alias("county"))
-            .agg(F.sum("male").cast("bigint").alias("male"), F.sum("female").cast("bigint").alias("female")))
+    sums = county_gender_sums(lines)
     result_path = f"{out_dir}/result"
 
     def publish(batch: DataFrame, batch_id: int) -> None:

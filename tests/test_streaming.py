@@ -85,3 +85,15 @@ def test_typed_load_exactly_once(spark, small_dir, scratch):
     assert flows.count() == expected.count()
     assert flows.select("line_id").distinct().count() == flows.count()
     assert flows.exceptAll(expected).count() == 0
+
+
+def test_streams_over_no_lines_give_the_batch_result_over_no_lines(spark, scratch):
+    from commutelens import catalog
+    from commutelens.sources.tables import LANDED_LINES_SCHEMA
+    spark.createDataFrame([], LANDED_LINES_SCHEMA).write.parquet(f"{scratch}/landed_lines.parquet")
+    assert catalog.stream_input_audit(spark, scratch).count() == 0
+    assert catalog.stream_age_share_matched(spark, scratch).count() == 0
+    shares = catalog.stream_age_share_global(spark, scratch).collect()
+    assert sorted((r["band"], r["commuters"], r["total"], r["share"]) for r in shares) == \
+        [(label, 0, 0, None) for label in sorted(AGE.labels)]
+    assert catalog.stream_load_typed(spark, scratch).count() == 0
