@@ -435,8 +435,7 @@ def stream_audit_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_age_share_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running global age shares over the landed lines."""
     return _stream_result(spark, "stream_age_share_global", _running.start_global_shares, data_dir,
-                          lambda lines: _commuting.band_rows(_jobs.raw_line_band_sums(lines, AGE), [AGE], "c", "t"),
-                          dim=AGE)
+                          lambda lines: _jobs.raw_line_band_rows(lines, AGE), dim=AGE)
 
 
 def stream_age_share_matched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,9 +447,7 @@ def stream_age_share_matched(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_salary_share_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running global earnings shares over the landed lines."""
     return _stream_result(spark, "stream_salary_share_global", _running.start_global_shares, data_dir,
-                          lambda lines: _commuting.band_rows(_jobs.raw_line_band_sums(lines, SALARY), [SALARY],
-                                                             "c", "t"),
-                          dim=SALARY)
+                          lambda lines: _jobs.raw_line_band_rows(lines, SALARY), dim=SALARY)
 
 
 def stream_salary_share_matched(spark: SparkSession, data_dir: str) -> DataFrame:

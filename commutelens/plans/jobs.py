@@ -124,7 +124,13 @@ def raw_line_shares(lines: DataFrame, dim: BandDimension = AGE) -> DataFrame:
     are non-empty and leave the tract; every residence line adds to the
     totals; invalid counts are skipped one by one.
     """
-    return share_vector(band_rows(raw_line_band_sums(lines, dim), [dim], "c", "t"), dim)
+    return share_vector(raw_line_band_rows(lines, dim), dim)
+
+
+def raw_line_band_rows(lines: DataFrame, dim: BandDimension = AGE) -> DataFrame:
+    """Global shares from raw lines as band rows ``band, commuters, total,
+    share`` (always three)."""
+    return band_rows(raw_line_band_sums(lines, dim), [dim], "c", "t")
 
 
 def csv_file_shares(spark: SparkSession, od_path: str, rac_path: str,
