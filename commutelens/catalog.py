@@ -29,7 +29,13 @@ from commutelens.plans import quality as _quality
 from commutelens.session import new_work_dir
 from commutelens.sources import lines as _lines
 from commutelens.sources.keyed_text import write_keyed_text as _write_keyed_text
-from commutelens.sources.tables import LANDED_LINES_SCHEMA, read_landed_lines, read_od_main, read_rac
+from commutelens.sources.tables import (
+    LANDED_LINES_SCHEMA,
+    read_landed_lines,
+    read_od_main,
+    read_rac,
+    table_path,
+)
 from commutelens.streaming import landing as _landing
 from commutelens.streaming import running as _running
 
@@ -397,7 +403,7 @@ def salary_commuter_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streams ----------------------------------------------------------------
 
 def _landed_stream(spark, data_dir):
-    return _landing.landed_line_stream(spark, data_dir, file_pattern="landed_lines.parquet")
+    return _landing.landed_table_stream(spark, table_path(data_dir, "landed_lines"))
 
 
 def _no_lines(spark) -> DataFrame:

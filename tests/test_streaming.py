@@ -97,3 +97,13 @@ def test_streams_over_no_lines_give_the_batch_result_over_no_lines(spark, scratc
     assert sorted((r["band"], r["commuters"], r["total"], r["share"]) for r in shares) == \
         [(label, 0, 0, None) for label in sorted(AGE.labels)]
     assert catalog.stream_load_typed(spark, scratch).count() == 0
+
+
+def test_catalog_streams_read_folder_tables(spark, small_dir, scratch):
+    from commutelens import catalog
+    lines = read_landed_lines(spark, small_dir)
+    lines.repartition(3).write.parquet(f"{scratch}/landed_lines.parquet")
+    got = catalog.stream_input_audit(spark, scratch)
+    assert _rows(got, "status") == _rows(input_audit(lines), "status")
+    assert _rows(catalog.stream_age_share_matched(spark, scratch), "label") == \
+        _rows(commuter_job(lines, AGE), "label")
