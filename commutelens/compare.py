@@ -7,6 +7,7 @@ are compared with a relative tolerance, arrays element by element.
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -20,7 +21,9 @@ def duckdb_result(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     try:
         con.execute("SET TimeZone = 'UTC'")
         for t in TABLES:
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+            path = f"{data_dir}/{t}.parquet"
+            source = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source}')")
         cur = con.execute(sql)
         cols = [d[0] for d in cur.description]
         return cols, [tuple(r) for r in cur.fetchall()]
