@@ -99,15 +99,24 @@ def all_band_shares(od: DataFrame, rac: DataFrame,
         aggs += [F.sum(F.when(keep, F.col(f"{d.name}_{k}{i}"))).alias(f"{d.name}_m{k}{i}")
                  for k in ("c", "t") for i in (1, 2, 3)]
     sums = ledger.agg(*aggs)
-    global_rows = band_rows(sums, dims, "gc", "gt").select(F.lit("global").alias("population"), "*")
-    matched = []
+    # All rows come from one projection of the single-row sums, so the ledger
+    # is computed once; matched rows of a dimension without kept blocks drop.
+    entries = []
     for d in dims:
-        rows = band_rows(sums.where(F.col(f"{d.name}_kept") > 0), [d], "mc", "mt")
-        matched.append(rows.select(F.lit("matched").alias("population"), "*"))
-    out = global_rows
-    for m in matched:
-        out = out.unionByName(m)
-    return out
+        for i, label in enumerate(d.labels, 1):
+            entries += [F.lit("global"), F.lit(label),
+                        F.col(f"{d.name}_gc{i}"), F.col(f"{d.name}_gt{i}"), F.lit(1).cast("bigint")]
+    for d in dims:
+        for i, label in enumerate(d.labels, 1):
+            entries += [F.lit("matched"), F.lit(label),
+                        F.col(f"{d.name}_mc{i}"), F.col(f"{d.name}_mt{i}"), F.col(f"{d.name}_kept").cast("bigint")]
+    rows = (sums.select(F.stack(F.lit(len(entries) // 5), *entries)
+                        .alias("population", "band", "c", "t", "kept"))
+            .where(F.col("kept") > 0))
+    return rows.select("population", "band",
+                       _bigint0(F.col("c")).alias("commuters"),
+                       _bigint0(F.col("t")).alias("total"),
+                       safe_ratio(_bigint0(F.col("c")), F.col("t")).alias("share"))
 
 
 def county_commuter_share(od: DataFrame, rac: DataFrame,
@@ -154,7 +163,7 @@ def county_share_matched(od: DataFrame, rac: DataFrame,
     quads = []
     for d in dims:
         for i, label in enumerate(d.labels, 1):
-            quads += [F.lit(label), F.col(f"{d.name}_mc{i}"), F.col(f"{d.name}_mt{i}"), F.col(f"{d.name}_kept")]
+            quads += [F.lit(label), F.col(f"{d.name}_mc{i}"), F.col(f"{d.name}_mt{i}"), F.col(f"{d.name}_kept").cast("bigint")]
     rows = (sums.select("county", F.stack(F.lit(len(quads) // 4), *quads).alias("band", "c", "t", "kept"))
             .where(F.col("kept") > 0))
     return rows.select("county", "band",
