@@ -57,3 +57,19 @@ def test_raw_line_jobs_scan_once(spark, small_dir):
     for df in (jobs.commuter_job(lines, AGE), jobs.raw_line_shares(lines, AGE),
                quality.input_audit(lines), jobs.gender_ratio_job(lines)):
         assert _plan(df).count("FileScan") == 1
+
+
+# Analyses that write their output when called; their plans are checked elsewhere.
+_WRITING = {"write_keyed_text", "gender_ratio_job", "age_commuter_job", "salary_commuter_job",
+            "quarantine_bad_lines", "load_typed_tables"}
+
+
+def test_no_table_is_scanned_twice(spark, small_dir):
+    from commutelens.oracle import ORACLE_SQL
+    names = [n for n in sorted(ORACLE_SQL) if n not in _WRITING and not n.startswith("stream_")]
+    assert len(names) > 40
+    for name in names:
+        plan = _plan(getattr(catalog, name)(spark, small_dir))
+        scans = [line for line in plan.splitlines() if "FileScan" in line]
+        tables = {t for t in ("od_main", "rac", "landed_lines") for line in scans if f"/{t}.parquet" in line}
+        assert len(scans) == len(tables), (name, len(scans), tables)
