@@ -58,29 +58,36 @@ def valid_line_bands(rows: DataFrame):
     return (F.col("is_od") | F.col("is_rac")) & is_full_block("f0") & bands_valid
 
 
-def line_block_counts(lines: DataFrame, dim: BandDimension = AGE) -> DataFrame:
-    """Per home block, from one scan of raw lines: ``n_od`` and ``n_rac``
-    valid flow and residence lines, ``c1..c3`` band sums of its valid flows
-    leaving the tract, and ``t1..t3`` of its greatest valid residence line.
+def line_block_versions(lines: DataFrame, dim: BandDimension = AGE) -> DataFrame:
+    """First step of the per-block counts of raw lines: one row per (home
+    block, residence bands ``t1..t3``), flows under null bands, holding
+    ``n_od``/``n_rac`` valid flow and residence lines and ``c1..c3`` band
+    sums of valid flows leaving the tract.
 
     A line is valid when its field 0 has at least 15 characters and its
-    three bands are counts.  The first hash aggregation is keyed by (home,
-    residence bands): a block's flows collapse to one row per task and its
-    residence lines to one row per distinct version, so the ordered max of
-    the second aggregation sorts only those few rows.  No filter or union
-    splits the scan.
+    three bands are counts.  This is a hash aggregation: a block's flows
+    collapse to one row per task and its residence lines to one row per
+    distinct version.  No filter or union splits the scan.
     """
     rows = line_bands(lines, dim)
     valid = valid_line_bands(rows)
     flow = valid & F.col("is_od")
     residence = valid & F.col("is_rac")
     leaves = flow & leaves_tract("home", "work")
-    versions = rows.groupBy(
+    return rows.groupBy(
         "home", *[F.when(residence, F.col(f"b{i}")).alias(f"t{i}") for i in (1, 2, 3)]
     ).agg(
-        F.sum(F.when(flow, 1).otherwise(0)).alias("n_od"),
-        F.sum(F.when(residence, 1).otherwise(0)).alias("n_rac"),
-        *[F.sum(F.when(leaves, F.col(f"b{i}")).otherwise(0)).alias(f"c{i}") for i in (1, 2, 3)])
+        F.sum(F.when(flow, 1).otherwise(0)).cast("bigint").alias("n_od"),
+        F.sum(F.when(residence, 1).otherwise(0)).cast("bigint").alias("n_rac"),
+        *[F.sum(F.when(leaves, F.col(f"b{i}")).otherwise(0)).cast("bigint").alias(f"c{i}")
+          for i in (1, 2, 3)])
+
+
+def pick_block_counts(versions: DataFrame) -> DataFrame:
+    """Second step: one row per home block from its versions — summed line
+    counts and commuters, and ``t1..t3`` of its greatest residence version
+    (compared band 1, then 2, then 3).  Only the reduced version rows are
+    sorted for the pick."""
     picked = F.max(F.when(F.col("n_rac") > 0, F.struct(*[F.col(f"t{i}") for i in (1, 2, 3)])))
     return (versions.groupBy(F.col("home").alias("h_geocode"))
             .agg(F.sum("n_od").cast("bigint").alias("n_od"), F.sum("n_rac").cast("bigint").alias("n_rac"),
@@ -89,14 +96,18 @@ def line_block_counts(lines: DataFrame, dim: BandDimension = AGE) -> DataFrame:
             .select("h_geocode", "n_od", "n_rac", "c1", "c2", "c3", "pick.t1", "pick.t2", "pick.t3"))
 
 
-def commuter_job(lines: DataFrame, dim: BandDimension = AGE) -> DataFrame:
-    """Matched commuter shares from raw lines: ``label, commuters, total, share``.
+def line_block_counts(lines: DataFrame, dim: BandDimension = AGE) -> DataFrame:
+    """Per home block, from one scan of raw lines: ``n_od`` and ``n_rac``
+    valid flow and residence lines, ``c1..c3`` band sums of its valid flows
+    leaving the tract, and ``t1..t3`` of its greatest valid residence line."""
+    return pick_block_counts(line_block_versions(lines, dim))
 
-    Only lines with a complete leading geocode and three valid band counts are
-    used; blocks are kept with a residence line and two or more lines in all.
-    """
+
+def matched_band_rows(blocks: DataFrame, dim: BandDimension = AGE) -> DataFrame:
+    """Matched shares from per-block counts: ``label, commuters, total,
+    share`` over blocks with a residence line and two or more lines; no rows
+    when no block is kept."""
     p = dim.name
-    blocks = line_block_counts(lines, dim)
     kept = blocks.where((F.col("n_rac") >= 1) & (F.col("n_rac") + F.col("n_od") >= 2))
     sums = kept.agg(F.count(F.lit(1)).alias("n_blocks"),
                     *[F.sum(f"c{i}").alias(f"{p}_c{i}") for i in (1, 2, 3)],
@@ -104,6 +115,15 @@ def commuter_job(lines: DataFrame, dim: BandDimension = AGE) -> DataFrame:
     return band_rows(sums.where(F.col("n_blocks") > 0), [dim], "c", "t").withColumnRenamed("band", "label")
 
 
+def commuter_job(lines: DataFrame, dim: BandDimension = AGE) -> DataFrame:
+    """Matched commuter shares from raw lines: ``label, commuters, total, share``.
+
+    Only lines with a complete leading geocode and three valid band counts are
+    used; blocks are kept with a residence line and two or more lines in all.
+    """
+    return matched_band_rows(line_block_counts(lines, dim), dim)
+
+
 def raw_line_band_sums(lines: DataFrame, dim: BandDimension = AGE) -> DataFrame:
     """One row of global sums from raw lines in one scan: ``{dim}_c1..3``
     over flow lines whose home and work are non-empty and leave the tract,

@@ -16,12 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from commutelens.bands import AGE, BandDimension
-from commutelens.functions.geo import county_of, leaves_tract
+from commutelens.functions.geo import county_of
 from commutelens.functions.ratio import safe_ratio
 from commutelens.plans.commuting import band_rows
-from commutelens.plans.jobs import valid_line_bands, gender_lines, raw_line_band_sums
+from commutelens.plans.jobs import (
+    gender_lines,
+    line_block_versions,
+    matched_band_rows,
+    pick_block_counts,
+    raw_line_band_sums,
+)
 from commutelens.plans.quality import audit_from_counts, audit_line_counts
-from commutelens.sources.lines import line_bands, typed_records
+from commutelens.sources.lines import typed_records
 
 
 def _start(aggregated: DataFrame, publish, checkpoint: str, available_now: bool,
@@ -101,36 +107,19 @@ def start_matched_shares(lines: DataFrame, out_dir: str, dim: BandDimension = AG
                          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Matched shares as lines land, with per-block state.
 
-    State per home block: its valid flow and residence line counts, the band
-    sums of its commuting flows and its greatest residence line.  A late line
-    may change a block's residents or whether it is kept, so each trigger
-    re-derives the band rows (``label, commuters, total, share``).
+    The state is the hash-aggregated (home block, residence version) counts
+    of :func:`~commutelens.plans.jobs.line_block_versions`; each trigger picks
+    every block's greatest version from that state and re-derives the band
+    rows (``label, commuters, total, share``), since a late line may change a
+    block's residents or whether it is kept.
     """
-    rows = line_bands(lines, dim)
-    valid = valid_line_bands(rows)
-    is_od = F.col("is_od")
-    leaves = is_od & leaves_tract("home", "work")
-    p = dim.name
-    stacked = rows.where(valid).select(
-        F.col("home").alias("h_geocode"), F.when(is_od, 1).otherwise(0).alias("is_od"),
-        *[F.when(leaves, F.col(f"b{i}")).otherwise(F.lit(0)).alias(f"c{i}") for i in (1, 2, 3)],
-        F.when(~is_od, F.struct(*[F.col(f"b{i}").alias(f"t{i}") for i in (1, 2, 3)])).alias("bands"))
-    blocks = stacked.groupBy("h_geocode").agg(
-        F.sum("is_od").cast("bigint").alias("n_od"),
-        F.sum(1 - F.col("is_od")).cast("bigint").alias("n_rac"),
-        *[F.coalesce(F.sum(f"c{i}"), F.lit(0)).cast("bigint").alias(f"c{i}") for i in (1, 2, 3)],
-        F.max("bands").alias("pick"))
+    versions = line_block_versions(lines, dim)
     result_path = f"{out_dir}/result"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.where((F.col("n_rac") >= 1) & (F.col("n_rac") + F.col("n_od") >= 2))
-        sums = kept.agg(F.count(F.lit(1)).alias("n_blocks"),
-                        *[F.sum(f"c{i}").alias(f"{p}_c{i}") for i in (1, 2, 3)],
-                        *[F.sum(f"pick.t{i}").alias(f"{p}_t{i}") for i in (1, 2, 3)])
-        rows = band_rows(sums.where(F.col("n_blocks") > 0), [dim], "c", "t")
-        rows.withColumnRenamed("band", "label").write.mode("overwrite").parquet(result_path)
-
-    return _start(blocks, publish, f"{out_dir}/checkpoint", available_now, processing_time)
+        matched_band_rows(pick_block_counts(batch), dim).write.mode("overwrite").parquet(result_path)
+
+    return _start(versions, publish, f"{out_dir}/checkpoint", available_now, processing_time)
 
 
 def start_typed_load(lines: DataFrame, out_dir: str, available_now: bool = True,
