@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commutelens.llm.decontamination import contamination
+from commutelens.llm.exact_copies import copy_groups
 from commutelens.llm.packing import pack_documents
 from commutelens.llm.text_encoder import load_tokenizer
 from commutelens.llm.token_store import read_token_store, write_token_store
@@ -34,3 +36,19 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens; one row per piece."""
     folder = new_work_dir(spark, "pieces")
     return pack_documents(_table(spark, data_dir, "documents"), folder, load_tokenizer("byte_bpe_50k.json"), END_ID)
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of equal texts, and whether it is the one kept."""
+    return copy_groups(_table(spark, data_dir, "documents"), new_work_dir(spark, "copies"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of ten words that the
+    benchmark also has, and which benchmark items these come from."""
+    found = contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    n_hit = F.size("hits").cast("bigint")
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+    )
