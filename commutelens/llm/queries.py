@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 
 from commutelens.llm.decontamination import contamination
 from commutelens.llm.exact_copies import copy_groups
+from commutelens.llm.labelled_text import fold
+from commutelens.llm.language import identify_languages, language_profiles
 from commutelens.llm.packing import pack_documents
+from commutelens.llm.quality import quality_model, quality_scores
 from commutelens.llm.text_encoder import load_tokenizer
 from commutelens.llm.token_store import read_token_store, write_token_store
+from commutelens.llm.toxicity import toxicity_model, toxicity_scores
 from commutelens.session import new_work_dir
 
 END_ID = 2
@@ -52,3 +56,32 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
     )
+
+
+def quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is of good quality, learned from the
+    labels outside the held-out third."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = fold("doc_id", 3) == 1
+    model = quality_model(docs, labels.where(~held_out).select("doc_id", F.col("quality").alias("label")))
+    scores = quality_scores(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, learned from toxic and
+    unlabelled documents outside the held-out third."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = fold("doc_id", 3) == 1
+    model = toxicity_model(docs.where(~held_out), labels.where(~held_out).select("doc_id", F.col("toxic").alias("label")))
+    scores = toxicity_scores(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by profiles of the documents outside the
+    held-out quarter."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = fold("doc_id", 4) == 2
+    found = identify_languages(docs, language_profiles(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
