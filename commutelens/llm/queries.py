@@ -13,6 +13,7 @@ from commutelens.llm.decontamination import contamination
 from commutelens.llm.exact_copies import copy_groups
 from commutelens.llm.labelled_text import fold
 from commutelens.llm.language import identify_languages, language_profiles
+from commutelens.llm.near_copies import near_copies
 from commutelens.llm.packing import pack_documents
 from commutelens.llm.quality import quality_model, quality_scores
 from commutelens.llm.text_encoder import load_tokenizer
@@ -85,3 +86,9 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold("doc_id", 4) == 2
     found = identify_languages(docs, language_profiles(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents joined by links of 0.9 or more between their sets of three-word
+    shingles."""
+    return near_copies(_table(spark, data_dir, "documents"), new_work_dir(spark, "near-copies"), size=3, least=0.9)
