@@ -13,8 +13,10 @@ from commutelens.llm.decontamination import contamination
 from commutelens.llm.exact_copies import copy_groups
 from commutelens.llm.labelled_text import fold
 from commutelens.llm.language import identify_languages, language_profiles
+from commutelens.llm.licenses import find_licenses, known_notices
 from commutelens.llm.near_copies import near_copies
 from commutelens.llm.packing import pack_documents
+from commutelens.llm.personal_data import personal_data
 from commutelens.llm.quality import quality_model, quality_scores
 from commutelens.llm.text_encoder import load_tokenizer
 from commutelens.llm.token_store import read_token_store, write_token_store
@@ -92,3 +94,14 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents joined by links of 0.9 or more between their sets of three-word
     shingles."""
     return near_copies(_table(spark, data_dir, "documents"), new_work_dir(spark, "near-copies"), size=3, least=0.9)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in each document."""
+    return personal_data(_table(spark, data_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known licences that documents, or lines and paragraphs of them, consist
+    of; one row per document and licence."""
+    return find_licenses(_table(spark, data_dir, "documents"), known_notices(spark))
