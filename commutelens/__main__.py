@@ -1,6 +1,7 @@
 """Command line: run an analysis over a folder of tables, or a raw-text job.
 
     python -m commutelens query age_share_matched --data /path/to/tables
+    python -m commutelens query tract_share_matched --data /path/to/tables --output shares/ --format csv
     python -m commutelens job commuters --dimension salary --input in/ --output out/
     python -m commutelens job gender --county 42029 --input in/ --output out/
     python -m commutelens shares --csv od/ rac/ --dimension age
@@ -35,6 +36,8 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("name")
     q.add_argument("--data", required=True, help="folder with od_main, rac and landed_lines Parquet tables")
     q.add_argument("--limit", type=int, default=50, help="rows to print")
+    q.add_argument("--output", help="new folder for all rows, instead of printing some")
+    q.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     j = sub.add_parser("job", help="run a keyed-text job over delivered text files")
     j.add_argument("kind", choices=["gender", "commuters"])
     j.add_argument("--input", required=True)
@@ -55,9 +58,18 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "query" and args.name not in _queries():
         parser.error(f"unknown analysis {args.name!r}; see 'commutelens list'")
-    spark = SparkSession.builder.appName("commutelens").getOrCreate()
+    spark = (SparkSession.builder.appName("commutelens")
+             # More groups than there are counties; see approx_distinct_home_blocks.
+             .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "10000").getOrCreate())
     if args.command == "query":
-        _queries()[args.name](spark, args.data).show(args.limit, truncate=False)
+        result = _queries()[args.name](spark, args.data)
+        if args.output:
+            result.write.format(args.format).option("header", True).save(args.output)
+        else:
+            rows = result.take(args.limit + 1)
+            spark.createDataFrame(rows[: args.limit], result.schema).show(args.limit, truncate=False)
+            if len(rows) > args.limit:
+                print(f"There are more than {args.limit} rows; --output writes them all.")
     elif args.command == "shares":
         dim = dimension(args.dimension)
         result = (jobs.csv_file_shares(spark, *args.csv, dim) if args.csv

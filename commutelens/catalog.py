@@ -9,7 +9,6 @@ return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +29,6 @@ from commutelens.session import new_work_dir
 from commutelens.sources import lines as _lines
 from commutelens.sources.keyed_text import write_keyed_text as _write_keyed_text
 from commutelens.sources.tables import (
-    LANDED_LINES_SCHEMA,
     read_landed_lines,
     read_od_main,
     read_rac,
@@ -289,19 +287,19 @@ def reissued_rac_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered lines counted by first defect, or ok."""
-    return _quality.input_audit(_lines.spread_scan(_landed(spark, data_dir)))
+    return _quality.input_audit(_landed(spark, data_dir))
 
 
 def audit_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit statuses counted per delivered file."""
-    return _quality.audit_by_file(_lines.spread_scan(_landed(spark, data_dir)))
+    return _quality.audit_by_file(_landed(spark, data_dir))
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quarantine and the clean lines; return the quarantine."""
     work = new_work_dir(spark, "quarantine_bad_lines")
-    quarantine, _ = _quality.write_quarantine(_lines.spread_scan(_landed(spark, data_dir)), work)
-    return spark.read.parquet(quarantine).select("line_id", "file_name", "line_no", "status", "value")
+    _quality.write_quarantine(_landed(spark, data_dir), work)
+    return _quality.read_quarantine(spark, work)
 
 
 # --- raw lines --------------------------------------------------------------
@@ -365,7 +363,7 @@ def bands_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed flow, residence and quarantine tables; return the flows."""
     work = new_work_dir(spark, "load_typed_tables")
-    _lines.write_typed_tables(_lines.spread_scan(_landed(spark, data_dir)), work)
+    _lines.write_typed_tables(_landed(spark, data_dir), work)
     return _lines.read_typed_table(spark, work, "flows")
 
 
@@ -375,8 +373,8 @@ def write_keyed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write matched earnings shares as keyed text; return the written lines."""
     work = new_work_dir(spark, "write_keyed_text")
     result = salary_share_matched(spark, data_dir)
-    _write_keyed_text(result, "band", ["commuters", "total", "share"], f"{work}/text")
-    return spark.read.text(f"{work}/text").withColumnRenamed("value", "line")
+    _write_keyed_text(result, "band", ["commuters", "total", "share"], work)
+    return spark.read.text(work).withColumnRenamed("value", "line")
 
 
 def gender_ratio_job(spark: SparkSession, data_dir: str, county: str = DEFAULT_COUNTY) -> DataFrame:
@@ -389,14 +387,14 @@ def gender_ratio_job(spark: SparkSession, data_dir: str, county: str = DEFAULT_C
 def age_commuter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched age shares from raw lines, published as keyed text."""
     work = new_work_dir(spark, "age_commuter_job")
-    result = _jobs.commuter_job(_lines.spread_scan(_landed(spark, data_dir)), AGE)
+    result = _jobs.commuter_job(_landed(spark, data_dir), AGE)
     return _jobs.publish_keyed_text(result, "label", ["commuters", "total", "share"], work)
 
 
 def salary_commuter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched earnings shares from raw lines, published as keyed text."""
     work = new_work_dir(spark, "salary_commuter_job")
-    result = _jobs.commuter_job(_lines.spread_scan(_landed(spark, data_dir)), SALARY)
+    result = _jobs.commuter_job(_landed(spark, data_dir), SALARY)
     return _jobs.publish_keyed_text(result, "label", ["commuters", "total", "share"], work)
 
 
@@ -406,66 +404,45 @@ def _landed_stream(spark, data_dir):
     return _landing.landed_table_stream(spark, table_path(data_dir, "landed_lines"))
 
 
-def _no_lines(spark) -> DataFrame:
-    return spark.createDataFrame([], LANDED_LINES_SCHEMA)
-
-
-def _published(spark, path: str, when_empty) -> DataFrame:
-    """What a stream published, or, when no line ever landed (no micro-batch
-    ran), the batch analysis over no lines."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return when_empty(_no_lines(spark))
-
-
-def _stream_result(spark, name, start, data_dir, when_empty, **kwargs) -> DataFrame:
+def _stream_result(spark, name, start, data_dir, **kwargs) -> DataFrame:
     work = new_work_dir(spark, name)
-    query = start(_landed_stream(spark, data_dir), work, available_now=True, **kwargs)
-    _landing.run_to_completion(query)
-    return _published(spark, f"{work}/result", when_empty)
+    _landing.run_to_completion(start(_landed_stream(spark, data_dir), work, available_now=True, **kwargs))
+    return _running.read_result(spark, work)
 
 
 def stream_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input audit kept current by a stream over the landed lines."""
-    return _stream_result(spark, "stream_input_audit", _running.start_input_audit, data_dir,
-                          _quality.input_audit)
+    return _stream_result(spark, "stream_input_audit", _running.start_input_audit, data_dir)
 
 
 def stream_audit_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-file audit kept current by a stream over the landed lines."""
-    return _stream_result(spark, "stream_audit_by_file", _running.start_input_audit, data_dir,
-                          _quality.audit_by_file, by_file=True)
+    return _stream_result(spark, "stream_audit_by_file", _running.start_input_audit, data_dir, by_file=True)
 
 
 def stream_age_share_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running global age shares over the landed lines."""
-    return _stream_result(spark, "stream_age_share_global", _running.start_global_shares, data_dir,
-                          lambda lines: _jobs.raw_line_band_rows(lines, AGE), dim=AGE)
+    return _stream_result(spark, "stream_age_share_global", _running.start_global_shares, data_dir, dim=AGE)
 
 
 def stream_age_share_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched age shares over the landed lines, with per-block state."""
-    return _stream_result(spark, "stream_age_share_matched", _running.start_matched_shares, data_dir,
-                          lambda lines: _jobs.commuter_job(lines, AGE), dim=AGE)
+    return _stream_result(spark, "stream_age_share_matched", _running.start_matched_shares, data_dir, dim=AGE)
 
 
 def stream_salary_share_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running global earnings shares over the landed lines."""
-    return _stream_result(spark, "stream_salary_share_global", _running.start_global_shares, data_dir,
-                          lambda lines: _jobs.raw_line_band_rows(lines, SALARY), dim=SALARY)
+    return _stream_result(spark, "stream_salary_share_global", _running.start_global_shares, data_dir, dim=SALARY)
 
 
 def stream_salary_share_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched earnings shares over the landed lines, with per-block state."""
-    return _stream_result(spark, "stream_salary_share_matched", _running.start_matched_shares, data_dir,
-                          lambda lines: _jobs.commuter_job(lines, SALARY), dim=SALARY)
+    return _stream_result(spark, "stream_salary_share_matched", _running.start_matched_shares, data_dir, dim=SALARY)
 
 
 def stream_county_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running gender totals for every county over the landed lines."""
-    return _stream_result(spark, "stream_county_gender", _running.start_county_gender, data_dir,
-                          _running.county_gender_totals)
+    return _stream_result(spark, "stream_county_gender", _running.start_county_gender, data_dir)
 
 
 def stream_load_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -473,7 +450,4 @@ def stream_load_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream_load_typed")
     query = _running.start_typed_load(_landed_stream(spark, data_dir), work, available_now=True)
     _landing.run_to_completion(query)
-    try:
-        return _lines.read_typed_table(spark, work + "/tables", "flows")
-    except AnalysisException:
-        return _lines.load_typed_tables(_no_lines(spark)).flows
+    return _lines.read_typed_table(spark, work + "/tables", "flows")

@@ -54,7 +54,7 @@ def geocode_length(value: Column | str) -> Column:
 
 def strip_carriage_return(value: Column | str) -> Column:
     """Drop one carriage return ending a line written with Windows line ends."""
-    return F.regexp_replace(_col(value), "\r$", "")
+    return F.regexp_replace(_col(value), r"\r\z", "")
 
 
 def to_count(text: Column | str) -> Column:

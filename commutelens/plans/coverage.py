@@ -20,6 +20,10 @@ def approx_distinct_home_blocks(od: DataFrame, lg_k: int = SKETCH_LG_K) -> DataF
     of hashes while a county has few blocks and grows to at most ``2^lg_k``
     slots, so the partial aggregates shuffled per task and county are small
     however many tasks and counties there are; small counties come out exact.
+
+    Spark sorts the input of such an aggregation once a task meets more groups
+    than ``spark.sql.objectHashAggregate.sortBased.fallbackThreshold`` (128).
+    Set it above the number of counties (about 3,200) to keep it hashing.
     """
     sketches = od.groupBy(county_of("h_geocode").alias("county")).agg(
         F.hll_sketch_agg("h_geocode", lg_k).alias("sketch"))
@@ -56,12 +60,14 @@ def flow_distance_bands(od: DataFrame) -> DataFrame:
 
     ``reach`` is ``same_tract`` when home and work tracts are equal, else
     ``same_county``, ``same_state`` or ``other_state`` by the first geocode
-    prefix they share; codes are compared as text, short ones as they are.
+    prefix they share.  A flow with a code shorter than a census block has
+    lost digits, perhaps its leading zero, so its reach is ``unknown``.
     Sums skip nulls and are 0 when nothing is summed; one row per reach
-    present.  Partial aggregation leaves four rows per task to shuffle.
+    present.  Partial aggregation leaves five rows per task to shuffle.
     """
     h, w = F.col("h_geocode"), F.col("w_geocode")
-    reach = (F.when(tract_of(h) == tract_of(w), F.lit("same_tract"))
+    reach = (F.when(~(is_full_block(h) & is_full_block(w)), F.lit("unknown"))
+             .when(tract_of(h) == tract_of(w), F.lit("same_tract"))
              .when(county_of(h) == county_of(w), F.lit("same_county"))
              .when(state_of(h) == state_of(w), F.lit("same_state"))
              .otherwise(F.lit("other_state")))

@@ -9,7 +9,8 @@ SELECT reach,
        CAST(coalesce(sum(SE03), 0) AS BIGINT) AS SE03
 FROM (
   SELECT *,
-         CASE WHEN substring(h_geocode, 1, 11) = substring(w_geocode, 1, 11) THEN 'same_tract'
+         CASE WHEN length(h_geocode) < 15 OR length(w_geocode) < 15 THEN 'unknown'
+              WHEN substring(h_geocode, 1, 11) = substring(w_geocode, 1, 11) THEN 'same_tract'
               WHEN substring(h_geocode, 1, 5) = substring(w_geocode, 1, 5) THEN 'same_county'
               WHEN substring(h_geocode, 1, 2) = substring(w_geocode, 1, 2) THEN 'same_state'
               ELSE 'other_state' END AS reach

@@ -23,7 +23,7 @@ from commutelens.bands import (
 from commutelens.functions.geo import is_full_block, leaves_tract
 from commutelens.functions.text import field, is_header, to_count
 from commutelens.plans.commuting import band_rows, commuter_share_global, share_vector
-from commutelens.sources.keyed_text import write_keyed_text
+from commutelens.sources.keyed_text import read_keyed_text, write_keyed_text
 from commutelens.sources.lines import line_bands, scan_lines, split_lines
 from commutelens.sources.tables import read_census_csv
 
@@ -170,24 +170,24 @@ def text_file_shares(spark: SparkSession, paths: str | list[str], dim: BandDimen
 
 
 def publish_keyed_text(result: DataFrame, key: str, values: list[str], out_dir: str) -> DataFrame:
-    """Materialise a small job result once and publish it as keyed text.
+    """Write a small job result as keyed text part files straight into
+    ``out_dir``, replacing what the folder held, and return the written rows."""
+    result = result.select(key, *values)
+    write_keyed_text(result, key, values, out_dir)
+    return read_keyed_text(result.sparkSession, out_dir, result.schema)
 
-    The rows are written as Parquet under ``out_dir/rows`` (so the text and
-    the returned frame come from one computation), then rendered into
-    ``out_dir/text``.  Both writes replace earlier output of the same name.
-    """
-    spark = result.sparkSession
-    rows_path = f"{out_dir}/rows"
-    result.write.mode("overwrite").parquet(rows_path)
-    saved = spark.read.parquet(rows_path)
-    write_keyed_text(saved, key, values, f"{out_dir}/text")
-    return saved
+
+def _check_apart(input_path: str, output_path: str) -> None:
+    """The output folder is replaced, so the input must not lie in it."""
+    if f"{input_path.rstrip('/')}/".startswith(f"{output_path.rstrip('/')}/"):
+        raise ValueError(f"the output folder {output_path} would replace the input {input_path}")
 
 
 def run_gender_ratio_job(spark: SparkSession, input_path: str, output_path: str,
                          county: str = DEFAULT_COUNTY) -> DataFrame:
     """Read delivered text from ``input_path`` and publish the county's
     ``[male, female]`` under the gender label into ``output_path``."""
+    _check_apart(input_path, output_path)
     result = gender_ratio_job(scan_lines(spark, input_path), county)
     return publish_keyed_text(result, "label", ["male", "female"], output_path)
 
@@ -196,5 +196,6 @@ def run_commuter_job(spark: SparkSession, input_path: str, output_path: str,
                      dim: BandDimension = AGE) -> DataFrame:
     """Read mixed flow and residence text from ``input_path`` and publish
     ``[commuters, total, share]`` per band into ``output_path``."""
+    _check_apart(input_path, output_path)
     result = commuter_job(scan_lines(spark, input_path), dim)
     return publish_keyed_text(result, "label", ["commuters", "total", "share"], output_path)

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commutelens.bands import RAC_COLUMNS
@@ -55,7 +55,8 @@ def audit_from_counts(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """
     local = F.col("line_status").isNotNull()
     if keys:
-        block = Window.partitionBy("home")
+        # Defects have no home block; their keys spread them over the tasks.
+        block = Window.partitionBy("home", *[F.when(local, F.col(k)) for k in keys])
         counts = (counts.withColumn("n_od", F.sum("k_od").over(block))
                   .withColumn("n_rac", F.sum("k_rac").over(block)))
     else:
@@ -106,15 +107,15 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return classified.where(F.col("line_status").isNull()).select(*lines.columns)
 
 
-def write_quarantine(lines: DataFrame, path: str, replace: bool = False) -> tuple[str, str]:
+def write_quarantine(lines: DataFrame, path: str, replace: bool = False) -> None:
     """Split delivered lines into a quarantine table and a clean table.
 
     Every input line lands in exactly one of: the quarantine (with its
     defect in ``status``), the clean table (``status`` null), or the dropped
     headers.  Lines are classified once and written in one pass, partitioned
-    by destination; the two partition folders are the two tables.  An
+    by destination; read them back with :func:`read_quarantine`.  An
     existing ``path`` is an error unless ``replace`` asks for Spark's
-    overwrite.  Returns (quarantine, clean) table paths.
+    overwrite.
     """
     classified = classify_lines(lines.where(~is_header("value")))
     bad = F.col("line_status").isin(*QUARANTINE_STATUSES)
@@ -122,7 +123,13 @@ def write_quarantine(lines: DataFrame, path: str, replace: bool = False) -> tupl
         *lines.columns, F.col("line_status").alias("status"),
         F.when(bad, F.lit("quarantine")).otherwise(F.lit("clean")).alias("destination"))
     out.write.mode("overwrite" if replace else "errorifexists").partitionBy("destination").parquet(path)
-    return f"{path}/destination=quarantine", f"{path}/destination=clean"
+
+
+def read_quarantine(spark: SparkSession, path: str, destination: str = "quarantine") -> DataFrame:
+    """The ``quarantine`` or ``clean`` table of :func:`write_quarantine`;
+    empty if no line went there."""
+    schema = "line_id bigint, file_name string, line_no int, status string, value string, destination string"
+    return spark.read.schema(schema).parquet(path).where(F.col("destination") == destination).drop("destination")
 
 
 def duplicate_rac_report(rac: DataFrame) -> DataFrame:

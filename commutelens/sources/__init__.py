@@ -7,7 +7,6 @@ from commutelens.sources.lines import (
     classify_lines,
     drop_headers,
     field_access,
-    load_typed_tables,
     min_width,
     route_by_width,
     scan_csv,
@@ -25,7 +24,7 @@ from commutelens.sources.tables import (
 __all__ = [
     "keyed_text_lines", "write_keyed_text",
     "bands_by_position", "classify_lines", "drop_headers", "field_access",
-    "load_typed_tables", "min_width", "route_by_width", "scan_csv", "scan_lines",
+    "min_width", "route_by_width", "scan_csv", "scan_lines",
     "to_count_fields",
     "LANDED_LINES_SCHEMA", "read_census_csv", "read_landed_lines", "read_od_main",
     "read_rac",

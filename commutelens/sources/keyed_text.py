@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _shortest_scientific(x: Column) -> Column:
@@ -96,6 +97,17 @@ def write_keyed_text(result: DataFrame, key: str, values: list[str], path: str)
     keyed_text_lines(result, key, values).write.mode("overwrite").text(path)
 
 
+def read_keyed_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of a folder written by :func:`write_keyed_text`; ``schema``
+    names the key and then the values, with their types."""
+    parts = F.split("value", "\t", 2)
+    key = F.get(F.from_json(F.concat(F.lit("["), parts[0], F.lit("]")), "array<string>"), 0)
+    values = F.from_json(parts[1], "array<string>")
+    columns = [key, *[F.get(values, i) for i in range(len(schema) - 1)]]
+    return spark.read.text(path).select(
+        *[c.cast(f.dataType).alias(f.name) for c, f in zip(columns, schema)])
+
+
 def parse_keyed_text_line(line: str) -> tuple:
     """Decode one keyed text line into ``(key, value)``."""
     key, value = line.split("\t", 1)

@@ -8,8 +8,6 @@ in the scan's own stage.
 
 from __future__ import annotations
 
-from collections import namedtuple
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,8 +48,6 @@ QUARANTINE_STATUSES = LINE_STATUSES[1:]
 OD_AUDITED_POSITIONS = (3, 4, 5, 6, 7, 8)
 RAC_AUDITED_POSITIONS = (2, 3, 4, 5, 6, 7, MALE_POSITION, FEMALE_POSITION)
 
-TypedTables = namedtuple("TypedTables", ["flows", "residences", "quarantine"])
-
 
 def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read text files from a folder or any Hadoop file system path.
@@ -178,39 +174,6 @@ def scan_csv(lines: DataFrame) -> DataFrame:
         *[F.nullif(field("fields", i), F.lit("")).alias(c) for i, c in enumerate(OD_COLUMNS)])
 
 
-def load_typed_tables(lines: DataFrame) -> TypedTables:
-    """Parse raw lines into typed flow and residence tables.
-
-    Headers are skipped and a line-ending carriage return removed.  Lines of
-    exactly 13 fields become flow rows, wider lines residence rows named by
-    position; counts use the strict conversion, geocodes stay text (empty is
-    null).  Non-empty lines with fewer than 13 fields are quarantined.  Every
-    row keeps the ``line_id`` it came from.
-    """
-    parsed = split_lines(drop_headers(lines.withColumn("value", strip_carriage_return("value"))))
-    n = F.col("n_fields")
-
-    def typed(columns, counted):
-        out = []
-        for i, c in enumerate(columns):
-            f = field("fields", i)
-            if c in ("w_geocode", "h_geocode"):
-                out.append(F.nullif(f, F.lit("")).alias(c))
-            elif c in counted:
-                out.append(to_count(f).alias(c))
-            else:
-                out.append(f.alias(c))
-        return out
-
-    flows = parsed.where(n == OD_WIDTH).select(
-        "line_id", *typed(OD_COLUMNS, set(OD_COLUMNS[2:12])))
-    residences = parsed.where(n > OD_WIDTH).select(
-        "line_id", *typed(RAC_COLUMNS, set(RAC_COLUMNS[1:52])))
-    quarantine = (parsed.where((n < OD_WIDTH) & (F.col("value") != ""))
-                  .select("line_id", F.lit("bad_width").alias("status"), "value"))
-    return TypedTables(flows, residences, quarantine)
-
-
 TYPED_TABLE_COLUMNS = {
     "flows": ("line_id",) + OD_COLUMNS,
     "residences": ("line_id",) + RAC_COLUMNS,
@@ -218,12 +181,21 @@ TYPED_TABLE_COLUMNS = {
 }
 
 
+_TEXT_COLUMNS = ("w_geocode", "h_geocode", "createdate", "status", "value", "table")
+TYPED_SCHEMA = ", ".join(
+    f"{c} {'string' if c in _TEXT_COLUMNS else 'bigint'}"
+    for c in dict.fromkeys(("line_id",) + OD_COLUMNS + RAC_COLUMNS + ("status", "value", "table")))
+
+
 def typed_records(lines: DataFrame) -> DataFrame:
     """Every non-header line parsed once into one wide record, tagged with
     the ``table`` it belongs to: ``flows`` (13 fields), ``residences`` (more)
     or ``quarantine`` (non-empty, fewer).  Columns of the other tables are
-    null; :data:`TYPED_TABLE_COLUMNS` names each table's columns.  Parsing
-    rules as :func:`load_typed_tables`."""
+    null; :data:`TYPED_TABLE_COLUMNS` names each table's columns.
+
+    Headers are skipped and a line-ending carriage return removed.  Columns
+    are taken by position, counts use the strict conversion, geocodes stay
+    text (empty is null), and every row keeps its ``line_id``."""
     parsed = split_lines(drop_headers(lines.withColumn("value", strip_carriage_return("value"))))
     n = F.col("n_fields")
     is_od = n == OD_WIDTH
@@ -258,8 +230,9 @@ def write_typed_tables(lines: DataFrame, path: str, replace: bool = False) -> No
 
 def read_typed_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One table written by :func:`write_typed_tables` (partition pruning
-    reads only its folder; an absent table reads as empty)."""
-    return (spark.read.parquet(path).where(F.col("table") == name)
+    reads only its folder).  The schema is stated, not inferred, so a table
+    without rows reads as empty."""
+    return (spark.read.schema(TYPED_SCHEMA).parquet(path).where(F.col("table") == name)
             .select(*TYPED_TABLE_COLUMNS[name]))
 
 
@@ -277,26 +250,6 @@ def _all(conditions: list[Column]) -> Column:
     return out
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-line parsing every core of the cluster.
-
-    A scan of few large files (or of files written as one row group) can
-    yield fewer partitions than the cluster has cores; only then are the
-    lines dealt out round-robin to ``defaultParallelism`` partitions.  Large
-    inputs already scan into many splits and pass through unchanged, so no
-    shuffle is added at scale.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except NotImplementedError:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    if partitions < target:
-        return df.repartition(target)
-    return df
-
-
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Give every line the first defect it has on its own, and its home block.
 

@@ -43,31 +43,31 @@ def read_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "landed_lines"))
 
 
-def read_census_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_census_csv(spark: SparkSession, path: str | list[str], table: str) -> DataFrame:
     """Read ``od_main`` or ``rac`` comma-separated files with a header row.
 
-    Every column is read as text under the full delivered layout (a partial
-    schema would bind by position and silently shift columns), header lines
-    repeated inside concatenated files are dropped, and counts are converted
-    with the strict :func:`~commutelens.functions.text.to_count`.
+    Columns are found by their names in the header, in any order and among
+    others; a missing or repeated name is an error, and so are files whose
+    headers differ.  Everything is read as text, quotes have no meaning, header
+    lines repeated inside concatenated files are dropped, and counts are
+    converted with the strict :func:`~commutelens.functions.text.to_count`.
     """
     columns, counts = {
         "od_main": (OD_COLUMNS, OD_COUNT_COLUMNS),
         "rac": (RAC_COLUMNS, RAC_COUNT_COLUMNS),
     }[table]
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    first = spark.read.text(path).where(F.col("value").contains(HEADER_MARK)).select(strip_carriage_return("value")).first()
+    names = first[0].split(",") if first else []
+    wrong = [c for c in columns if names.count(c) != 1]
+    if wrong:
+        raise ValueError(f"{table} files need a header that names each column once; wrong: {', '.join(wrong)}")
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in names])
     raw = (spark.read.schema(schema)
            .option("header", True)
-           .option("enforceSchema", True)
-           .option("mode", "PERMISSIVE")
+           .option("enforceSchema", False)
+           .option("quote", "")
            .csv(path))
-    first = columns[0]
-    last = columns[-1]
     return (raw
-            .where(~F.coalesce(F.col(first).contains(HEADER_MARK), F.lit(False)))
-            .select(*[
-                to_count(c).alias(c) if c in counts
-                else strip_carriage_return(c).alias(c) if c == last
-                else F.col(c)
-                for c in columns
-            ]))
+            .where(~F.coalesce(F.col(columns[0]).contains(HEADER_MARK), F.lit(False)))
+            .select(*[to_count(c).alias(c) if c in counts else strip_carriage_return(c).alias(c)
+                      for c in columns]))

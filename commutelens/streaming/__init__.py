@@ -3,6 +3,7 @@ and the typed load, over delivered lines as they land."""
 
 from commutelens.streaming.landing import landed_line_stream, landed_table_stream, run_to_completion
 from commutelens.streaming.running import (
+    read_result,
     start_county_gender,
     start_global_shares,
     start_input_audit,
@@ -11,7 +12,7 @@ from commutelens.streaming.running import (
 )
 
 __all__ = [
-    "landed_line_stream", "landed_table_stream", "run_to_completion",
+    "landed_line_stream", "landed_table_stream", "read_result", "run_to_completion",
     "start_county_gender", "start_global_shares", "start_input_audit",
     "start_matched_shares", "start_typed_load",
 ]

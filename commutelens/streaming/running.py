@@ -3,17 +3,19 @@
 Every query keeps its running state in Spark's state store under its
 checkpoint folder, so a restart after a stop resumes from the last committed
 micro-batch and neither loses nor double counts lines.  Aggregating queries
-run in complete mode and publish each new result with ``foreachBatch`` by
-overwriting a small result table; re-running a batch after a failure rewrites
-the same result.  The typed load writes each micro-batch under its own batch
+run in complete mode and write each new result under its batch id before they
+name it the current one, so a reader (:func:`read_result`) always finds a whole
+result; re-running a batch after a failure rewrites that batch's result.  The typed load writes each micro-batch under its own batch
 id, overwriting only that batch's folder, which makes it exactly-once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from commutelens.bands import AGE, BandDimension
 from commutelens.functions.geo import county_of
@@ -30,32 +32,46 @@ from commutelens.plans.quality import audit_from_counts, audit_line_counts
 from commutelens.sources.lines import typed_records
 
 
-def _start(aggregated: DataFrame, publish, checkpoint: str, available_now: bool,
+def _start(lines: DataFrame, aggregate: Callable[[DataFrame], DataFrame],
+           finish: Callable[[DataFrame], DataFrame], out_dir: str, available_now: bool,
            processing_time: str | None) -> StreamingQuery:
-    writer = (aggregated.writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint)
+    """Keep ``aggregate(lines)`` as state and publish ``finish`` of it after
+    every batch.  The result over no lines is published before the first one."""
+    spark = lines.sparkSession
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        finish(batch).write.mode("overwrite").parquet(f"{out_dir}/results/{batch_id}")
+        (batch.sparkSession.range(batch_id, batch_id + 1)
+         .write.mode("overwrite").parquet(f"{out_dir}/published/batch={batch_id}"))
+
+    publish(aggregate(spark.createDataFrame([], lines.schema)), -1)
+    writer = (aggregate(lines).writeStream.outputMode("complete")
+              .option("checkpointLocation", f"{out_dir}/checkpoint")
               .foreachBatch(publish))
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def _trigger(writer: DataStreamWriter, available_now: bool, processing_time: str | None) -> DataStreamWriter:
     if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=processing_time) if processing_time else writer
+
+
+def read_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest whole result that a stream published to ``out_dir``."""
+    newest = spark.read.schema("id bigint").parquet(f"{out_dir}/published").agg(F.max("id")).first()[0]
+    return spark.read.parquet(f"{out_dir}/results/{newest}")
 
 
 def start_global_shares(lines: DataFrame, out_dir: str, dim: BandDimension = AGE,
                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Running global shares: six running sums in state, three band rows
-    (``band, commuters, total, share``) republished to ``out_dir/result``.
+    (``band, commuters, total, share``) republished after every batch.
 
     Line rules as :func:`~commutelens.plans.jobs.raw_line_band_sums`.
     """
-    sums = raw_line_band_sums(lines, dim)
-    result_path = f"{out_dir}/result"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        band_rows(batch, [dim], "c", "t").write.mode("overwrite").parquet(result_path)
-
-    return _start(sums, publish, f"{out_dir}/checkpoint", available_now, processing_time)
+    return _start(lines, lambda x: raw_line_band_sums(x, dim), lambda sums: band_rows(sums, [dim], "c", "t"),
+                  out_dir, available_now, processing_time)
 
 
 def county_gender_sums(lines: DataFrame) -> DataFrame:
@@ -64,23 +80,12 @@ def county_gender_sums(lines: DataFrame) -> DataFrame:
             .agg(F.sum("male").cast("bigint").alias("male"), F.sum("female").cast("bigint").alias("female")))
 
 
-def county_gender_totals(lines: DataFrame) -> DataFrame:
-    """The published gender result: per county sums and their ratio."""
-    return county_gender_sums(lines).withColumn("ratio", safe_ratio("male", "female"))
-
-
 def start_county_gender(lines: DataFrame, out_dir: str, available_now: bool = True,
                         processing_time: str | None = None) -> StreamingQuery:
     """Running male and female totals per county, republished with their
-    ratio to ``out_dir/result``."""
-    sums = county_gender_sums(lines)
-    result_path = f"{out_dir}/result"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("ratio", safe_ratio("male", "female"))
-         .write.mode("overwrite").parquet(result_path))
-
-    return _start(sums, publish, f"{out_dir}/checkpoint", available_now, processing_time)
+    ratio."""
+    return _start(lines, county_gender_sums, lambda sums: sums.withColumn("ratio", safe_ratio("male", "female")),
+                  out_dir, available_now, processing_time)
 
 
 def start_input_audit(lines: DataFrame, out_dir: str, available_now: bool = True,
@@ -94,13 +99,8 @@ def start_input_audit(lines: DataFrame, out_dir: str, available_now: bool = True
     status.
     """
     keys = ["file_name"] if by_file else []
-    counts = audit_line_counts(lines, keys)
-    result_path = f"{out_dir}/result"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        audit_from_counts(batch, keys).write.mode("overwrite").parquet(result_path)
-
-    return _start(counts, publish, f"{out_dir}/checkpoint", available_now, processing_time)
+    return _start(lines, lambda x: audit_line_counts(x, keys), lambda counts: audit_from_counts(counts, keys),
+                  out_dir, available_now, processing_time)
 
 
 def start_matched_shares(lines: DataFrame, out_dir: str, dim: BandDimension = AGE,
@@ -113,13 +113,9 @@ def start_matched_shares(lines: DataFrame, out_dir: str, dim: BandDimension = AG
     rows (``label, commuters, total, share``), since a late line may change a
     block's residents or whether it is kept.
     """
-    versions = line_block_versions(lines, dim)
-    result_path = f"{out_dir}/result"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        matched_band_rows(pick_block_counts(batch), dim).write.mode("overwrite").parquet(result_path)
-
-    return _start(versions, publish, f"{out_dir}/checkpoint", available_now, processing_time)
+    return _start(lines, lambda x: line_block_versions(x, dim),
+                  lambda versions: matched_band_rows(pick_block_counts(versions), dim),
+                  out_dir, available_now, processing_time)
 
 
 def start_typed_load(lines: DataFrame, out_dir: str, available_now: bool = True,
@@ -138,10 +134,7 @@ def start_typed_load(lines: DataFrame, out_dir: str, available_now: bool = True,
         (typed_records(batch).write.mode("overwrite").partitionBy("table")
          .parquet(f"{tables}/batch_id={batch_id}"))
 
+    typed_records(lines.sparkSession.createDataFrame([], lines.schema)).write.mode("ignore").partitionBy("table").parquet(tables)
     writer = (lines.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
               .foreachBatch(publish))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return _trigger(writer, available_now, processing_time).start()

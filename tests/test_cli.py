@@ -22,5 +22,5 @@ def test_job_command(spark, scratch):
     with open(f"{folder}/mixed.csv", "w") as fh:
         fh.write("\n".join(golden_lines()) + "\n")
     assert main(["job", "gender", "--input", folder, "--output", f"{scratch}/g"]) == 0
-    text = [r["value"] for r in spark.read.text(f"{scratch}/g/text").collect()]
+    text = [r["value"] for r in spark.read.text(f"{scratch}/g").collect()]
     assert text == ['"Male to Female Ratio:"\t[20, 18]']

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from commutelens import catalog
-from commutelens.compare import compare
+from comparison import compare
 from commutelens.oracle import ORACLE_SQL
 
 NAMES = sorted(ORACLE_SQL)

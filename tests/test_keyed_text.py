@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import glob
 
+import pytest
+
 from commutelens import SALARY
 from commutelens.plans.commuting import commuter_share_matched
-from commutelens.plans.jobs import publish_keyed_text
+from commutelens.plans.jobs import publish_keyed_text, run_commuter_job
 from commutelens.sources.keyed_text import (
     json_double,
     keyed_text_lines,
@@ -43,9 +45,15 @@ def test_round_trip_and_overwrite(spark, scratch):
 def test_publish_returns_written_rows(spark, scratch):
     od, rac = od_frame(spark, GOLDEN_OD), rac_frame(spark, GOLDEN_RAC)
     result = commuter_share_matched(od, rac, SALARY).withColumnRenamed("band", "label")
-    saved = publish_keyed_text(result, "label", ["commuters", "total", "share"], scratch)
-    assert saved.count() == 3
-    assert spark.read.text(f"{scratch}/text").count() == 3
+    saved = publish_keyed_text(result, "label", ["commuters", "total", "share"], f"{scratch}/out")
+    assert sorted(saved.collect()) == sorted(result.collect())
+    assert spark.read.text(f"{scratch}/out").count() == 3
+
+
+def test_output_never_replaces_the_input(spark, scratch):
+    for target in (scratch, f"{scratch}/in"):
+        with pytest.raises(ValueError):
+            run_commuter_job(spark, f"{scratch}/in", target)
 
 
 def test_json_double_matches_shortest_round_trip(spark):

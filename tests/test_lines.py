@@ -13,9 +13,10 @@ from commutelens.plans.quality import (
     clean_lines,
     input_audit,
     quarantine_lines,
+    read_quarantine,
     write_quarantine,
 )
-from commutelens.sources.lines import load_typed_tables, route_by_width, scan_csv
+from commutelens.sources.lines import read_typed_table, route_by_width, scan_csv, write_typed_tables
 
 from fixtures import golden_lines, lines_frame
 
@@ -55,9 +56,8 @@ def test_quarantine_partition(lines):
 
 
 def test_quarantine_write_places_every_line_once(spark, lines, scratch):
-    quarantine, clean = write_quarantine(lines, f"{scratch}/split")
-    q = spark.read.parquet(quarantine)
-    c = spark.read.parquet(clean)
+    write_quarantine(lines, f"{scratch}/split")
+    q, c = (read_quarantine(spark, f"{scratch}/split", x) for x in ("quarantine", "clean"))
     assert q.count() == quarantine_lines(lines).count()
     assert c.count() == clean_lines(lines).count()
     ids = [r["line_id"] for r in q.select("line_id").union(c.select("line_id")).collect()]
@@ -79,18 +79,31 @@ def test_route_by_width(lines):
     assert sides.count("rac") == 4 + 5
 
 
-def test_typed_tables(spark):
+def test_typed_tables(spark, scratch):
     values = ["w_geocode,h_geocode,S000,SA01,SA02,SA03,SE01,SE02,SE03,SI01,SI02,SI03,createdate",
               "420293001011000,420293002002000,3,1, 2 ,NA,1,1,1,0,0,0,20170919\r",
               "420293001011000,,3,1,1,1,1,1,1,0,0,0,20170919",
               "short,line", ""]
-    tables = load_typed_tables(lines_frame(spark, values))
-    flows = sorted(tables.flows.collect(), key=lambda r: r["line_id"])
+    write_typed_tables(lines_frame(spark, values), f"{scratch}/typed")
+    flows, residences, quarantine = (
+        sorted(read_typed_table(spark, f"{scratch}/typed", x).collect()) for x in ("flows", "residences", "quarantine"))
     assert len(flows) == 2
     assert (flows[0]["SA02"], flows[0]["SA03"], flows[0]["createdate"]) == (2, None, "20170919")
     assert flows[1]["h_geocode"] is None
-    assert [r["value"] for r in tables.quarantine.collect()] == ["short,line"]
-    assert tables.residences.count() == 0
+    assert [r["value"] for r in quarantine] == ["short,line"]
+    assert not residences
+
+
+@pytest.mark.parametrize("values", [
+    [], ["w_geocode,h_geocode,S000,SA01,SA02,SA03,SE01,SE02,SE03,SI01,SI02,SI03,createdate"],
+    ["420293001011000,420293002002000,3,1,1,1,1,1,1,0,0,0,20170919"]])
+def test_clean_header_only_and_empty_input(spark, scratch, values):
+    lines = lines_frame(spark, values)
+    write_quarantine(lines, f"{scratch}/split")
+    assert read_quarantine(spark, f"{scratch}/split").collect() == []
+    assert read_quarantine(spark, f"{scratch}/split", "clean").count() == len(values) - sum("geocode" in v for v in values)
+    write_typed_tables(lines, f"{scratch}/typed")
+    assert read_typed_table(spark, f"{scratch}/typed", "residences").count() == 0
 
 
 def test_scan_csv_drops_headers_anywhere(spark):
@@ -99,20 +112,9 @@ def test_scan_csv_drops_headers_anywhere(spark):
     assert [(r["w_geocode"], r["S000"], r["SA01"]) for r in rows] == [("a", "1", None), ("c", None, None)]
 
 
-def test_single_pass_typed_write_equals_typed_frames(spark, lines, scratch):
-    from commutelens.sources.lines import read_typed_table, write_typed_tables
-    write_typed_tables(lines, f"{scratch}/typed")
-    tables = load_typed_tables(lines)
-    for name, frame in zip(tables._fields, tables):
-        written = read_typed_table(spark, f"{scratch}/typed", name)
-        assert written.columns == frame.columns, name
-        assert sorted(map(tuple, written.collect()), key=str) == sorted(map(tuple, frame.collect()), key=str), name
-
-
 def test_writers_keep_existing_output_unless_asked(spark, lines, scratch):
     from pyspark.errors import AnalysisException
 
-    from commutelens.sources.lines import read_typed_table, write_typed_tables
     target = f"{scratch}/typed"
     write_typed_tables(lines.limit(3), target)
     with pytest.raises(AnalysisException):
@@ -120,4 +122,4 @@ def test_writers_keep_existing_output_unless_asked(spark, lines, scratch):
     with pytest.raises(AnalysisException):
         write_quarantine(lines, target)
     write_typed_tables(lines, target, replace=True)
-    assert read_typed_table(spark, target, "flows").count() == load_typed_tables(lines).flows.count()
+    assert read_typed_table(spark, target, "flows").count() == 6 + 4

@@ -38,7 +38,7 @@ def test_text_folder_jobs(spark, scratch):
     assert sorted(map(tuple, saved.collect())) == sorted(map(tuple, expected.collect()))
     gender = run_gender_ratio_job(spark, folder, f"{scratch}/out_gender").collect()
     assert (gender[0]["male"], gender[0]["female"]) == (20, 18)
-    text = spark.read.text(f"{scratch}/out_gender/text").collect()
+    text = spark.read.text(f"{scratch}/out_gender").collect()
     assert [r["value"] for r in text] == ['"Male to Female Ratio:"\t[20, 18]']
 
 
@@ -50,11 +50,11 @@ def test_rerun_replaces_leftovers_of_a_stopped_run(spark, scratch):
     out = f"{scratch}/out"
     # Leftovers of a run stopped half way: a stray part file and an
     # uncommitted temporary folder.
-    os.makedirs(f"{out}/text/_temporary/0")
-    with open(f"{out}/text/part-00000-stale.txt", "w") as fh:
+    os.makedirs(f"{out}/_temporary/0")
+    with open(f"{out}/part-00000-stale.txt", "w") as fh:
         fh.write('"ages_lower"\t[0, 0, null]\n')
     run_commuter_job(spark, folder, out, AGE)
-    lines = spark.read.text(f"{out}/text").collect()
+    lines = spark.read.text(f"{out}").collect()
     assert len(lines) == 3
     assert '"ages_lower"\t[4, 10, 0.4]' in {r["value"] for r in lines}
 
@@ -70,16 +70,6 @@ def test_residence_csv_reader(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, rac.collect()), key=str)
 
 
-def test_spread_scan_only_widens_narrow_inputs(spark):
-    from commutelens.sources.lines import spread_scan
-    target = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread_scan(narrow).rdd.getNumPartitions() == target
-    wide = spark.range(0, 1000, 1, target * 2)
-    assert spread_scan(wide).rdd.getNumPartitions() == target * 2
-    assert sorted(r[0] for r in spread_scan(narrow).collect()) == list(range(100))
-
-
 def test_header_and_positional_reads_agree(spark, scratch):
     from commutelens import SALARY
     from commutelens.plans.commuting import commuter_share_global, share_vector

@@ -6,12 +6,13 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from commutelens import AGE
-from commutelens.plans.jobs import commuter_job
+from commutelens.plans.jobs import commuter_job, raw_line_band_rows
 from commutelens.plans.quality import input_audit
-from commutelens.sources.lines import load_typed_tables, read_typed_table
+from commutelens.sources.lines import read_typed_table, write_typed_tables
 from commutelens.sources.tables import read_landed_lines
 from commutelens.streaming import (
     landed_line_stream,
+    read_result,
     run_to_completion,
     start_county_gender,
     start_global_shares,
@@ -46,7 +47,7 @@ def test_stream_audit_and_shares_equal_batch(spark, small_dir, scratch):
     lines = read_landed_lines(spark, small_dir)
     landing = f"{scratch}/landing"
     _run_in_two_parts(spark, lines, start_input_audit, landing, f"{scratch}/audit")
-    got = spark.read.parquet(f"{scratch}/audit/result")
+    got = read_result(spark, f"{scratch}/audit")
     assert _rows(got, "status") == _rows(input_audit(lines), "status")
 
 
@@ -55,14 +56,14 @@ def test_stream_audit_by_file_survives_restart(spark, small_dir, scratch):
     from commutelens.plans.quality import audit_by_file
     lines = read_landed_lines(spark, small_dir)
     _run_in_two_parts(spark, lines, start_input_audit, f"{scratch}/landing", f"{scratch}/a", by_file=True)
-    got = spark.read.parquet(f"{scratch}/a/result")
+    got = read_result(spark, f"{scratch}/a")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, audit_by_file(lines).collect()))
 
 
 def test_stream_matched_shares_survive_restart(spark, small_dir, scratch):
     lines = read_landed_lines(spark, small_dir)
     _run_in_two_parts(spark, lines, start_matched_shares, f"{scratch}/landing", f"{scratch}/m", dim=AGE)
-    got = spark.read.parquet(f"{scratch}/m/result")
+    got = read_result(spark, f"{scratch}/m")
     assert _rows(got, "label") == _rows(commuter_job(lines, AGE), "label")
 
 
@@ -70,10 +71,23 @@ def test_stream_gender_and_global(spark, small_dir, scratch):
     lines = read_landed_lines(spark, small_dir)
     landing = f"{scratch}/landing"
     _run_in_two_parts(spark, lines, start_county_gender, landing, f"{scratch}/g")
-    gender = _rows(spark.read.parquet(f"{scratch}/g/result"), "county")
-    assert gender and all(len(c) == 5 for c in gender)
-    run_to_completion(start_global_shares(landed_line_stream(spark, landing), f"{scratch}/s", dim=AGE))
-    assert spark.read.parquet(f"{scratch}/s/result").count() == 3
+    gender = _rows(read_result(spark, f"{scratch}/g"), "county")
+    counted = [r for r in (v.split(",") for v, in lines.select("value").collect())
+               if len(r) >= 42 and len(r[0]) >= 15 and r[40].strip().isdigit() and r[41].strip().isdigit()]
+    assert sum(r[1] for r in gender.values()) == sum(int(r[40]) for r in counted)
+    assert sum(r[2] for r in gender.values()) == sum(int(r[41]) for r in counted)
+    _run_in_two_parts(spark, lines, start_global_shares, f"{scratch}/again", f"{scratch}/s", dim=AGE)
+    assert _rows(read_result(spark, f"{scratch}/s"), "band") == _rows(raw_line_band_rows(lines, AGE), "band")
+
+
+def test_an_unfinished_result_is_never_read(spark, small_dir, scratch):
+    lines = read_landed_lines(spark, small_dir)
+    _land(lines, f"{scratch}/landing", ["2017-03-01", "2017-03-02"])
+    run_to_completion(start_input_audit(landed_line_stream(spark, f"{scratch}/landing"), f"{scratch}/a"))
+    before = _rows(read_result(spark, f"{scratch}/a"), "status")
+    # Made up for the test: the next batch stopped while it wrote its result.
+    spark.range(3).write.parquet(f"{scratch}/a/results/99")
+    assert _rows(read_result(spark, f"{scratch}/a"), "status") == before
 
 
 def test_typed_load_exactly_once(spark, small_dir, scratch):
@@ -81,7 +95,8 @@ def test_typed_load_exactly_once(spark, small_dir, scratch):
     landing = f"{scratch}/landing"
     _run_in_two_parts(spark, lines, start_typed_load, landing, f"{scratch}/t")
     flows = read_typed_table(spark, f"{scratch}/t/tables", "flows")
-    expected = load_typed_tables(lines).flows
+    write_typed_tables(lines, f"{scratch}/expected")
+    expected = read_typed_table(spark, f"{scratch}/expected", "flows")
     assert flows.count() == expected.count()
     assert flows.select("line_id").distinct().count() == flows.count()
     assert flows.exceptAll(expected).count() == 0
