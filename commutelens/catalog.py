@@ -20,11 +20,14 @@ from commutelens.operators import blocks as _blocks
 from commutelens.operators import filters as _filters
 from commutelens.operators import projections as _proj
 from commutelens.operators import totals as _totals
+from commutelens.plans import changes as _changes
 from commutelens.plans import commuting as _commuting
 from commutelens.plans import coverage as _coverage
+from commutelens.plans import deliveries as _deliveries
 from commutelens.plans import demographics as _demo
 from commutelens.plans import jobs as _jobs
 from commutelens.plans import quality as _quality
+from commutelens.plans import tracts as _tracts
 from commutelens.session import new_work_dir
 from commutelens.sources import lines as _lines
 from commutelens.sources.keyed_text import write_keyed_text as _write_keyed_text
@@ -77,6 +80,16 @@ def all_band_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return _commuting.all_band_shares(_od(spark, data_dir), _rac(spark, data_dir))
 
 
+def commuter_share_by_createdate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Global and matched shares of the rows of each createdate."""
+    return _commuting.all_band_shares(_od(spark, data_dir), _rac(spark, data_dir), keys=["createdate"])
+
+
+def yearly_share_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County shares in the tables and in the later delivered lines."""
+    return _changes.yearly_share_change(_od(spark, data_dir), _rac(spark, data_dir), _landed(spark, data_dir))
+
+
 def share_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched age shares as one record in band order."""
     return _commuting.share_vector(age_share_matched(spark, data_dir), AGE)
@@ -302,6 +315,48 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _quality.read_quarantine(spark, work)
 
 
+def inconsistent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose bands or genders don't add up to their total."""
+    return _deliveries.inconsistent_counts(_landed(spark, data_dir))
+
+
+# --- tracts -----------------------------------------------------------------
+
+def tract_inflow_outflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workers who stay in, leave and come into every tract."""
+    return _tracts.tract_inflow_outflow(_od(spark, data_dir))
+
+
+def commuting_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracts grouped around the employment centres they commute to."""
+    return _tracts.commuting_zones(_od(spark, data_dir), new_work_dir(spark, "commuting_zones"))
+
+
+# --- deliveries -------------------------------------------------------------
+
+def merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current flow and residence tables; return their lines."""
+    work = new_work_dir(spark, "merge_deliveries")
+    _deliveries.merge_deliveries(_landed(spark, data_dir), work)
+    sides = [_lines.read_typed_table(spark, work, name).select(
+        "line_id", F.lit(side).alias("side"), "h_geocode", F.nullif("createdate", F.lit("")).alias("createdate"))
+        for name, side in (("flows", "od"), ("residences", "rac"))]
+    return sides[0].union(sides[1])
+
+
+def load_residences_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the tables read by header names; return the residences."""
+    work = new_work_dir(spark, "load_by_header")
+    _deliveries.load_by_header(_landed(spark, data_dir), work)
+    return spark.read.parquet(f"{work}/residences")
+
+
+def export_state_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one set of files per state; return their rows and workers."""
+    work = new_work_dir(spark, "export_state_files")
+    return _deliveries.export_state_files(_od(spark, data_dir), _rac(spark, data_dir), work)
+
+
 # --- raw lines --------------------------------------------------------------
 
 def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,8 +77,10 @@ def block_residents(rac: DataFrame, dim: BandDimension = AGE) -> DataFrame:
 
 
 def block_ledger(od: DataFrame, rac: DataFrame, dims: Sequence[BandDimension],
-                 with_global: bool = False) -> DataFrame:
+                 with_global: bool = False, keys: Sequence[str] = ()) -> DataFrame:
     """One row per home block holding everything the commuter shares need.
+    With ``keys`` (columns of both tables), one row per block and key, from the
+    rows with that key alone.
 
     For each dimension ``d`` (prefix ``{d.name}_``): ``n_od``/``n_rac`` count
     the block's valid flow and residence rows, ``c1..c3`` sum the bands of its
@@ -120,8 +122,8 @@ def block_ledger(od: DataFrame, rac: DataFrame, dims: Sequence[BandDimension],
         # residence row.
         od = od.where(is_full_block("h_geocode") & _any_of([od_valid(d) for d in dims]))
         rac = rac.where(_any_of([rac_valid(d) for d in dims]))
-    rac_blocks = rac.groupBy("h_geocode").agg(*rac_aggs)
-    rac_cols = [F.col("h_geocode")]
+    rac_blocks = rac.groupBy(*keys, "h_geocode").agg(*rac_aggs)
+    rac_cols = [F.col(c) for c in (*keys, "h_geocode")]
     for d in dims:
         p = d.name
         rac_cols.append(F.col(f"{p}_n_rac"))
@@ -129,12 +131,12 @@ def block_ledger(od: DataFrame, rac: DataFrame, dims: Sequence[BandDimension],
         if with_global:
             rac_cols += [F.col(f"{p}_g_t{i}") for i in (1, 2, 3)]
     rac_rows = rac_blocks.select(*rac_cols)
-    od_rows = od.select("h_geocode", *od_parts)
+    od_rows = od.select(*keys, "h_geocode", *od_parts)
 
     stacked = od_rows.unionByName(rac_rows, allowMissingColumns=True)
     # Plain sums stay null when nothing was summed; matched values default to 0.
     sums = [F.sum(c).cast("bigint").alias(c) if "_g_" in c else _sum0(F.col(c)).alias(c) for c in final]
-    return stacked.groupBy("h_geocode").agg(*sums)
+    return stacked.groupBy(*keys, "h_geocode").agg(*sums)
 
 
 def join_home_block(od: DataFrame, rac: DataFrame, dim: BandDimension = AGE) -> DataFrame:

@@ -82,14 +82,15 @@ def share_vector(shares: DataFrame, dim: BandDimension = AGE) -> DataFrame:
 
 
 def all_band_shares(od: DataFrame, rac: DataFrame,
-                    dims: Sequence[BandDimension] = (AGE, SALARY)) -> DataFrame:
-    """Global and matched shares of every dimension in one result.
+                    dims: Sequence[BandDimension] = (AGE, SALARY), keys: Sequence[str] = ()) -> DataFrame:
+    """Global and matched shares of every dimension in one result; with
+    ``keys`` (columns of both tables), for the rows of each key alone.
 
     One scan and one block-level shuffle of each table serve all of them: the
     block ledger carries the plain sums for the global rows next to the
     matched per-block values.
     """
-    ledger = block_ledger(od, rac, dims, with_global=True)
+    ledger = block_ledger(od, rac, dims, with_global=True, keys=keys)
     aggs = [F.sum(f"{d.name}_g_{k}{i}").alias(f"{d.name}_g{k}{i}")
             for d in dims for k in ("c", "t") for i in (1, 2, 3)]
     for d in dims:
@@ -98,7 +99,7 @@ def all_band_shares(od: DataFrame, rac: DataFrame,
         aggs.append(F.sum(F.when(keep, F.lit(1)).otherwise(F.lit(0))).alias(f"{d.name}_kept"))
         aggs += [F.sum(F.when(keep, F.col(f"{d.name}_{k}{i}"))).alias(f"{d.name}_m{k}{i}")
                  for k in ("c", "t") for i in (1, 2, 3)]
-    sums = ledger.agg(*aggs)
+    sums = ledger.groupBy(*keys).agg(*aggs)
     # All rows come from one projection of the single-row sums, so the ledger
     # is computed once; matched rows of a dimension without kept blocks drop.
     entries = []
@@ -110,10 +111,10 @@ def all_band_shares(od: DataFrame, rac: DataFrame,
         for i, label in enumerate(d.labels, 1):
             entries += [F.lit("matched"), F.lit(label),
                         F.col(f"{d.name}_mc{i}"), F.col(f"{d.name}_mt{i}"), F.col(f"{d.name}_kept").cast("bigint")]
-    rows = (sums.select(F.stack(F.lit(len(entries) // 5), *entries)
+    rows = (sums.select(*keys, F.stack(F.lit(len(entries) // 5), *entries)
                         .alias("population", "band", "c", "t", "kept"))
             .where(F.col("kept") > 0))
-    return rows.select("population", "band",
+    return rows.select(*keys, "population", "band",
                        _bigint0(F.col("c")).alias("commuters"),
                        _bigint0(F.col("t")).alias("total"),
                        safe_ratio(_bigint0(F.col("c")), F.col("t")).alias("share"))
