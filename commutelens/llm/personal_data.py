@@ -152,7 +152,7 @@ def _graph(texts: list[tuple[str, list[Span], list[tuple[int, int]]]]) -> tuple[
                 same.append((last[core], node))
             last[core] = node
     edges = [np.array(x, np.int64).reshape(-1, 2) for x in (following, same)]
-    return np.array(features).reshape(len(kinds), -1), np.array(kinds, np.int64), *edges
+    return np.array(features), np.array(kinds, np.int64), *edges
 
 
 def pass_messages(alone: np.ndarray, edges: np.ndarray, gains: np.ndarray) -> np.ndarray:
