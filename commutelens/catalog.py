@@ -459,45 +459,53 @@ def _landed_stream(spark, data_dir):
     return _landing.landed_table_stream(spark, table_path(data_dir, "landed_lines"))
 
 
-def _stream_result(spark, name, start, data_dir, **kwargs) -> DataFrame:
+def _run_stream(spark, name, start, data_dir, **options) -> str:
+    """Run a stream over all landed lines; returns its folder."""
     work = new_work_dir(spark, name)
-    _landing.run_to_completion(start(_landed_stream(spark, data_dir), work, available_now=True, **kwargs))
-    return _running.read_result(spark, work)
+    _landing.run_to_completion(start(_landed_stream(spark, data_dir), work, available_now=True, **options))
+    return work
 
 
 def stream_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input audit kept current by a stream over the landed lines."""
-    return _stream_result(spark, "stream_input_audit", _running.start_input_audit, data_dir)
+    work = _run_stream(spark, "stream_input_audit", _running.start_input_audit, data_dir)
+    return _running.audit_result(spark, work)
 
 
 def stream_audit_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-file audit kept current by a stream over the landed lines."""
-    return _stream_result(spark, "stream_audit_by_file", _running.start_input_audit, data_dir, by_file=True)
+    work = _run_stream(spark, "stream_audit_by_file", _running.start_input_audit, data_dir, by_file=True)
+    return _running.audit_result(spark, work, by_file=True)
 
 
 def stream_age_share_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running global age shares over the landed lines."""
-    return _stream_result(spark, "stream_age_share_global", _running.start_global_shares, data_dir, dim=AGE)
+    work = _run_stream(spark, "stream_age_share_global", _running.start_global_shares, data_dir, dim=AGE)
+    return _running.read_result(spark, work)
 
 
 def stream_age_share_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched age shares over the landed lines, with per-block state."""
-    return _stream_result(spark, "stream_age_share_matched", _running.start_matched_shares, data_dir, dim=AGE)
+    work = _run_stream(spark, "stream_age_share_matched", _running.start_matched_shares, data_dir, dim=AGE)
+    return _running.matched_result(spark, work, dim=AGE)
 
 
 def stream_salary_share_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running global earnings shares over the landed lines."""
-    return _stream_result(spark, "stream_salary_share_global", _running.start_global_shares, data_dir, dim=SALARY)
+    work = _run_stream(spark, "stream_salary_share_global", _running.start_global_shares, data_dir, dim=SALARY)
+    return _running.read_result(spark, work)
 
 
 def stream_salary_share_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched earnings shares over the landed lines, with per-block state."""
-    return _stream_result(spark, "stream_salary_share_matched", _running.start_matched_shares, data_dir, dim=SALARY)
+    work = _run_stream(spark, "stream_salary_share_matched", _running.start_matched_shares, data_dir, dim=SALARY)
+    return _running.matched_result(spark, work, dim=SALARY)
 
 
 def stream_county_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running gender totals for every county over the landed lines."""
-    return _stream_result(spark, "stream_county_gender", _running.start_county_gender, data_dir)
+    work = _run_stream(spark, "stream_county_gender", _running.start_county_gender, data_dir)
+    return _running.read_result(spark, work)
 
 
 def stream_load_typed(spark: SparkSession, data_dir: str) -> DataFrame:

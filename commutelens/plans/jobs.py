@@ -58,7 +58,7 @@ def valid_line_bands(rows: DataFrame):
     return (F.col("is_od") | F.col("is_rac")) & is_full_block("f0") & bands_valid
 
 
-def line_block_versions(lines: DataFrame, dim: BandDimension = AGE) -> DataFrame:
+def line_block_versions(lines: DataFrame, dim: BandDimension = AGE, valid_only: bool = False) -> DataFrame:
     """First step of the per-block counts of raw lines: one row per (home
     block, residence bands ``t1..t3``), flows under null bands, holding
     ``n_od``/``n_rac`` valid flow and residence lines and ``c1..c3`` band
@@ -67,10 +67,13 @@ def line_block_versions(lines: DataFrame, dim: BandDimension = AGE) -> DataFrame
     A line is valid when its field 0 has at least 15 characters and its
     three bands are counts.  This is a hash aggregation: a block's flows
     collapse to one row per task and its residence lines to one row per
-    distinct version.  No filter or union splits the scan.
+    distinct version.  No filter or union splits the scan, unless
+    ``valid_only`` asks for no rows of blocks that only have invalid lines.
     """
     rows = line_bands(lines, dim)
     valid = valid_line_bands(rows)
+    if valid_only:
+        rows = rows.where(valid)
     flow = valid & F.col("is_od")
     residence = valid & F.col("is_rac")
     leaves = flow & leaves_tract("home", "work")

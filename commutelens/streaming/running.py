@@ -2,10 +2,14 @@
 
 Every query keeps its running state in Spark's state store under its
 checkpoint folder, so a restart after a stop resumes from the last committed
-micro-batch and neither loses nor double counts lines.  Aggregating queries
-run in complete mode and write each new result under its batch id before they
+micro-batch and neither loses nor double counts lines.  Small
+aggregates (table-wide sums, counties) run in complete mode and write each new
+result under its batch id before they
 name it the current one, so a reader (:func:`read_result`) always finds a whole
-result; re-running a batch after a failure rewrites that batch's result.  The typed load writes each micro-batch under its own batch
+result; re-running a batch after a failure rewrites that batch's result.  Queries
+with a row per home block write only the rows that a batch changed; their totals
+are derived from the newest rows when asked for (:func:`audit_result`,
+:func:`matched_result`), on any schedule.  The typed load writes each micro-batch under its own batch
 id, overwriting only that batch's folder, which makes it exactly-once.
 """
 
@@ -41,8 +45,7 @@ def _start(lines: DataFrame, aggregate: Callable[[DataFrame], DataFrame],
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         finish(batch).write.mode("overwrite").parquet(f"{out_dir}/results/{batch_id}")
-        (batch.sparkSession.range(batch_id, batch_id + 1)
-         .write.mode("overwrite").parquet(f"{out_dir}/published/batch={batch_id}"))
+        _mark(batch.sparkSession, out_dir, batch_id)
 
     publish(aggregate(spark.createDataFrame([], lines.schema)), -1)
     writer = (aggregate(lines).writeStream.outputMode("complete")
@@ -51,6 +54,39 @@ def _start(lines: DataFrame, aggregate: Callable[[DataFrame], DataFrame],
     return _trigger(writer, available_now, processing_time).start()
 
 
+def _mark(spark: SparkSession, out_dir: str, batch_id: int) -> None:
+    """Name a batch whose output is whole."""
+    spark.range(batch_id, batch_id + 1).write.mode("overwrite").parquet(f"{out_dir}/published/batch={batch_id}")
+
+
+def _newest(spark: SparkSession, out_dir: str) -> int:
+    return spark.read.schema("id bigint").parquet(f"{out_dir}/published").agg(F.max("id")).first()[0]
+
+
+def _start_changes(lines: DataFrame, aggregate: Callable[[DataFrame], DataFrame], out_dir: str,
+                   available_now: bool, processing_time: str | None) -> StreamingQuery:
+    """Keep ``aggregate(lines)`` as state and write the groups that each batch
+    changed, with their new values."""
+    spark = lines.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/changes/batch={batch_id}")
+        _mark(batch.sparkSession, out_dir, batch_id)
+
+    write(aggregate(spark.createDataFrame([], lines.schema)), -1)
+    writer = (aggregate(lines).writeStream.outputMode("update")
+              .option("checkpointLocation", f"{out_dir}/checkpoint")
+              .foreachBatch(write))
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def _newest_groups(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+    """Each group with the values of the last whole batch that changed it."""
+    changes = spark.read.parquet(f"{out_dir}/changes").where(F.col("batch") <= _newest(spark, out_dir))
+    values = F.struct(*[c for c in changes.columns if c not in (*keys, "batch")])
+    return changes.groupBy(*keys).agg(F.max_by(values, "batch").alias("newest")).select(*keys, "newest.*")
+
+
 def _trigger(writer: DataStreamWriter, available_now: bool, processing_time: str | None) -> DataStreamWriter:
     if available_now:
         return writer.trigger(availableNow=True)
@@ -59,8 +95,7 @@ def _trigger(writer: DataStreamWriter, available_now: bool, processing_time: str
 
 def read_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest whole result that a stream published to ``out_dir``."""
-    newest = spark.read.schema("id bigint").parquet(f"{out_dir}/published").agg(F.max("id")).first()[0]
-    return spark.read.parquet(f"{out_dir}/results/{newest}")
+    return spark.read.parquet(f"{out_dir}/results/{_newest(spark, out_dir)}")
 
 
 def start_global_shares(lines: DataFrame, out_dir: str, dim: BandDimension = AGE,
@@ -94,13 +129,17 @@ def start_input_audit(lines: DataFrame, out_dir: str, available_now: bool = True
     ``by_file``).
 
     State holds one row per home block (its clean flow and residence line
-    counts, per file with ``by_file``) plus one per line defect; each trigger
-    re-derives the block statuses, since a late line can change a block's
-    status.
+    counts, per file with ``by_file``) plus one per line defect.  A late line can
+    change a block's status, so statuses are derived by :func:`audit_result`.
     """
     keys = ["file_name"] if by_file else []
-    return _start(lines, lambda x: audit_line_counts(x, keys), lambda counts: audit_from_counts(counts, keys),
-                  out_dir, available_now, processing_time)
+    return _start_changes(lines, lambda x: audit_line_counts(x, keys), out_dir, available_now, processing_time)
+
+
+def audit_result(spark: SparkSession, out_dir: str, by_file: bool = False) -> DataFrame:
+    """The audit of all lines that :func:`start_input_audit` has taken in."""
+    keys = ["file_name"] if by_file else []
+    return audit_from_counts(_newest_groups(spark, out_dir, [*keys, "line_status", "home"]), keys)
 
 
 def start_matched_shares(lines: DataFrame, out_dir: str, dim: BandDimension = AGE,
@@ -108,14 +147,19 @@ def start_matched_shares(lines: DataFrame, out_dir: str, dim: BandDimension = AG
     """Matched shares as lines land, with per-block state.
 
     The state is the hash-aggregated (home block, residence version) counts
-    of :func:`~commutelens.plans.jobs.line_block_versions`; each trigger picks
-    every block's greatest version from that state and re-derives the band
-    rows (``label, commuters, total, share``), since a late line may change a
-    block's residents or whether it is kept.
+    of :func:`~commutelens.plans.jobs.line_block_versions`, without the lines
+    that never count.  A late line may change a block's residents or whether it
+    is kept, so the shares are derived by :func:`matched_result`.
     """
-    return _start(lines, lambda x: line_block_versions(x, dim),
-                  lambda versions: matched_band_rows(pick_block_counts(versions), dim),
-                  out_dir, available_now, processing_time)
+    return _start_changes(lines, lambda x: line_block_versions(x, dim, valid_only=True),
+                          out_dir, available_now, processing_time)
+
+
+def matched_result(spark: SparkSession, out_dir: str, dim: BandDimension = AGE) -> DataFrame:
+    """The matched shares (``label, commuters, total, share``) of all lines that
+    :func:`start_matched_shares` has taken in."""
+    versions = _newest_groups(spark, out_dir, ["home", "t1", "t2", "t3"])
+    return matched_band_rows(pick_block_counts(versions), dim)
 
 
 def start_typed_load(lines: DataFrame, out_dir: str, available_now: bool = True,

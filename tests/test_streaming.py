@@ -11,7 +11,9 @@ from commutelens.plans.quality import input_audit
 from commutelens.sources.lines import read_typed_table, write_typed_tables
 from commutelens.sources.tables import read_landed_lines
 from commutelens.streaming import (
+    audit_result,
     landed_line_stream,
+    matched_result,
     read_result,
     run_to_completion,
     start_county_gender,
@@ -47,7 +49,7 @@ def test_stream_audit_and_shares_equal_batch(spark, small_dir, scratch):
     lines = read_landed_lines(spark, small_dir)
     landing = f"{scratch}/landing"
     _run_in_two_parts(spark, lines, start_input_audit, landing, f"{scratch}/audit")
-    got = read_result(spark, f"{scratch}/audit")
+    got = audit_result(spark, f"{scratch}/audit")
     assert _rows(got, "status") == _rows(input_audit(lines), "status")
 
 
@@ -56,14 +58,14 @@ def test_stream_audit_by_file_survives_restart(spark, small_dir, scratch):
     from commutelens.plans.quality import audit_by_file
     lines = read_landed_lines(spark, small_dir)
     _run_in_two_parts(spark, lines, start_input_audit, f"{scratch}/landing", f"{scratch}/a", by_file=True)
-    got = read_result(spark, f"{scratch}/a")
+    got = audit_result(spark, f"{scratch}/a", by_file=True)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, audit_by_file(lines).collect()))
 
 
 def test_stream_matched_shares_survive_restart(spark, small_dir, scratch):
     lines = read_landed_lines(spark, small_dir)
     _run_in_two_parts(spark, lines, start_matched_shares, f"{scratch}/landing", f"{scratch}/m", dim=AGE)
-    got = read_result(spark, f"{scratch}/m")
+    got = matched_result(spark, f"{scratch}/m", AGE)
     assert _rows(got, "label") == _rows(commuter_job(lines, AGE), "label")
 
 
@@ -82,12 +84,26 @@ def test_stream_gender_and_global(spark, small_dir, scratch):
 
 def test_an_unfinished_result_is_never_read(spark, small_dir, scratch):
     lines = read_landed_lines(spark, small_dir)
-    _land(lines, f"{scratch}/landing", ["2017-03-01", "2017-03-02"])
-    run_to_completion(start_input_audit(landed_line_stream(spark, f"{scratch}/landing"), f"{scratch}/a"))
-    before = _rows(read_result(spark, f"{scratch}/a"), "status")
+    lines.write.parquet(f"{scratch}/landing")
+    run_to_completion(start_county_gender(landed_line_stream(spark, f"{scratch}/landing"), f"{scratch}/g"))
+    before = _rows(read_result(spark, f"{scratch}/g"), "county")
     # Made up for the test: the next batch stopped while it wrote its result.
-    spark.range(3).write.parquet(f"{scratch}/a/results/99")
-    assert _rows(read_result(spark, f"{scratch}/a"), "status") == before
+    spark.range(3).write.parquet(f"{scratch}/g/results/99")
+    assert before and _rows(read_result(spark, f"{scratch}/g"), "county") == before
+
+
+def test_a_batch_writes_only_the_blocks_it_changed(spark, small_dir, scratch):
+    lines = read_landed_lines(spark, small_dir)
+    lines.write.parquet(f"{scratch}/landing")
+    for _ in range(2):
+        run_to_completion(start_input_audit(landed_line_stream(spark, f"{scratch}/landing"), f"{scratch}/a"))
+        again = lines.where("line_no = 5").limit(1)
+        again.write.mode("append").parquet(f"{scratch}/landing")
+    changes = spark.read.parquet(f"{scratch}/a/changes").groupBy("batch").count().collect()
+    counts = {r["batch"]: r["count"] for r in changes}
+    assert counts[0] > 100 and counts[1] == 1
+    whole = lines.union(again)
+    assert _rows(audit_result(spark, f"{scratch}/a"), "status") == _rows(input_audit(whole), "status")
 
 
 def test_typed_load_exactly_once(spark, small_dir, scratch):
