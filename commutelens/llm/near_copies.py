@@ -4,9 +4,11 @@ Every set is sketched: its shingles are dealt to a number of words by their hash
 and each flips the bits of its own hash in its word (XOR). A shingle that two
 sets don't share changes one word, so the number of differing words is at most
 the size of the symmetric difference. Sets of one size band that are similar
-enough differ in few shingles; with two more words than that, they agree on two
-words at least. Sets that share a word are therefore the only candidates, and no
-similar pair is missed.
+enough differ in few shingles; with more words than that, they agree on at least
+one. Sets that share a word are therefore the only candidates. Words of very few
+shingles are shared by chance and are left out; sets with a short sketch have
+several, so that a similar pair shares one of the other words all the same, but
+for a chance of less than one in a million.
 
 Candidates are not written out as pairs. Sets that share a word form clusters;
 the exact shingle sets of a cluster are then compared with each other, in blocks
@@ -33,9 +35,10 @@ TABLE = byte_table(b" \t\n\v\f\r")
 #: smallest.
 BAND = 1.5
 LARGEST = 1 << 40
-#: Words of a sketch with so few shingles are shared by chance; two of them are
-#: taken together.
-FEW = 1
+#: Words of a sketch with so few shingles are left out.
+FEW = 3
+#: Words that a set has at least, in as many sketches as it takes.
+ENOUGH = 80
 
 #: Sets and shingles of a cluster that are compared in one block.
 BLOCK_SETS = 500
@@ -94,16 +97,19 @@ def sketch(shingles: np.ndarray, least: float) -> np.ndarray:
             break
         if size > end or not differ:
             continue
-        count = differ + 2
-        places = ((shingles >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
+        count = differ + 1
+        sketches = -(-ENOUGH // count)
+        salts = mix(np.arange(1, sketches + 1, dtype=np.uint64) + np.uint64(band << 16))
+        hashes = mix(shingles + salts[:, None])
+        places = ((hashes >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
+        places = (places + np.arange(sketches, dtype=np.uint64)[:, None] * np.uint64(count)).ravel()
         order = np.argsort(places, kind="stable")
-        sizes = np.bincount(places.astype(np.int64), minlength=count)
-        sums = np.append(np.uint64(0), np.bitwise_xor.accumulate(mix(shingles[order] + np.uint64(band))))
-        ends = np.cumsum(sizes)
-        values = mix((sums[ends] ^ sums[ends - sizes]) + np.arange(count, dtype=np.uint64) * np.uint64(MULTIPLIER) + np.uint64(band))
-        few = values[sizes <= FEW]
-        one, other = np.triu_indices(len(few), 1)
-        keys += [values[sizes > FEW], mix(few[one] * np.uint64(3) + few[other])]
+        sizes = np.bincount(places.astype(np.int64), minlength=count * sketches)
+        sums = np.append(np.uint64(0), np.bitwise_xor.accumulate(mix(hashes.ravel()[order])))
+        used = np.flatnonzero(sizes > min(FEW, start // count))
+        ends = np.cumsum(sizes)[used]
+        values = sums[ends] ^ sums[ends - sizes[used]]
+        keys.append(mix(values + used.astype(np.uint64) * np.uint64(MULTIPLIER) + np.uint64(band)))
     return np.concatenate(keys)
 
 
