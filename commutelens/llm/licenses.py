@@ -1,6 +1,6 @@
 """Find licence texts by the digest of their canonical form.
 
-A text's canonical form has no case, punctuation, line breaks or copyright
+A text's canonical form has no case, punctuation, white space or copyright
 lines, and one spelling where licences differ only in that. Equal forms have
 equal digests, so a hash join with the digests of known licences finds every
 text that is a licence as a whole. Licence texts and notices often stand inside
@@ -10,25 +10,27 @@ of its own, too. Only DataFrame functions are used.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Spellings that licence lists treat as equal, and the one used here.
+#: Spellings that licence lists treat as equal, and the one used here; without
+#: spaces, as they stand in canonical forms.
 EQUIVALENT = {
     "acknowledgement": "acknowledgment",
     "behaviour": "behavior",
-    "copyright holder": "copyright owner",
-    "copyright holders": "copyright owners",
+    "copyrightholder": "copyrightowner",
     "favour": "favor",
-    "fulfil": "fulfill",
     "https": "http",
     "licence": "license",
-    "licenced": "licensed",
-    "noninfringement": "non infringement",
     "organisation": "organization",
-    "sublicence": "sublicense",
 }
 
+#: Everything in ASCII but letters, digits and line feeds, and the punctuation
+#: that typesetting adds.
+IGNORED = string.punctuation + "\t\v\f\r \xa0\u200b\ufeff" + "\u2018\u2019\u201c\u201d\xab\xbb\u2013\u2014\u2026\u2022\xb7\xa9\xae\u2122\xa7"
+
 #: Short notices that name a licence, with its SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -56,21 +58,29 @@ COPYRIGHT_LINE = (
 )
 
 
-def canonical(text: Column) -> Column:
-    """The canonical form of a text; empty if nothing is left of it."""
-    plain = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " "))
-    plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
-    spelled = plain
+def _with_lines(texts: DataFrame, key: str) -> DataFrame:
+    """``key`` and ``lines``: the canonical forms of a text's lines, still apart
+    by line feeds."""
+    # Lower-cased in a step of its own, as it is used several times.
+    texts, small = texts.select(key, F.lower(F.col("text").cast("string")).alias("small")), F.col("small")
+    marked = small.contains("copyright") | small.contains("(c)") | small.contains("\xa9")
+    plain = F.translate(F.when(marked, F.regexp_replace(small, COPYRIGHT_LINE, "")).otherwise(small), IGNORED, "")
     for spelling, chosen in EQUIVALENT.items():
-        spelled = F.regexp_replace(spelled, rf"\b{spelling}\b", chosen)
-    return F.when(plain.rlike(rf"\b(?:{'|'.join(EQUIVALENT)})\b"), spelled).otherwise(plain)
+        plain = F.replace(plain, F.lit(spelling), F.lit(chosen))
+    return texts.select(key, plain.alias("lines"))
+
+
+def joined(lines: Column) -> Column:
+    """The canonical form of lines as one text."""
+    return F.replace(lines, F.lit("\n"), F.lit(""))
 
 
-def license_digests(licenses: DataFrame) -> DataFrame:
-    """Distinct ``license_id`` and ``digest`` of known texts (``license_id``,
-    ``text``); texts without a letter or digit are left out."""
-    forms = licenses.where("license_id is not null").select("license_id", canonical(F.col("text")).alias("form"))
-    return forms.where("form <> ''").select("license_id", F.sha2("form", 256).alias("digest")).distinct()
+def license_forms(licenses: DataFrame) -> DataFrame:
+    """Distinct ``license_id``, ``digest`` and ``size`` of the canonical forms of
+    known texts (``license_id``, ``text``); empty forms are left out."""
+    lines = _with_lines(licenses.where("license_id is not null"), "license_id")
+    forms = lines.select("license_id", joined(F.col("lines")).alias("form"))
+    return forms.where("form <> ''").select("license_id", F.sha2("form", 256).alias("digest"), F.length("form").alias("size")).distinct()
 
 
 def known_notices(spark: SparkSession) -> DataFrame:
@@ -88,17 +98,22 @@ def find_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
     Null and empty texts match nothing, and rows that share an id are taken as
     one document.
     """
-    text = F.col("text").cast("string")
-    paragraphs, lines = F.split(text, r"\n\s*\n"), F.split(text, r"\r?\n")
-    several = F.filter(paragraphs, lambda part: part.contains("\n"))
-    parts = F.concat(
-        F.array(F.struct(F.lit(True).alias("whole"), text.alias("part"))),
-        F.transform(F.concat(several, lines), lambda part: F.struct(F.lit(False).alias("whole"), part.alias("part"))),
-    )
-    passages = docs.where("text is not null").select(F.col("doc_id").cast("bigint"), F.explode(parts).alias("found"))
-    digests = passages.select("doc_id", "found.whole", F.sha2(canonical(F.col("found.part")), 256).alias("digest"))
+    known = license_forms(licenses)
+    shortest, longest = known.agg(F.min("size"), F.max("size")).first()
+    lines = _with_lines(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id")
+    paragraphs = F.transform(F.split("lines", "\n\n+"), lambda part: F.btrim(part, F.lit("\n")))
+    several = F.transform(F.filter(paragraphs, lambda part: part.contains("\n")), joined)
+
+    def digests(parts: Column, whole: bool) -> Column:
+        # No other length can be a known form; few passages are left to be hashed.
+        fitting = F.filter(parts, lambda part: F.length(part).between(shortest or 0, longest or 0))
+        return F.transform(fitting, lambda part: F.struct(F.lit(whole).alias("whole"), F.sha2(part, 256).alias("digest")))
+
+    passages = F.concat(F.split("lines", "\n"), several)
+    found = F.concat(digests(F.array(joined(F.col("lines"))), True), digests(passages, False))
     return (
-        digests.join(license_digests(licenses), "digest")
+        lines.select("doc_id", F.explode(found).alias("found")).select("doc_id", "found.*")
+        .join(known, "digest")
         .groupBy("doc_id", "license_id")
         .agg(F.max("whole").alias("whole"), F.count_if(~F.col("whole")).alias("passages"))
     )
