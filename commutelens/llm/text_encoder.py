@@ -17,7 +17,7 @@ PLAIN_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 #: Words that a worker remembers (about 200 bytes each); later ones are
 #: encoded each time they occur.
-REMEMBERED = 1_500_000
+REMEMBERED = 600_000
 
 
 def load_tokenizer(name: str, folder: str | None = None) -> str:
