@@ -59,12 +59,16 @@ def test_states_add_up_counties(spark, data):
 
 def test_reach_adds_up_to_all_workers(spark, data):
     from pyspark.sql import functions as F
-    from commutelens.sources.tables import read_od_main
+    from commutelens.plans.commuting import commuter_share_global
+    from commutelens.sources.tables import read_od_main, read_rac
     reach = {r["reach"]: r for r in catalog.flow_distance_bands(spark, data).collect()}
     totals = read_od_main(spark, data).agg(*[F.sum(c).alias(c) for c in ("S000", "SA01", "SE03")]).collect()[0]
     for c in ("S000", "SA01", "SE03"):
         assert sum(r[c] for r in reach.values()) == (totals[c] or 0)
-    # Workers leaving the tract are the commuters of the global shares.
-    leaving = sum(r["SA01"] for k, r in reach.items() if k != "same_tract")
-    lower = [r for r in catalog.age_share_global(spark, data).collect() if r["band"] == "ages_lower"][0]
+    # Workers leaving the tract are the commuters of the global shares, over
+    # the flows whose codes are whole; the others have a row of their own.
+    leaving = sum(r["SA01"] for k, r in reach.items() if k not in ("same_tract", "unknown"))
+    whole = read_od_main(spark, data).where("length(h_geocode) >= 15 and length(w_geocode) >= 15")
+    shares = commuter_share_global(whole, read_rac(spark, data)).collect()
+    lower = [r for r in shares if r["band"] == "ages_lower"][0]
     assert leaving == lower["commuters"]
