@@ -15,6 +15,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commutelens.llm.license_digests import TEXTS
+
 #: Spellings that licence lists treat as equal, and the one used here; without
 #: spaces, as they stand in canonical forms.
 EQUIVALENT = {
@@ -88,10 +90,17 @@ def known_notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(NOTICES, "license_id string, text string")
 
 
-def find_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
+def known_texts(spark: SparkSession) -> DataFrame:
+    """The complete licence texts of :data:`TEXTS`, in the form that
+    :func:`license_forms` returns."""
+    return spark.createDataFrame(TEXTS, "license_id string, size int, digest string").select("license_id", "digest", "size")
+
+
+def find_licenses(docs: DataFrame, licenses: DataFrame, forms: DataFrame | None = None) -> DataFrame:
     """Licences of every document that has any.
 
-    ``licenses`` has ``license_id`` and ``text``. Returns one row per document
+    ``licenses`` has ``license_id`` and ``text``; ``forms`` adds texts of which
+    only the digests are at hand, as :func:`license_forms` returns them. Returns one row per document
     and licence: ``doc_id``, ``license_id``, ``whole`` (whether the whole
     document is the licence's text) and ``passages`` (number of its lines and
     paragraphs that are). A passage that is both line and paragraph counts once.
@@ -99,14 +108,16 @@ def find_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
     one document.
     """
     known = license_forms(licenses)
-    shortest, longest = known.agg(F.min("size"), F.max("size")).first()
+    if forms is not None:
+        known = known.union(forms.select("license_id", "digest", "size")).distinct()
+    sizes = [row.size for row in known.select("size").distinct().collect()]
     lines = _with_lines(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id")
     paragraphs = F.transform(F.split("lines", "\n\n+"), lambda part: F.btrim(part, F.lit("\n")))
     several = F.transform(F.filter(paragraphs, lambda part: part.contains("\n")), joined)
 
     def digests(parts: Column, whole: bool) -> Column:
         # No other length can be a known form; few passages are left to be hashed.
-        fitting = F.filter(parts, lambda part: F.length(part).between(shortest or 0, longest or 0))
+        fitting = F.filter(parts, lambda part: F.length(part).isin(sizes))
         return F.transform(fitting, lambda part: F.struct(F.lit(whole).alias("whole"), F.sha2(part, 256).alias("digest")))
 
     passages = F.concat(F.split("lines", "\n"), several)

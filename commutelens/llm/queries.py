@@ -13,7 +13,7 @@ from commutelens.llm.decontamination import contamination
 from commutelens.llm.exact_copies import copy_groups
 from commutelens.llm.labelled_text import fold
 from commutelens.llm.language import identify_languages, language_profiles
-from commutelens.llm.licenses import find_licenses, known_notices
+from commutelens.llm.licenses import find_licenses, known_notices, known_texts
 from commutelens.llm.near_copies import near_copies
 from commutelens.llm.packing import pack_documents
 from commutelens.llm.personal_data import personal_data
@@ -104,4 +104,4 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known licences that documents, or lines and paragraphs of them, consist
     of; one row per document and licence."""
-    return find_licenses(_table(spark, data_dir, "documents"), known_notices(spark))
+    return find_licenses(_table(spark, data_dir, "documents"), known_notices(spark), known_texts(spark))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from commutelens.llm.labelled_text import sample_texts
 from commutelens.llm.language import identify, identify_languages, language_profiles
-from commutelens.llm.licenses import find_licenses, known_notices
+from commutelens.llm.licenses import find_licenses, known_notices, known_texts
 from commutelens.llm.personal_data import KINDS, describe, find_patterns, find_personal_data, pass_messages, personal_data, train_field
 from commutelens.llm.quality import keep_good, quality_model, quality_scores, score_quality, train_quality
 from commutelens.llm.toxicity import score_toxicity, toxicity_model, toxicity_scores, train_toxicity
@@ -141,3 +142,16 @@ def test_licenses(spark, no_docs):
         (0, "MIT", True, 1), (1, "MIT", True, 1), (2, "CC-BY-NC-4.0", False, 1), (2, "Apache-2.0", False, 1)}
     assert find_licenses(no_docs, known_notices(spark)).count() == 0
     assert find_licenses(table(spark, texts), known_notices(spark).where("false")).count() == 0
+
+
+def test_complete_license_texts(spark):
+    whole = {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).with_name("license_texts").iterdir()}
+    # The owner is made up, as are the changes of layout.
+    filled = [re.sub(r"(?m)^Copyright .*<.*$", "Copyright 2020 A. Author", text) for text in whole.values()]
+    untitled = whole["MIT"].removeprefix("MIT License\n")
+    terms = whole["Apache-2.0"].split("APPENDIX")[0]
+    wrapped = whole["BSD-3-Clause"].replace(", ", ",\n   ").upper()
+    changed = whole["MIT"].replace("without restriction", "with restrictions")
+    texts = [*whole.values(), *filled, untitled, terms, wrapped, changed]
+    found = find_licenses(table(spark, texts), known_notices(spark), known_texts(spark)).where("whole").collect()
+    assert {(row.doc_id, row.license_id) for row in found} == set(enumerate([*whole, *whole, "MIT", "Apache-2.0", "BSD-3-Clause"]))
