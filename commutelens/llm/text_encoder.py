@@ -38,14 +38,18 @@ class _SpacesMatter(Exception):
 class TextEncoder(dict):
     """Ids (unsigned 32-bit in this machine's byte order, as bytes) by word.
 
-    Strings of special tokens are ordinary text, and no special token is added.
-    Suits tokenizers that normalise character by character and split before
+    Ids are those of the tokenizer's ``encode`` without special tokens around the
+    text: where a text holds the string of an added token, that is one id. Suits tokenizers that normalise character by character and split before
     white space, as byte-level and lower-casing word tokenizers do.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        #: Strings of added tokens. Texts that hold one are encoded as a whole; so
+        #: are all texts if such strings are sought in normalised text.
+        self.added = ["" if token.normalized else token.content for token in added]
         #: Ids of punctuation after a word. Runs of it are few.
         self.closings: dict[str, bytes] = {}
         pieces = self._split(" Az,.")
@@ -97,6 +101,8 @@ class TextEncoder(dict):
         """Ids of the whole text; null and empty texts have none."""
         if not text:
             return b""
+        if any(string in text for string in self.added):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         first, *words = text.split(" ")
         try:
             if not first or first[-1].isspace():

@@ -19,14 +19,14 @@ FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 
 def plain_ids(name, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 @pytest.mark.parametrize("name", FILES)
 def test_words_looked_up_equal_whole_texts(name, texts):
     encoder = TextEncoder(load_tokenizer(name))
-    odd = ["a  b", " a", "a ", "a\n b", "a \n\n  b\t c", "don't we'll", "1234 5.6²", "a\t\t b   c  ", "ÿ größe. ªº µ x\xad\xadb", "x ́y"]
+    odd = ["a  b", " a", "a ", "a\n b", "a \n\n  b\t c", "don't we'll", "1234 5.6²", "a\t\t b   c  ", "ÿ größe. ªº µ x\xad\xadb", "x ́y",
+           "a page.<|endoftext|>Another  <|endoftext|> ", "<|startoftext|>a <|ENDOFTEXT|> b"]
     for text, ids in zip([*texts, *odd], plain_ids(name, [*texts, *odd])):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids, text
 
