@@ -7,10 +7,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Characters of each sampled document that training reads. Scoring always reads
-#: whole texts.
-SAMPLE_CHARACTERS = 20_000
-
 
 def fold(doc_id: str, folds: int) -> Column:
     """The fold of a document: the crc32 of its id as text, modulo ``folds``."""
@@ -18,14 +14,14 @@ def fold(doc_id: str, folds: int) -> Column:
 
 
 def sample_texts(docs: DataFrame, labels: DataFrame, rows: int) -> list[tuple[str, object]]:
-    """Texts and labels of at most ``rows`` documents.
+    """Whole texts and labels of at most ``rows`` documents.
 
     ``labels`` has ``doc_id`` and ``label``; rows with a null in either are left
     out. Documents are chosen by a hash of their id, so the choice is the same
     in every run and doesn't depend on the order of the rows.
     """
     chosen = labels.where("doc_id is not null and label is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows)
-    text = F.substring(F.coalesce(F.col("text").cast("string"), F.lit("")), 1, SAMPLE_CHARACTERS)
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = docs.select("doc_id", text.alias("text")).join(F.broadcast(chosen.select("doc_id", "label")), "doc_id")
     found = found.select("doc_id", "text", "label").limit(rows).collect()
     return [(row.text, row.label) for row in sorted(found, key=lambda row: (row.doc_id, row.text, row.label))]

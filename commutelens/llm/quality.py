@@ -27,9 +27,7 @@ DICTIONARY_BYTES = 65_536
 #: A text is compressed in parts of this size, so that the dictionary counts
 #: for all of a long text and not only for its start.
 PART_BYTES = 512
-#: Parts of a document that a dictionary is made from, and the fewest parts of
-#: each kind that make one.
-PARTS = 8
+#: The fewest parts of each kind that make a dictionary.
 LEAST_PARTS = 20
 LEVEL = 3
 
@@ -76,7 +74,7 @@ def train_quality(sample: list[tuple[str, int]]) -> QualityModel:
     """A model from texts labelled 1 (good) and 0 (bad)."""
     sample = [(text, int(label)) for text, label in sample]
     known, rest = [row for at, row in enumerate(sample) if at % 5 < 3], [row for at, row in enumerate(sample) if at % 5 >= 3]
-    good, bad = ([part for text, label in known if label == kind for part in _parts(text)[:PARTS]] for kind in (1, 0))
+    good, bad = ([part for text, label in known if label == kind for part in _parts(text)] for kind in (1, 0))
     labels = np.array([label for _, label in rest])
     if min(len(good), len(bad)) < LEAST_PARTS or len(set(labels.tolist())) < 2:
         ones = sum(label for _, label in sample)

@@ -40,6 +40,16 @@ def test_quality_on_unseen_text():
     assert (good >= 0.5).mean() > 0.95 and (bad < 0.5).mean() > 0.95
 
 
+def test_quality_learns_from_all_of_a_long_text(spark):
+    # Made-up junk after a long, clean start.
+    starts = [words(seed, 900) for seed in range(120)]
+    texts = [f"{start} {bad_text(seed) * 8 if seed % 2 else words(seed + 500, 600)}" for seed, start in enumerate(starts)]
+    model = train_quality([(text, 1 - seed % 2) for seed, text in enumerate(texts)])
+    assert (score_quality([bad_text(seed) for seed in range(1000, 1050)], model) < 0.5).mean() > 0.95
+    long = table(spark, ["a " * 30_000 + "end"])
+    assert sample_texts(long, long.selectExpr("doc_id", "1 AS label"), 1)[0][0].endswith("end")
+
+
 def test_toxicity_on_unseen_text():
     unlabelled = [toxic_text(seed) if seed % 10 == 0 else words(seed, 60) for seed in range(1000)]
     model = train_toxicity([toxic_text(seed) for seed in range(2000, 2150)], unlabelled, 0.1)
