@@ -33,10 +33,19 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = near_copies(docs, new_work_dir(spark, "near-copies"))
-    dropped = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("__dropped"))
-    return docs.join(dropped, docs.doc_id == dropped["__dropped"], "left_anti")
+    """Keep the document with the smallest id of each group of near copies.
+
+    Ids may be missing or shared by different texts, so every row gets a number
+    of its own. Numbers follow the ids; rows without one come last."""
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    numbered = ordered.withColumn("__row", F.monotonically_increasing_id())
+    folder = new_work_dir(spark, "numbered")
+    # Written, as numbers could differ when they are made again.
+    numbered.write.parquet(folder)
+    numbered = spark.read.schema(numbered.schema).parquet(folder)
+    groups = near_copies(numbered.select(F.col("__row").alias("doc_id"), "text"), new_work_dir(spark, "near-copies"))
+    dropped = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("__row"))
+    return numbered.join(dropped, "__row", "left_anti").drop("__row")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,3 +29,14 @@ def test_stages(spark, scratch):
     assert left[0] - left[1] == {4} and left[1] - left[2] == {391} and left[2] - left[3] == {392}
     packed = corpus_pipeline.run(spark, scratch)
     assert {row.doc_id for row in packed.collect()} == left[3]
+
+
+def test_near_copies_with_shared_and_missing_ids(spark):
+    prose = [words(seed, 90) for seed in range(4)]
+    near = [f"{text.rsplit(' ', 1)[0]} end" for text in prose]
+    rows = [(1, prose[0]), (2, near[0]), (2, prose[1]), (None, near[1]), (None, prose[2]), (None, near[2]), (None, prose[3]), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = [tuple(row) for row in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    third = {(None, prose[2]), (None, near[2])} & set(left)
+    assert len(left) == 5 and len(third) == 1
+    assert set(left) == {(1, prose[0]), (2, prose[1]), (None, prose[3]), (None, None)} | third
