@@ -28,6 +28,9 @@ TABLE = byte_table(bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0
 TOXIC_ROWS = 3_000
 UNLABELLED_ROWS = 6_000
 
+#: Toxic examples that hold a word before it can speak for toxicity.
+LEAST_EXAMPLES = 3
+
 STEPS = 600
 RATE = 0.05
 PENALTY = 3e-5
@@ -65,9 +68,10 @@ def _document_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _telling_words(toxic: list[str], unlabelled: list[str]) -> np.ndarray:
     """Words that toxic examples hold far more often than unlabelled text: at
-    least three times as often, and by four standard errors."""
+    least three times as often, by four standard errors, and in
+    :data:`LEAST_EXAMPLES` different examples."""
     found, counts = _document_counts(pa.array(sorted(set(toxic)), pa.string()))
-    common = counts >= max(3, len(set(toxic)) / 50)
+    common = counts >= LEAST_EXAMPLES
     found, often = found[common], counts[common] / len(set(toxic))
     others, counts = _document_counts(pa.array(unlabelled, pa.string()))
     at = np.minimum(np.searchsorted(others, found), len(others) - 1)

@@ -58,6 +58,14 @@ def test_toxicity_on_unseen_text():
     assert (toxic >= 0.7).mean() > 0.95 and (clean < 0.7).all()
 
 
+def test_toxicity_learns_rare_insults():
+    # One made-up insult is in 5 of 405 toxic examples.
+    toxic = [toxic_text(seed) for seed in range(2000, 2400)] + [f"{words(seed, 60)} grimbolt" for seed in range(2400, 2405)]
+    model = train_toxicity(toxic, [toxic_text(seed) if seed % 10 == 0 else words(seed, 60) for seed in range(1000)], 0.1)
+    rare, clean = score_toxicity(pa.array([f"{words(7000, 60)} grimbolt", words(7000, 60)]), model)
+    assert rare > clean
+
+
 def test_language_on_unseen_text(spark, docs, no_docs):
     letters = {"aa": "aeiklmn", "bb": "ouprstv", "cc": "éàçlesn"}
 
