@@ -6,7 +6,7 @@ one row per document unless it says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commutelens.llm.decontamination import contamination
@@ -17,7 +17,10 @@ from commutelens.llm.licenses import find_licenses, known_notices, known_texts
 from commutelens.llm.near_copies import near_copies
 from commutelens.llm.packing import pack_documents
 from commutelens.llm.personal_data import personal_data
+from commutelens.llm.phrases import collocations
 from commutelens.llm.quality import quality_model, quality_scores
+from commutelens.llm.repeated_runs import collapse_runs
+from commutelens.llm.secrets import KNOWN, find_secrets
 from commutelens.llm.text_encoder import load_tokenizer
 from commutelens.llm.token_store import read_token_store, write_token_store
 from commutelens.llm.toxicity import toxicity_model, toxicity_scores
@@ -105,3 +108,42 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known licences that documents, or lines and paragraphs of them, consist
     of; one row per document and licence."""
     return find_licenses(_table(spark, data_dir, "documents"), known_notices(spark), known_texts(spark))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assigned passwords and tokens, access keys and other random strings in each
+    document, as ``kind:start:end``."""
+    found = find_secrets(_table(spark, data_dir, "documents"))
+    known = F.filter("secrets", lambda one: one["known"])
+    kinds = F.transform(known, lambda one: one["kind"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(kinds, lambda one: one == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+
+    return found.select("doc_id", *map(count, KNOWN), F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """How many runs each document has, the one with the most periods (the first
+    of equal ones), and digests of all runs and of the text without repeats."""
+    found = collapse_runs(docs)
+    # Compared as whole numbers, since close ratios of long runs could round alike.
+    most = F.aggregate(
+        "runs", F.get("runs", F.lit(0)),
+        lambda best, run: F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best),
+    )
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "most.*",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def phrase_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most; one row
+    per phrase."""
+    return collocations(_table(spark, data_dir, "documents"), new_work_dir(spark, "phrases"))
