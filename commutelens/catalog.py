@@ -22,22 +22,26 @@ from commutelens.operators import projections as _proj
 from commutelens.operators import totals as _totals
 from commutelens.plans import changes as _changes
 from commutelens.plans import commuting as _commuting
+from commutelens.plans import county_flows as _county_flows
 from commutelens.plans import coverage as _coverage
 from commutelens.plans import deliveries as _deliveries
 from commutelens.plans import demographics as _demo
 from commutelens.plans import jobs as _jobs
 from commutelens.plans import quality as _quality
+from commutelens.plans import redeliveries as _redeliveries
 from commutelens.plans import tracts as _tracts
 from commutelens.session import new_work_dir
 from commutelens.sources import lines as _lines
 from commutelens.sources.keyed_text import write_keyed_text as _write_keyed_text
 from commutelens.sources.tables import (
+    read_deliveries,
     read_landed_lines,
     read_od_main,
     read_rac,
     table_path,
 )
 from commutelens.streaming import landing as _landing
+from commutelens.streaming import passed_once as _passed_once
 from commutelens.streaming import running as _running
 
 
@@ -332,8 +336,27 @@ def commuting_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tracts.commuting_zones(_od(spark, data_dir), new_work_dir(spark, "commuting_zones"))
 
 
+# --- flows with their residents ---------------------------------------------
+
+def flow_residence_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flow with the residence count in force when it was recorded."""
+    return _county_flows.flow_residence_version(_od(spark, data_dir), _rac(spark, data_dir))
+
+
+def balanced_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County flows scaled to all residents and to each work county's share."""
+    work = new_work_dir(spark, "balanced_flow_matrix")
+    return _county_flows.balanced_flow_matrix(_od(spark, data_dir), _rac(spark, data_dir), work)
+
+
 # --- deliveries -------------------------------------------------------------
 
+def redelivery_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines kept, added and removed by every delivery that replaces another."""
+    work = new_work_dir(spark, "redelivery_difference")
+    return _redeliveries.redelivery_difference(_landed(spark, data_dir), read_deliveries(spark, data_dir), work)
+
+
 def merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the current flow and residence tables; return their lines."""
     work = new_work_dir(spark, "merge_deliveries")
@@ -514,3 +537,9 @@ def stream_load_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     query = _running.start_typed_load(_landed_stream(spark, data_dir), work, available_now=True)
     _landing.run_to_completion(query)
     return _lines.read_typed_table(spark, work + "/tables", "flows")
+
+
+def stream_new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered line once, as it landed first, though files are re-sent."""
+    work = _run_stream(spark, "stream_new_lines", _passed_once.start_new_lines, data_dir)
+    return _passed_once.new_lines(spark, work)

@@ -7,7 +7,7 @@ jobs AS (
   SELECT tract, CAST(sum(n) AS BIGINT) AS jobs
   FROM (SELECT home AS tract, 0 AS n FROM flows UNION ALL SELECT work, n FROM flows) x GROUP BY tract),
 main AS (
-  SELECT home, work FROM flows WHERE home <> work
+  SELECT home, work FROM flows WHERE home <> work AND n > 0
   QUALIFY row_number() OVER (PARTITION BY home ORDER BY n DESC, work) = 1),
 tracts AS (
   SELECT j.tract, m.work AS main_destination, j.jobs,

@@ -17,12 +17,16 @@ from commutelens.sources.lines import side_of, split_lines, write_typed_tables
 OD_SUMS = {"age": (2, (3, 4, 5)), "earnings": (2, (6, 7, 8))}
 RAC_SUMS = {"age": (1, (2, 3, 4)), "earnings": (1, (5, 6, 7)), "gender": (1, (MALE_POSITION, FEMALE_POSITION))}
 
+#: Files whose column places are sent to every task; each takes a few hundred bytes.
+SENT_FILES = 100_000
+
 
 def inconsistent_counts(lines: DataFrame) -> DataFrame:
     """Lines whose counts are well formed but don't add up: one row per line and
     broken rule, with the ``stated`` total and the sum that was ``found``.
 
-    A rule is checked only if the total and all its parts are counts."""
+    A rule is checked only if the total and all its parts are counts.  ``found`` is
+    null if the sum takes more than 64 bits."""
     parsed = split_lines(lines).withColumn("side", side_of(F.col("n_fields")))
 
     def check(rule: str) -> Column:
@@ -30,15 +34,18 @@ def inconsistent_counts(lines: DataFrame) -> DataFrame:
         for side, sums in (("od", OD_SUMS), ("rac", RAC_SUMS)):
             if rule in sums:
                 total, parts = sums[rule]
-                found = sum((to_count(field("fields", p)) for p in parts[1:]), to_count(field("fields", parts[0])))
-                sides.append((side, F.struct(F.lit(rule).alias("rule"), to_count(field("fields", total)).alias("stated"), found.alias("found"))))
+                # Two counts near the limit of 64 bits have a sum beyond it.
+                counts = [to_count(field("fields", p)).cast("decimal(20,0)") for p in parts]
+                stated, found = to_count(field("fields", total)), sum(counts[1:], counts[0])
+                sides.append((side, F.struct(F.lit(rule).alias("rule"), stated.alias("stated"), found.alias("found"))))
         chosen = F.when(F.col("side") == sides[0][0], sides[0][1])
         for side, value in sides[1:]:
             chosen = chosen.when(F.col("side") == side, value)
         return chosen
 
     checks = parsed.select("line_id", "file_name", "line_no", F.explode(F.array(*[check(rule) for rule in RAC_SUMS])).alias("x"))
-    return checks.where("x.stated <> x.found").select("line_id", "file_name", "line_no", "x.*")
+    return checks.where("x.stated <> x.found").select(
+        "line_id", "file_name", "line_no", "x.rule", "x.stated", F.col("x.found").try_cast("bigint").alias("found"))
 
 
 def _fields(lines: DataFrame) -> DataFrame:
@@ -60,14 +67,18 @@ def file_headers(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
                         .when(~whole, "columns_missing_or_repeated").alias("reason"))
 
 
-def read_by_header(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+def read_by_header(lines: DataFrame, columns: tuple[str, ...], headers: DataFrame) -> DataFrame:
     """Typed rows of delivered lines, each column found by its name in the
-    file's header; rejected files (see :func:`file_headers`) give no rows."""
-    files = file_headers(lines, columns).where("reason is null").select("file_name", "names")
+    file's header; rejected files give no rows.
+
+    ``headers`` is what :func:`file_headers` returned for these lines, as a written
+    table.  Up to :data:`SENT_FILES` files go to every task, so that the lines stay
+    where they are; beyond that, lines and headers meet by file name."""
+    files = headers.where("reason is null").select("file_name", "names")
     rows = _fields(lines).where((F.col("value") != "") & ~F.array_contains("fields", "h_geocode"))
     # The places are looked up once per file.
     places = files.select("file_name", F.array(*[F.array_position("names", c) - 1 for c in columns]).alias("places"))
-    placed = rows.join(places, "file_name")
+    placed = rows.join(F.broadcast(places) if places.count() <= SENT_FILES else places, "file_name")
 
     def column(at: int, name: str) -> Column:
         text = F.get("fields", F.get("places", at).cast("int"))
@@ -77,14 +88,16 @@ def read_by_header(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 
 def load_by_header(lines: DataFrame, folder: str) -> None:
-    """Write ``residences``, ``flows`` and ``rejected`` (files with the reason)
-    below ``folder``, replacing earlier tables of these names.  Files whose name
+    """Write ``residences``, ``flows``, ``headers`` and ``rejected`` (files with
+    the reason) below ``folder``, replacing earlier tables of these names.  Files whose name
     starts with ``rac_`` hold residences, those with ``od_`` flows."""
     rejected = []
     for name, prefix, columns in (("residences", "rac_", RAC_COLUMNS), ("flows", "od_", OD_COLUMNS)):
         own = lines.where(F.col("file_name").startswith(prefix))
-        read_by_header(own, columns).write.mode("overwrite").parquet(f"{folder}/{name}")
-        rejected.append(file_headers(own, columns).where("reason is not null").select("file_name", "reason"))
+        file_headers(own, columns).write.mode("overwrite").parquet(f"{folder}/headers/{name}")
+        headers = lines.sparkSession.read.parquet(f"{folder}/headers/{name}")
+        read_by_header(own, columns, headers).write.mode("overwrite").parquet(f"{folder}/{name}")
+        rejected.append(headers.where("reason is not null").select("file_name", "reason"))
     rejected[0].union(rejected[1]).write.mode("overwrite").parquet(f"{folder}/rejected")
 
 

@@ -38,8 +38,8 @@ def commuting_zones(od: DataFrame, folder: str) -> DataFrame:
     """Tracts grouped around employment centres.
 
     Each tract follows the largest flow of its residents to another tract
-    (``main_destination``; the smaller code on a tie), as long as that tract is
-    larger: more ``jobs``, or as many and the smaller code.  Where this ends is
+    (``main_destination``; the smaller code on a tie, null if no other tract gets
+    any worker), as long as that tract is larger: more ``jobs``, or as many and the smaller code.  Where this ends is
     the centre that names the ``zone``.  Every step leads to a larger tract, so
     there are no circles.  Each round doubles the steps taken and is written
     below the new folder ``folder``.
@@ -51,7 +51,7 @@ def commuting_zones(od: DataFrame, folder: str) -> DataFrame:
         F.struct(F.col("home").alias("tract"), F.lit(0).cast("bigint").alias("n")),
         F.struct(F.col("work").alias("tract"), F.col("workers").alias("n")))).alias("x"))
     jobs = jobs.groupBy("x.tract").agg(F.sum("x.n").cast("bigint").alias("jobs"))
-    main = (flows.where("home <> work").groupBy("home")
+    main = (flows.where("home <> work AND workers > 0").groupBy("home")
             .agg(F.min(F.struct(-F.col("workers"), F.col("work").alias("work")))["work"].alias("main_destination")))
     there = jobs.select(F.col("tract").alias("main_destination"), F.col("jobs").alias("jobs_there"))
     larger = (F.col("jobs_there") > F.col("jobs")) | (

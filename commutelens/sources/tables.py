@@ -43,6 +43,11 @@ def read_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "landed_lines"))
 
 
+def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of sent files: one row per delivery."""
+    return spark.read.parquet(table_path(data_dir, "deliveries"))
+
+
 def read_census_csv(spark: SparkSession, path: str | list[str], table: str) -> DataFrame:
     """Read ``od_main`` or ``rac`` comma-separated files with a header row.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from commutelens.sources.tables import LANDED_LINES_SCHEMA
+from commutelens.streaming.batches import is_directory
 
 
 def landed_line_stream(spark: SparkSession, path: str, file_pattern: str | None = None,
@@ -24,20 +25,12 @@ def landed_line_stream(spark: SparkSession, path: str, file_pattern: str | None
     return reader.parquet(path)
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, asked of its Hadoop file system."""
-    context = spark.sparkContext
-    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(context._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hadoop_path).isDirectory()
-
-
 def landed_table_stream(spark: SparkSession, table_path: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a landed-lines table kept either as a folder of Parquet files
     (new files are picked up as they land) or as a single Parquet file (read
     through its parent folder, restricted to that file name)."""
-    if _is_directory(spark, table_path):
+    if is_directory(spark, table_path):
         return landed_line_stream(spark, table_path, max_files_per_trigger=max_files_per_trigger)
     parent, name = table_path.rstrip("/").rsplit("/", 1)
     pattern = "".join("\\" + ch if ch in "[]{}*?\\" else ch for ch in name)

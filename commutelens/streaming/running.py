@@ -9,7 +9,8 @@ name it the current one, so a reader (:func:`read_result`) always finds a whole
 result; re-running a batch after a failure rewrites that batch's result.  Queries
 with a row per home block write only the rows that a batch changed; their totals
 are derived from the newest rows when asked for (:func:`audit_result`,
-:func:`matched_result`), on any schedule.  The typed load writes each micro-batch under its own batch
+:func:`matched_result`), on any schedule; older changes are merged now and then
+(see :mod:`commutelens.streaming.batches`).  The typed load writes each micro-batch under its own batch
 id, overwriting only that batch's folder, which makes it exactly-once.
 """
 
@@ -19,7 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from commutelens.bands import AGE, BandDimension
 from commutelens.functions.geo import county_of
@@ -34,6 +35,11 @@ from commutelens.plans.jobs import (
 )
 from commutelens.plans.quality import audit_from_counts, audit_line_counts
 from commutelens.sources.lines import typed_records
+from commutelens.streaming.batches import newest_batch, publish, read_changes, write_changes
+
+#: What the rows that streams keep for each home block are told apart by.
+AUDIT_KEYS = ["line_status", "home"]
+VERSION_KEYS = ["home", "t1", "t2", "t3"]
 
 
 def _start(lines: DataFrame, aggregate: Callable[[DataFrame], DataFrame],
@@ -41,61 +47,54 @@ def _start(lines: DataFrame, aggregate: Callable[[DataFrame], DataFrame],
            processing_time: str | None) -> StreamingQuery:
     """Keep ``aggregate(lines)`` as state and publish ``finish`` of it after
     every batch.  The result over no lines is published before the first one."""
-    spark = lines.sparkSession
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         finish(batch).write.mode("overwrite").parquet(f"{out_dir}/results/{batch_id}")
-        _mark(batch.sparkSession, out_dir, batch_id)
-
-    publish(aggregate(spark.createDataFrame([], lines.schema)), -1)
-    writer = (aggregate(lines).writeStream.outputMode("complete")
-              .option("checkpointLocation", f"{out_dir}/checkpoint")
-              .foreachBatch(publish))
-    return _trigger(writer, available_now, processing_time).start()
-
-
-def _mark(spark: SparkSession, out_dir: str, batch_id: int) -> None:
-    """Name a batch whose output is whole."""
-    spark.range(batch_id, batch_id + 1).write.mode("overwrite").parquet(f"{out_dir}/published/batch={batch_id}")
-
+        publish(batch.sparkSession, out_dir, batch_id)
 
-def _newest(spark: SparkSession, out_dir: str) -> int:
-    return spark.read.schema("id bigint").parquet(f"{out_dir}/published").agg(F.max("id")).first()[0]
+    write(aggregate(lines.sparkSession.createDataFrame([], lines.schema)), -1)
+    return start_batches(aggregate(lines), write, out_dir, available_now, processing_time, mode="complete")
 
 
-def _start_changes(lines: DataFrame, aggregate: Callable[[DataFrame], DataFrame], out_dir: str,
+def _start_changes(lines: DataFrame, aggregate: Callable[[DataFrame], DataFrame], keys: list[str], out_dir: str,
                    available_now: bool, processing_time: str | None) -> StreamingQuery:
-    """Keep ``aggregate(lines)`` as state and write the groups that each batch
-    changed, with their new values."""
-    spark = lines.sparkSession
+    """Keep ``aggregate(lines)`` as state, one row for each value of ``keys``, and
+    write the rows that each batch changed."""
+    changes = aggregate(lines)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/changes/batch={batch_id}")
-        _mark(batch.sparkSession, out_dir, batch_id)
+        write_changes(batch, out_dir, batch_id, lambda earlier: _newest(earlier, keys))
+        publish(batch.sparkSession, out_dir, batch_id)
 
-    write(aggregate(spark.createDataFrame([], lines.schema)), -1)
-    writer = (aggregate(lines).writeStream.outputMode("update")
-              .option("checkpointLocation", f"{out_dir}/checkpoint")
-              .foreachBatch(write))
-    return _trigger(writer, available_now, processing_time).start()
+    write(lines.sparkSession.createDataFrame([], changes.schema), -1)
+    return start_batches(changes, write, out_dir, available_now, processing_time, mode="update")
 
 
-def _newest_groups(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """Each group with the values of the last whole batch that changed it."""
-    changes = spark.read.parquet(f"{out_dir}/changes").where(F.col("batch") <= _newest(spark, out_dir))
+def _newest(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """Each value of ``keys`` with what the last batch that changed it wrote."""
     values = F.struct(*[c for c in changes.columns if c not in (*keys, "batch")])
     return changes.groupBy(*keys).agg(F.max_by(values, "batch").alias("newest")).select(*keys, "newest.*")
 
 
-def _trigger(writer: DataStreamWriter, available_now: bool, processing_time: str | None) -> DataStreamWriter:
+def _current(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+    return _newest(read_changes(spark, out_dir, newest_batch(spark, out_dir)), keys)
+
+
+def start_batches(rows: DataFrame, write: Callable[[DataFrame, int], None], out_dir: str, available_now: bool,
+                  processing_time: str | None, mode: str = "append") -> StreamingQuery:
+    """Start a stream that hands each batch and its number to ``write``."""
+    writer = (rows.writeStream.outputMode(mode).option("checkpointLocation", f"{out_dir}/checkpoint")
+              .foreachBatch(write))
     if available_now:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=processing_time) if processing_time else writer
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
 
 
 def read_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest whole result that a stream published to ``out_dir``."""
-    return spark.read.parquet(f"{out_dir}/results/{_newest(spark, out_dir)}")
+    return spark.read.parquet(f"{out_dir}/results/{newest_batch(spark, out_dir)}")
 
 
 def start_global_shares(lines: DataFrame, out_dir: str, dim: BandDimension = AGE,
@@ -133,13 +132,13 @@ def start_input_audit(lines: DataFrame, out_dir: str, available_now: bool = True
     change a block's status, so statuses are derived by :func:`audit_result`.
     """
     keys = ["file_name"] if by_file else []
-    return _start_changes(lines, lambda x: audit_line_counts(x, keys), out_dir, available_now, processing_time)
+    return _start_changes(lines, lambda x: audit_line_counts(x, keys), [*keys, *AUDIT_KEYS], out_dir, available_now, processing_time)
 
 
 def audit_result(spark: SparkSession, out_dir: str, by_file: bool = False) -> DataFrame:
     """The audit of all lines that :func:`start_input_audit` has taken in."""
     keys = ["file_name"] if by_file else []
-    return audit_from_counts(_newest_groups(spark, out_dir, [*keys, "line_status", "home"]), keys)
+    return audit_from_counts(_current(spark, out_dir, [*keys, *AUDIT_KEYS]), keys)
 
 
 def start_matched_shares(lines: DataFrame, out_dir: str, dim: BandDimension = AGE,
@@ -151,14 +150,14 @@ def start_matched_shares(lines: DataFrame, out_dir: str, dim: BandDimension = AG
     that never count.  A late line may change a block's residents or whether it
     is kept, so the shares are derived by :func:`matched_result`.
     """
-    return _start_changes(lines, lambda x: line_block_versions(x, dim, valid_only=True),
+    return _start_changes(lines, lambda x: line_block_versions(x, dim, valid_only=True), VERSION_KEYS,
                           out_dir, available_now, processing_time)
 
 
 def matched_result(spark: SparkSession, out_dir: str, dim: BandDimension = AGE) -> DataFrame:
     """The matched shares (``label, commuters, total, share``) of all lines that
     :func:`start_matched_shares` has taken in."""
-    versions = _newest_groups(spark, out_dir, ["home", "t1", "t2", "t3"])
+    versions = _current(spark, out_dir, VERSION_KEYS)
     return matched_band_rows(pick_block_counts(versions), dim)
 
 
@@ -174,11 +173,9 @@ def start_typed_load(lines: DataFrame, out_dir: str, available_now: bool = True,
     """
     tables = f"{out_dir}/tables"
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         (typed_records(batch).write.mode("overwrite").partitionBy("table")
          .parquet(f"{tables}/batch_id={batch_id}"))
 
     typed_records(lines.sparkSession.createDataFrame([], lines.schema)).write.mode("ignore").partitionBy("table").parquet(tables)
-    writer = (lines.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
-              .foreachBatch(publish))
-    return _trigger(writer, available_now, processing_time).start()
+    return start_batches(lines, write, out_dir, available_now, processing_time)

@@ -1,7 +1,8 @@
 """Compare a Spark result with the DuckDB SQL stating the expected result.
 
 Results are compared as multisets of rows: row order never matters, doubles
-are compared with a relative tolerance, arrays element by element.
+are compared with a relative tolerance, arrays element by element, and
+times in local time, as Spark returns them.
 """
 
 from __future__ import annotations
@@ -9,11 +10,12 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
+from datetime import datetime
 
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("od_main", "rac", "landed_lines")
+TABLES = ("od_main", "rac", "landed_lines", "deliveries")
 
 
 def duckdb_result(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
@@ -36,6 +38,8 @@ def _norm(v, digits: int):
         if math.isnan(v):
             return "nan"
         return float(f"{v:.{digits}g}")
+    if isinstance(v, datetime) and v.tzinfo:
+        return v.astimezone().replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     return v

@@ -10,7 +10,7 @@ import pytest
 
 from commutelens import catalog
 from commutelens.bands import AGE, OD_COLUMNS, RAC_COLUMNS, SALARY
-from commutelens.plans.deliveries import export_state_files, file_headers, load_by_header, merge_deliveries
+from commutelens.plans.deliveries import export_state_files, file_headers, inconsistent_counts, load_by_header, merge_deliveries, read_by_header
 from commutelens.sources.lines import read_typed_table
 from commutelens.sources.tables import read_landed_lines, read_od_main, read_rac
 
@@ -47,6 +47,21 @@ def test_inconsistent_counts(spark, folder):
     assert want and rows_of(catalog.inconsistent_counts(spark, folder)) == want
 
 
+def test_sums_beyond_64_bits(spark):
+    most = 2**63 - 1
+    lines = lines_frame(spark, [f"w,h,{most},{most},1,0,{most},0,0,0,0,0,d", f"w,h,5,{most},{most},{most},1,2,2,0,0,0,d"], "od_large")
+    got = {(r.line_no, r.rule, r.stated, r.found) for r in inconsistent_counts(lines).collect()}
+    assert {(stated, found) for _, _, stated, found in got} == {(most, None), (5, None)} and len(got) == 2
+
+
+def test_lines_stay_in_place_when_read_by_header(spark, small_dir, scratch):
+    lines = read_landed_lines(spark, small_dir)
+    file_headers(lines, OD_COLUMNS).write.parquet(scratch + "/headers")
+    read = read_by_header(lines, OD_COLUMNS, spark.read.parquet(scratch + "/headers"))
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_merge_deliveries(spark, folder, scratch):
     lines = read_landed_lines(spark, folder)
     clean = {r.line_id for r in lines.collect()} - {r.line_id for r in catalog.quarantine_bad_lines(spark, folder).collect()}
