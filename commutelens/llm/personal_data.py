@@ -34,6 +34,12 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Groups of digits that may be a number written in an unusual way.
 NUMBER = re.compile(r"[0-9](?:[\x20()./-]{0,2}[0-9]){6,}")
 
+#: Where a user name may start, and what can't follow its end.
+USER_START = re.compile(r"(?<![\w.@])[A-Za-z0-9._%+-]")
+USER_GOES_ON = re.compile(r"[\w@]")
+#: Characters that a user name has at least.
+LEAST_USER = 5
+
 #: Documents that training reads at most.
 SAMPLE_ROWS = 3_000
 ROUNDS = 10
@@ -96,13 +102,25 @@ def find_patterns(text: str) -> list[Span]:
     return sorted(found, key=lambda span: (span.start, span.kind))
 
 
+def _find_users(text: str, users: set[str]) -> Iterator[tuple[int, int]]:
+    """Places of user names, in one pass however many there are."""
+    lengths: dict[str, set[int]] = {}
+    for user in users:
+        lengths.setdefault(user[:LEAST_USER], set()).add(len(user))
+    for match in USER_START.finditer(text) if users else ():
+        start = match.start()
+        for length in lengths.get(text[start : start + LEAST_USER], ()):
+            end = start + length
+            if text[start:end] in users and not USER_GOES_ON.match(text, end):
+                yield start, end
+
+
 def find_candidates(text: str, known: list[Span]) -> list[tuple[int, int]]:
     """Numbers of seven digits or more, and user names of known addresses that
     hold a digit or dot, outside known spans."""
     spans = {match.span() for match in NUMBER.finditer(text)}
-    for user in {text[span.start : span.end].split("@")[0] for span in known if span.kind == 0}:
-        if len(user) >= 5 and re.search(r"[0-9.]", user):
-            spans |= {m.span() for m in re.finditer(rf"(?<![\w.@]){re.escape(user)}(?![\w@])", text)}
+    users = {text[span.start : span.end].split("@")[0] for span in known if span.kind == 0}
+    spans.update(_find_users(text, {user for user in users if len(user) >= LEAST_USER and re.search(r"[0-9.]", user)}))
     taken = sorted((span.start, span.end) for span in known)
     free, at = [], 0
     furthest = 0

@@ -70,6 +70,16 @@ def _parts(text: str) -> list[bytes]:
     return [data[at : at + PART_BYTES] for at in range(0, len(data), PART_BYTES)]
 
 
+def _dictionaries(good: list[bytes], bad: list[bytes]) -> list[bytes]:
+    """A dictionary of each kind, both made in the same way."""
+    size = min(DICTIONARY_BYTES, min(sum(map(len, good)), sum(map(len, bad))) // 2)
+    try:
+        return [zstandard.train_dictionary(size, parts).as_bytes() for parts in (good, bad)]
+    except zstandard.ZstdError:
+        # Too little text, or too much alike, to be summed up: it serves as it is.
+        return [b" ".join(dict.fromkeys(parts))[:DICTIONARY_BYTES] for parts in (good, bad)]
+
+
 def train_quality(sample: list[tuple[str, int]]) -> QualityModel:
     """A model from texts labelled 1 (good) and 0 (bad)."""
     sample = [(text, int(label)) for text, label in sample]
@@ -79,8 +89,7 @@ def train_quality(sample: list[tuple[str, int]]) -> QualityModel:
     if min(len(good), len(bad)) < LEAST_PARTS or len(set(labels.tolist())) < 2:
         ones = sum(label for _, label in sample)
         return QualityModel(b"", b"", (float(np.log((ones + 1) / (len(sample) - ones + 1))),))
-    size = min(DICTIONARY_BYTES, min(sum(map(len, good)), sum(map(len, bad))) // 2)
-    good, bad = (zstandard.train_dictionary(size, parts).as_bytes() for parts in (good, bad))
+    good, bad = _dictionaries(good, bad)
     measured = np.array([measure(text, good, bad) for text, _ in rest])
     return QualityModel(good, bad, tuple(fit_logistic(_features(measured), labels).tolist()))
 

@@ -80,12 +80,37 @@ def _telling_words(toxic: list[str], unlabelled: list[str]) -> np.ndarray:
     return found[(often >= 3 * usual) & (often - usual >= 4 * error)]
 
 
-def train_toxicity(toxic: list[str], unlabelled: list[str], prior: float) -> ToxicityModel:
+def estimate_prior(toxic: list[str], unlabelled: list[str]) -> float:
+    """The share of toxic documents in unlabelled text.
+
+    Unlabelled text holds telling words as often as toxic examples do, times this
+    share, and more often if harmless text has them too. Words are taken together
+    from the most telling on; the least share that any number of them gives counts,
+    once a fifth of the examples hold one."""
+    toxic = sorted(set(toxic))
+    words = _telling_words(toxic, unlabelled) if toxic and unlabelled else np.empty(0, np.uint64)
+    if not len(words):
+        return 1 / (len(unlabelled) + 2)
+    held = [_word_sets(pa.array(texts, pa.string()), words) for texts in (toxic, unlabelled)]
+    often, usual = (np.bincount(places, minlength=len(words)) for _, places in held)
+    rank = np.argsort(np.argsort(-(often / (usual + 1)), kind="stable"))
+    shares = []
+    for texts, (rows, places) in zip((toxic, unlabelled), held):
+        first = np.full(len(texts), len(words))
+        np.minimum.at(first, rows, rank[places])
+        shares.append(np.cumsum(np.bincount(first, minlength=len(words) + 1)[:-1]) / len(texts))
+    enough = shares[0] >= min(0.2, shares[0][-1])
+    return float(((shares[1] + 1 / len(unlabelled)) / np.maximum(shares[0], 1e-9))[enough].min())
+
+
+def train_toxicity(toxic: list[str], unlabelled: list[str], prior: float | None = None) -> ToxicityModel:
     """Minimise the non-negative estimate of the risk with logistic loss.
 
-    ``prior`` is the share of toxic documents in unlabelled text. Without
-    examples of both kinds, every text scores ``prior``.
+    ``prior`` is the share of toxic documents in unlabelled text, estimated if it
+    is not known. Without examples of both kinds, every text scores ``prior``.
     """
+    if prior is None:
+        prior = estimate_prior(toxic, unlabelled)
     prior = float(np.clip(prior, 1e-3, 0.999))
     flat = ToxicityModel(np.empty(0, np.uint64), np.empty(0), float(np.log(prior / (1 - prior))))
     if not toxic or not unlabelled:
@@ -127,14 +152,18 @@ def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
 
 
-def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+def toxicity_model(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> ToxicityModel:
     """Train on documents of ``docs``.
 
     ``labels`` has ``doc_id`` and ``label``: up to :data:`TOXIC_ROWS` documents
-    with 1 are the toxic examples. The share of 1 among all labels is the class
-    prior. Up to :data:`UNLABELLED_ROWS` of all ``docs`` are the unlabelled text.
+    with 1 are the toxic examples. Up to :data:`UNLABELLED_ROWS` of all ``docs``
+    are the unlabelled text. ``prior`` is the share of toxic documents. If it is not
+    given, it is the share of 1 among the labels where some are 0, and else estimated
+    (see :func:`estimate_prior`).
     """
-    prior = labels.agg(F.avg("label")).first()[0] or 0.0
+    if prior is None:
+        share, least = labels.agg(F.avg("label"), F.min("label")).first()
+        prior = share if least == 0 else None if least == 1 else 0.0
     toxic = sample_texts(docs, labels.where("label = 1"), TOXIC_ROWS)
     unlabelled = sample_texts(docs, docs.select("doc_id", F.lit(0).alias("label")), UNLABELLED_ROWS)
     return train_toxicity([text for text, _ in toxic], [text for text, _ in unlabelled], prior)

@@ -12,9 +12,9 @@ import pytest
 from commutelens.llm.labelled_text import sample_texts
 from commutelens.llm.language import identify, identify_languages, language_profiles
 from commutelens.llm.licenses import find_licenses, known_notices, known_texts
-from commutelens.llm.personal_data import KINDS, describe, find_patterns, find_personal_data, pass_messages, personal_data, train_field
+from commutelens.llm.personal_data import KINDS, _find_users, describe, find_candidates, find_patterns, find_personal_data, pass_messages, personal_data, train_field
 from commutelens.llm.quality import keep_good, quality_model, quality_scores, score_quality, train_quality
-from commutelens.llm.toxicity import score_toxicity, toxicity_model, toxicity_scores, train_toxicity
+from commutelens.llm.toxicity import estimate_prior, score_toxicity, toxicity_model, toxicity_scores, train_toxicity
 
 from llm.conftest import table, words
 
@@ -50,6 +50,28 @@ def test_quality_learns_from_all_of_a_long_text(spark):
     assert sample_texts(long, long.selectExpr("doc_id", "1 AS label"), 1)[0][0].endswith("end")
 
 
+def test_quality_learns_from_short_and_repeated_text(spark, scratch):
+    # Made-up labels: two characters each, one text again and again, one long text.
+    short = [(f"{'ab'[seed % 2]}{seed % 10}", seed % 2) for seed in range(200)]
+    same = [("one text", seed % 2) for seed in range(100)]
+    long = [(words(seed, 20_000), seed) for seed in (0, 1)] * 3
+    for sample in (short, same, long, [("", 0), ("", 1)] * 60):
+        scores = score_quality([None, "", "a1", "x" * 100_000, *(text for text, _ in sample[:5])], train_quality(sample))
+        assert ((scores >= 0) & (scores <= 1)).all()
+    docs = spark.createDataFrame([(at, text, label) for at, (text, label) in enumerate(short)], "doc_id bigint, text string, label int")
+    assert quality_scores(docs, quality_model(docs, docs.select("doc_id", "label"))).count() == 200
+
+
+def test_toxicity_from_toxic_labels_alone(spark):
+    texts = [toxic_text(seed) if seed % 10 == 0 else words(seed, 60) for seed in range(1500)]
+    assert 0.07 < estimate_prior(texts[::10], texts) < 0.14
+    docs = table(spark, texts)
+    model = toxicity_model(docs, docs.where("doc_id % 10 = 0").selectExpr("doc_id", "1 AS label"))
+    toxic = score_toxicity(pa.array([toxic_text(seed) for seed in range(5000, 5100)]), model)
+    clean = score_toxicity(pa.array([words(seed, 60) for seed in range(5000, 5100)]), model)
+    assert (toxic >= 0.7).mean() > 0.95 and (clean < 0.7).all()
+
+
 def test_toxicity_on_unseen_text():
     unlabelled = [toxic_text(seed) if seed % 10 == 0 else words(seed, 60) for seed in range(1000)]
     model = train_toxicity([toxic_text(seed) for seed in range(2000, 2150)], unlabelled, 0.1)
@@ -149,6 +171,19 @@ def test_repeated_mentions_are_added(spark, docs, no_docs):
     assert {f"n_{kind}" for kind in KINDS} < set(personal_data(docs).columns)
 
 
+def test_user_names_are_found_in_one_pass():
+    rng = random.Random(4)
+    for _ in range(3000):
+        text = "".join(rng.choices("ab.1-@ é_", k=40))
+        users = {user for user in ("ab.1a", "1-ab.", "a.b.a", "ab.1ab") if rng.random() < 0.8}
+        want = {match.span() for user in users for match in re.finditer(rf"(?<![\w.@])(?={re.escape(user)}(?![\w@]))", text)}
+        assert {start for start, _ in want} == {start for start, _ in _find_users(text, users)}
+    # Made-up addresses: a long archive takes a few seconds.
+    archive = " ".join(f"user.{at}x@post.example wrote, then user.{at}x" for at in range(40_000))
+    known = find_patterns(archive)
+    assert len(known) == 40_000 and len(find_candidates(archive, known)) == 40_000
+
+
 def test_licenses(spark, no_docs):
     texts = [
         "released  under the mit LICENCE", "Copyright (c) 2020 A. Author\nReleased under the MIT License.\n",
