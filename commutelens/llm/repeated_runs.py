@@ -74,7 +74,7 @@ def find_runs(texts: list[np.ndarray]) -> list[list[tuple[int, int, int]]]:
     Each run is its start, length and smallest period; no neighbouring word
     extends it. Runs are in the order of start, then period."""
     # A number of its own after each text ends every run there.
-    ends = np.cumsum([len(text) + 1 for text in texts])
+    ends = np.cumsum([len(text) + 1 for text in texts], dtype=np.int64)
     words = np.concatenate([part for at, text in enumerate(texts) for part in (text, [-1 - at])] or [[]]).astype(np.int64)
     found: dict[tuple[int, int], int] = {}
 
