@@ -19,6 +19,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +38,9 @@ FILTER_BITS = 1 << 27
 #: Word hashes that a Python worker remembers.
 MOST_WORDS = 600_000
 
+#: Bytes of text, or words, worked on together; a longer text is taken whole.
+SLICE = 400_000
+
 #: Parts into which a language's phrases are dealt before the best are chosen.
 PARTS = 64
 
@@ -57,10 +61,20 @@ def _lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([*arrays, np.empty(0, kind.to_pandas_dtype())]), kind))
 
 
+def _slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Batches in parts of bounded size, by the length of the values of a column."""
+    for batch in batches:
+        values = batch.column(column)
+        sizes = pc.binary_length(values) if pa.types.is_string(values.type) else pc.list_value_length(values)
+        parts = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // SLICE
+        edges = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(start, end - start) for start, end in zip(edges, edges[1:]))
+
+
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every text as its word hashes, with a 0 between pieces and at the end."""
     hashes = _WordHashes()
-    for batch in batches:
+    for batch in _slices(batches, "text"):
         texts = []
         for text in batch.column("text"):
             words = (text.as_py() or "").encode().lower().translate(PLAIN).replace(END, b" " + END + b" ").split()
@@ -75,7 +89,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct words of a batch by language, with hash and count."""
-    for batch in batches:
+    for batch in _slices(batches, "text"):
         counts: dict[tuple[str, bytes], int] = {}
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
             for word in (text.as_py() or "").encode().lower().translate(PLAIN).replace(END, b" ").split():
@@ -105,7 +119,7 @@ def phrase_hashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarra
 
 def _count(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The phrases of a batch by language, each with its count."""
-    for batch in batches:
+    for batch in _slices(batches, "words"):
         words, places, bounds = _flat(batch)
         starts = np.flatnonzero(places)
         langs = batch.column("lang").dictionary_encode()
@@ -144,7 +158,7 @@ def _extend(batches: Iterator[pa.RecordBatch], size: int, known) -> Iterator[pa.
     """Keep the places of frequent phrases of ``size`` words, and join those next
     to each other: phrases one word longer. Words of none are cut out."""
     known = known.value
-    for batch in batches:
+    for batch in _slices(batches, "words"):
         words, places, bounds = _flat(batch)
         starts = np.flatnonzero(places)
         at, bit = _filter_places(phrase_hashes(words, starts, size), 64 * len(known))
