@@ -10,19 +10,22 @@ shingles are shared by chance and are left out; sets with a short sketch have
 several, so that a similar pair shares one of the other words all the same, but
 for a chance of less than one in a million.
 
-Candidates are not written out as pairs. Sets that share a word form clusters;
-the exact shingle sets of a cluster are then compared with each other, in blocks
-if there are many. Equal sets are joined before all this and count once.
+Candidates are not written out as pairs. Sets that share a word form clusters,
+and the exact shingle sets of a cluster are compared in blocks. At first each block
+is compared on its own, and one set of each group that this finds goes on to meet
+those of other blocks; so thousands of copies of one text are joined without
+comparing them all. What then is still apart in a cluster is compared in full.
+Equal sets are joined before all this and count once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commutelens.llm.components import connected_components
@@ -46,6 +49,10 @@ BLOCK_SHINGLES = 2_000_000
 
 SETS = "doc_id bigint, n_shingles bigint, set_id bigint, words array<bigint>"
 EDGES = "a bigint, b bigint"
+MEMBERS = "doc_id bigint, set_id bigint, cluster bigint, n_shingles bigint, shingles binary"
+BLOCKS = "set_id bigint, n_shingles bigint, shingles binary, block int"
+#: Times that blocks are compared on their own; each leaves one set of each group.
+MOST_TURNS = 4
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -202,6 +209,9 @@ def similar_sets(sets: list[np.ndarray], least: float) -> np.ndarray:
     starts = np.cumsum(counts) - counts
     bounds = np.searchsorted(owners, np.arange(len(sets) + 1))
     for at in range(len(sets)):
+        if (groups == groups[at]).all():
+            # Everything is connected already.
+            break
         own = tokens[bounds[at] : bounds[at + 1]]
         lengths = counts[own]
         places = np.repeat(starts[own] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
@@ -224,6 +234,59 @@ def _compare(table: pa.Table, least: float) -> pa.Table:
     return pa.table({"a": ids[linked], "b": ids[groups[linked]]}, schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
 
+def _in_blocks(members: DataFrame, keys: list[str]) -> DataFrame:
+    """Members with the number of their ``block`` among those with equal keys."""
+    count = F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    blocks = members.groupBy(*keys).agg(count.alias("blocks"))
+    same = reduce(Column.__and__, [members[key].eqNullSafe(blocks[key]) for key in keys])
+    numbered = members.join(blocks, same).select(members["*"], "blocks")
+    return numbered.withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")).drop("blocks")
+
+
+def _compare_blocks(blocks: DataFrame, keys: list[str], least: float) -> DataFrame:
+    return blocks.select(*keys, "set_id", "shingles").groupBy(*keys).applyInArrow(lambda block: _compare(block, least), EDGES)
+
+
+def _linked_members(members: DataFrame, folder: str, least: float) -> DataFrame:
+    """Connect the sets of each cluster that are similar enough, directly or by
+    others; returns ``node`` and ``component`` of those connected to any."""
+    spark = members.sparkSession
+    links, left = spark.createDataFrame([], EDGES), members
+    for turn in range(MOST_TURNS):
+        # Each block on its own; then one set of each group stands for it.
+        blocks = _in_blocks(left, ["cluster"])
+        _compare_blocks(blocks, ["cluster", "block"], least).write.parquet(f"{folder}/turn-{turn}")
+        found = spark.read.schema(EDGES).parquet(f"{folder}/turn-{turn}")
+        links = links.union(found)
+        groups = connected_components(links, f"{folder}/groups-{turn}")
+        if not blocks.where("block > 0").limit(1).count() or not found.limit(1).count():
+            break
+        left = members.join(groups.select(F.col("node").alias("set_id")), "set_id", "left_anti")
+    if not turn:
+        return groups
+
+    # Clusters of several blocks that are still apart. A large group has blocks of
+    # its own, which need not meet each other.
+    named = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("group", F.coalesce("component", "set_id"))
+    sizes = named.groupBy("cluster", "group").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    several = (F.sum("n") > BLOCK_SETS) | (F.sum("shingles") > BLOCK_SHINGLES)
+    apart = sizes.groupBy("cluster").agg(((F.count("*") > 1) & several).alias("apart")).where("apart")
+    large = sizes.where(F.col("n") >= BLOCK_SETS).select("cluster", "group", F.col("group").alias("owner"))
+    open_sets = named.join(apart.select("cluster"), "cluster", "left_semi").join(large, ["cluster", "group"], "left")
+    _in_blocks(open_sets.select("cluster", "owner", "set_id", "n_shingles", "shingles"), ["cluster", "owner"]).write.parquet(f"{folder}/blocks")
+    blocks = spark.read.schema(f"cluster bigint, owner bigint, {BLOCKS}").parquet(f"{folder}/blocks")
+    numbers = blocks.select("cluster", "owner", "block").distinct()
+    one, two = numbers.alias("one"), numbers.alias("two")
+    order = [F.struct(F.col(f"{side}.owner"), F.col(f"{side}.block")) for side in ("one", "two")]
+    meet = (F.col("one.cluster") == F.col("two.cluster")) & (order[0] <= order[1]) & ~F.coalesce(F.col("one.owner") == F.col("two.owner"), F.lit(False))
+    pairs = one.join(two, meet).select(F.col("one.cluster").alias("cluster"), order[0].alias("x"), order[1].alias("y"))
+    sides = pairs.select("*", F.explode(F.array_distinct(F.array("x", "y"))).alias("own"))
+    own = (blocks.cluster == sides.cluster) & blocks.owner.eqNullSafe(sides.own.owner) & (blocks.block == sides.own.block)
+    met = blocks.join(sides, own).select(sides.cluster, "x", "y", "set_id", "shingles")
+    _compare_blocks(met, ["cluster", "x", "y"], least).write.parquet(f"{folder}/rest")
+    return connected_components(links.union(spark.read.schema(EDGES).parquet(f"{folder}/rest")), f"{folder}/all")
+
+
 def near_copies(docs: DataFrame, folder: str, size: int = 5, least: float = 0.8) -> DataFrame:
     """Every document with its component of near copies.
 
@@ -247,19 +310,12 @@ def near_copies(docs: DataFrame, folder: str, size: int = 5, least: float = 0.8)
     clusters = clusters.union(clusters.select("component", "component").distinct())
 
     distinct = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"))
-    members = distinct.join(clusters.withColumnRenamed("node", "set_id"), "set_id")
-    blocks = members.groupBy("component").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
-    )
-    asked = members.join(blocks, "component").select("doc_id", "set_id", "component", "blocks")
-    schema = "doc_id bigint, set_id bigint, component bigint, blocks int, shingles binary"
-    exact = texts.join(asked, "doc_id").select("doc_id", "set_id", "component", "blocks", "text").mapInArrow(partial(_hashes, size=size), schema)
-    # Each block meets every other block of its cluster once.
-    own = F.pmod(F.xxhash64("set_id"), "blocks").cast("int")
-    met = exact.where("shingles is not null").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pairs = met.select("component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "set_id", "shingles")
-    links = pairs.groupBy("component", "x", "y").applyInArrow(lambda block: _compare(block, least), EDGES)
-    linked = connected_components(links, f"{folder}/links").withColumnRenamed("node", "set_id")
+    members = distinct.join(clusters.withColumnRenamed("node", "set_id").withColumnRenamed("component", "cluster"), "set_id")
+    asked = texts.join(members, "doc_id").select("doc_id", "set_id", "cluster", "n_shingles", "text")
+    exact = asked.mapInArrow(partial(_hashes, size=size), MEMBERS).where("shingles is not null")
+    exact.write.parquet(f"{folder}/members")
+    members = spark.read.schema(MEMBERS).parquet(f"{folder}/members")
+    linked = _linked_members(members, f"{folder}/links", least).withColumnRenamed("node", "set_id")
 
     named = distinct.join(linked, "set_id", "left").select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -69,6 +69,20 @@ def test_near_copies(docs, texts, scratch, size, least):
     assert got == brute_components(texts, size, least)
 
 
+@pytest.mark.parametrize("block", [1, 4])
+def test_near_copies_in_many_blocks(spark, texts, scratch, monkeypatch, block):
+    monkeypatch.setattr("commutelens.llm.near_copies.BLOCK_SETS", block)
+    # Chains of changes: most copies are linked through others only.
+    chain = [words(50, 60).split()]
+    for at in range(40):
+        chain.append([*chain[-1]])
+        chain[-1][(7 * at) % 60] = f"new{at}"
+    apart = [f"{words(60, 40)} {words(at, 12)}" for at in range(70, 95)]
+    all_texts = [*texts, *(" ".join(text) for text in chain), *apart]
+    got = {row.doc_id: tuple(row)[1:] for row in near_copies(table(spark, all_texts), scratch, 2, 0.8).collect()}
+    assert got == brute_components(all_texts, 2, 0.8)
+
+
 def test_near_copies_of_nothing(no_docs, scratch):
     assert near_copies(no_docs, scratch).count() == 0
 
