@@ -4,7 +4,8 @@ Each slice of a task's documents becomes a suffix array over words: the places
 where a passage can start, sorted by the words that follow. Every suffix of a
 benchmark item is then looked up by binary search, which gives all places where
 its next words occur verbatim. Words outside the benchmark's vocabulary end
-every match, so suffixes that reach one too soon are left out beforehand.
+every match, so suffixes that reach one too soon are left out beforehand. Places
+that follow each other in both texts make up the longest verbatim matches.
 
 Words are runs of letters, digits and characters outside ASCII; case is ignored
 for A-Z. Null and empty texts have no words and match nothing.
@@ -26,43 +27,53 @@ from commutelens.llm.word_hashes import Words, byte_table, hash_words
 SEPARATORS = bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 TABLE = byte_table(SEPARATORS)
 
-#: Benchmark text sent to the tasks at a time; a larger benchmark is looked up
-#: in several blocks.
-BLOCK_BYTES = 32_000_000
+#: Benchmark text sent to the tasks at a time; it takes about 20 times as much
+#: memory there and in the driver. A larger benchmark is looked up block by block.
+BLOCK_BYTES = 4_000_000
 
-MARKED = "doc_id bigint, text string, n_words bigint, hits array<bigint>, items array<string>"
+MATCHES = "array<struct<item:string,start:bigint,item_start:bigint,length:bigint>>"
+MARKED = f"doc_id bigint, text string, n_words bigint, hits array<bigint>, matches {MATCHES}"
 
 
 class Passages(NamedTuple):
-    """The distinct windows of a block of benchmark items, sorted by length.
+    """The distinct windows of a block of benchmark items, in order.
 
     ``words`` are the word hashes of the items, sorted; a window is a row of
-    their ranks from 1 on, ended by zeros. ``items`` are the ids of the items
-    that hold each window.
+    their ranks from 1 on, ended by zeros. Window ``i`` occurs in the items
+    ``items`` at the places ``places`` from ``bounds[i]`` to ``bounds[i + 1]``;
+    ``ids`` are the items' ids.
     """
 
     size: int
     words: np.ndarray
     windows: np.ndarray
     lengths: np.ndarray
-    items: list[list[str]]
+    bounds: np.ndarray
+    items: np.ndarray
+    places: np.ndarray
+    ids: list[str | None]
 
 
 def passages(rows: list, size: int) -> Passages:
     """Windows of ``size`` words of benchmark rows ``(item_id, text)``; an item
     with fewer words is one window."""
-    parts = [(words, at) for words in hash_words(pa.array([row[1] for row in rows], pa.string()), TABLE) for at in range(len(words.bounds) - 1)]
-    vocabulary = np.unique(np.concatenate([words.hashes for words, at in parts if at == 0] or [np.empty(0, np.uint64)]))
-    held: dict[tuple[int, ...], set[str]] = {}
-    for (words, at), (item, _) in zip(parts, rows):
-        ranks = (np.searchsorted(vocabulary, words.hashes[words.bounds[at] : words.bounds[at + 1]]) + 1).tolist()
-        for start in range(max(len(ranks) - size, 0) + 1 if ranks else 0):
-            held.setdefault(tuple(ranks[start : start + size]), set()).update([] if item is None else [str(item)])
-    keys = list(held)
-    windows = np.zeros((len(keys), size), np.int64)
-    for row, key in enumerate(keys):
-        windows[row, : len(key)] = key
-    return Passages(size, vocabulary, windows, np.array([len(key) for key in keys], np.int64), [sorted(held[key]) for key in keys])
+    parts = list(hash_words(pa.array([row[1] for row in rows], pa.string()), TABLE))
+    hashes = np.concatenate([np.empty(0, np.uint64), *(part.hashes for part in parts)])
+    counts = np.concatenate([np.empty(0, np.int64), *(np.diff(part.bounds) for part in parts)])
+    vocabulary, ranks = np.unique(hashes, return_inverse=True)
+    starts = np.append(0, np.cumsum(counts))
+    windows_of = np.where(counts > 0, np.maximum(counts - size, 0) + 1, 0)
+    items = np.repeat(np.arange(len(counts)), windows_of)
+    places = np.arange(len(items)) - np.repeat(np.cumsum(windows_of) - windows_of, windows_of)
+    windows = np.zeros((len(items), size), np.uint32)
+    for ahead in range(size):
+        inside = places + ahead < counts[items]
+        windows[inside, ahead] = ranks[(starts[items] + places + ahead)[inside]] + 1
+    _, first, same = np.unique(_as_keys(windows), return_index=True, return_inverse=True)
+    order = np.argsort(same, kind="stable")
+    bounds = np.append(0, np.cumsum(np.bincount(same, minlength=len(first))))
+    return Passages(size, vocabulary, windows[first], np.minimum(counts, size)[items[first]], bounds, items[order], places[order],
+                    [None if row[0] is None else str(row[0]) for row in rows])
 
 
 def _as_keys(ranks: np.ndarray) -> np.ndarray:
@@ -111,10 +122,32 @@ def _covered(words: Words, places: np.ndarray, lengths: np.ndarray) -> np.ndarra
     return np.cumsum(edges[:-1]) > 0
 
 
+def _matches(words: Words, places: np.ndarray, found: np.ndarray, sought: Passages) -> Iterator[tuple[int, dict]]:
+    """Each longest verbatim match with the row of its text. Occurrences of one
+    item that follow each other in both texts are parts of one match."""
+    counts = np.diff(sought.bounds)[found]
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    held = np.repeat(sought.bounds[found], counts) + nth
+    starts, lengths = np.repeat(places, counts), np.repeat(sought.lengths[found], counts)
+    items, inside = sought.items[held], sought.places[held]
+    order = np.lexsort((starts, starts - inside, items))
+    starts, lengths, items, inside = (x[order] for x in (starts, lengths, items, inside))
+    goes_on = (np.diff(items) == 0) & (np.diff(starts) == 1) & (np.diff(inside) == 1)
+    first = np.flatnonzero(np.append(True, ~goes_on)[: len(starts)])
+    last = np.append(first[1:], len(starts)) - 1
+    texts = np.searchsorted(words.bounds, starts[first], "right") - 1
+    lengths = starts[last] - starts[first] + lengths[last]
+    for text, item, start, item_start, length in zip(*(
+        x.tolist() for x in (texts, items[first], starts[first] - words.bounds[texts], inside[first], lengths)
+    )):
+        yield words.first_row + text, {"item": sought.ids[item], "start": start, "item_start": item_start, "length": length}
+
+
 def _mark(batches: Iterator[pa.RecordBatch], sought: Passages, last: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        doc_ids, texts, _, hits, items = batch.columns
-        n_words, hits, items = [], hits.to_pylist(), items.to_pylist()
+        doc_ids, texts, _, hits, matches = batch.columns
+        kind = matches.type
+        n_words, hits, matches = [], hits.to_pylist(), matches.to_pylist()
         for words in hash_words(texts, TABLE):
             n_words.append(np.diff(words.bounds))
             places, found = find_occurrences(words, sought)
@@ -126,15 +159,14 @@ def _mark(batches: Iterator[pa.RecordBatch], sought: Passages, last: bool) -> It
                 own = hit[owners == text] - words.bounds[text]
                 row = words.first_row + text
                 hits[row] = np.union1d(hits[row], own).astype(np.int64).tolist()
-            owners = np.searchsorted(words.bounds, places, "right") - 1
-            for text, window in np.unique(np.stack([owners, found], axis=1), axis=0).tolist():
-                items[words.first_row + text] += sought.items[window]
+            for row, match in _matches(words, places, found, sought):
+                matches[row].append(match)
         if last:
             texts = pa.nulls(len(texts), pa.string())
         yield pa.RecordBatch.from_arrays(
             [doc_ids, texts, pa.array(np.concatenate(n_words) if n_words else [], pa.int64()),
-             pa.array(hits, pa.list_(pa.int64())), pa.array(items, pa.list_(pa.string()))],
-            ["doc_id", "text", "n_words", "hits", "items"],
+             pa.array(hits, pa.list_(pa.int64())), pa.array(matches, kind)],
+            ["doc_id", "text", "n_words", "hits", "matches"],
         )
 
 
@@ -147,37 +179,43 @@ def _clean(batches: Iterator[pa.RecordBatch], sought: Passages) -> Iterator[pa.R
         yield batch.filter(pa.array(keep))
 
 
-def benchmark_blocks(benchmark: DataFrame, size: int) -> Iterator[Passages]:
-    """The benchmark's windows, in blocks of bounded size."""
+def _each_block(docs: DataFrame, benchmark: DataFrame, size: int, folder: str, look_up) -> DataFrame:
+    """Apply ``look_up(docs, block, last)`` for one block of the benchmark after
+    the other. Between blocks, documents are written below ``folder``, so that no
+    more than one block is held at a time."""
     items = benchmark.select("item_id", F.col("text").cast("string")).where("text is not null")
     total = items.agg(F.sum(F.octet_length("text") + 100)).first()[0] or 0
     blocks = 1 + total // BLOCK_BYTES
-    for block in range(blocks):
-        yield passages(items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect(), size)
+    for at in range(blocks):
+        block = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == at).collect()
+        docs = look_up(docs, passages(block, size), at == blocks - 1)
+        if at < blocks - 1:
+            docs.write.parquet(f"{folder}/{at}")
+            docs = docs.sparkSession.read.schema(docs.schema).parquet(f"{folder}/{at}")
+    return docs
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, folder: str, size: int = 10) -> DataFrame:
     """Every document with its benchmark passages.
 
     A passage is ``size`` consecutive words of an item of ``benchmark``
     (``item_id``, ``text``), or all words of a shorter item. Returns ``doc_id``,
-    ``n_words``, ``hits`` (places of the words inside any occurrence, in order)
-    and ``items`` (ids of the items with occurrences, distinct, in order;
-    items without an id have hits only).
+    ``n_words``, ``hits`` (places of the words inside any occurrence, in order),
+    ``items`` (ids of the items with occurrences, distinct, in order; items
+    without an id have hits only) and ``matches``: each longest stretch of words
+    that the document and an ``item`` share, with its ``start`` in both, in words
+    from 0, and its ``length``. A large benchmark needs the new folder ``folder``.
     """
-    nothing = F.array().cast("array<bigint>"), F.array().cast("array<string>")
     marked = docs.select(
         F.col("doc_id").cast("bigint"), F.col("text").cast("string"), F.lit(0).cast("bigint").alias("n_words"),
-        nothing[0].alias("hits"), nothing[1].alias("items"),
+        F.array().cast("array<bigint>").alias("hits"), F.array().cast(MATCHES).alias("matches"),
     )
-    blocks = list(benchmark_blocks(benchmark, size))
-    for at, block in enumerate(blocks):
-        marked = marked.mapInArrow(partial(_mark, sought=block, last=at == len(blocks) - 1), MARKED)
-    return marked.select("doc_id", "n_words", "hits", F.array_sort(F.array_distinct("items")).alias("items"))
+    marked = _each_block(marked, benchmark, size, folder, lambda rows, block, last: rows.mapInArrow(partial(_mark, sought=block, last=last), MARKED))
+    items = F.filter(F.array_distinct("matches.item"), lambda item: item.isNotNull())
+    return marked.select("doc_id", "n_words", "hits", F.array_sort(items).alias("items"), F.array_sort("matches").alias("matches"))
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
-    """The documents without any benchmark passage, with all their columns."""
-    for block in benchmark_blocks(benchmark, size):
-        docs = docs.mapInArrow(partial(_clean, sought=block), docs.schema)
-    return docs
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, folder: str, size: int = 10) -> DataFrame:
+    """The documents without any benchmark passage, with all their columns. A
+    large benchmark needs the new folder ``folder``."""
+    return _each_block(docs, benchmark, size, folder, lambda rows, block, last: rows.mapInArrow(partial(_clean, sought=block), rows.schema))

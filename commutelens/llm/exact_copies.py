@@ -122,6 +122,9 @@ def copy_groups(docs: DataFrame, folder: str) -> DataFrame:
 
 def remove_copies(docs: DataFrame, folder: str) -> DataFrame:
     """The documents that :func:`copy_groups` keeps, with all their columns."""
-    kept = copy_groups(docs, folder).where("kept").select(F.coalesce("doc_id", F.lit(NO_ID)).alias("__id"), F.col("text_sha256").alias("__digest"))
-    keyed = docs.withColumns({"__id": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)), "__digest": F.sha2(normalised("text"), 256)})
-    return keyed.join(kept, ["__id", "__digest"], "left_semi").dropDuplicates(["__id", "__digest"]).drop("__id", "__digest")
+    kept = copy_groups(docs, folder).where("kept").select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.col("text_sha256").alias("digest"))
+    # Rows are carried whole, as their columns may have any names.
+    keyed = docs.select(
+        F.struct("*").alias("doc"), F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("id"), F.sha2(normalised("text"), 256).alias("digest")
+    )
+    return keyed.join(kept, ["id", "digest"], "left_semi").dropDuplicates(["id", "digest"]).select("doc.*")

@@ -55,12 +55,14 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages of ten words that the
-    benchmark also has, and which benchmark items these come from."""
-    found = contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    benchmark also has, which benchmark items these come from, and the longest
+    verbatim matches with their places."""
+    folder = new_work_dir(spark, "benchmark-passages")
+    found = contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), folder)
     n_hit = F.size("hits").cast("bigint")
     return found.select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
-        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"), "matches",
     )
 
 

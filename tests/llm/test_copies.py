@@ -98,7 +98,27 @@ def test_components_of_a_long_path(spark, scratch):
     assert found == {**{at: 0 for at in range(1, 301)}, 1001: 1000}
 
 
-def test_contamination(spark, docs, no_docs, texts):
+def brute_matches(own, items, pattern):
+    """Longest stretches of ten words or more, or of all words of an item, that
+    start nowhere earlier in both texts."""
+    found = set()
+    for item, text in items:
+        other = pattern.findall(lower(text))
+        for start in range(len(own)):
+            for place in range(len(other)):
+                if start and place and own[start - 1] == other[place - 1]:
+                    continue
+                length = 0
+                while start + length < len(own) and place + length < len(other) and own[start + length] == other[place + length]:
+                    length += 1
+                if length >= min(10, len(other)):
+                    found.add((item, start, place, length))
+    return found
+
+
+@pytest.mark.parametrize("block", [4_000_000, 150])
+def test_contamination(spark, docs, no_docs, texts, scratch, monkeypatch, block):
+    monkeypatch.setattr("commutelens.llm.decontamination.BLOCK_BYTES", block)
     pattern = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     source = words(3, 92).split()
     items = [("9", " ".join(source[5:30])), ("10", "Fresh " + " ".join(source[40:55]).upper()), ("4", "One, two!"), ("5", ""), ("6", None), ("7", " ".join(source[5:30])), (None, " ".join(source[60:72]))]
@@ -108,7 +128,7 @@ def test_contamination(spark, docs, no_docs, texts):
         for at in range(max(len(own) - 10, 0) + 1 if own else 0):
             windows[tuple(own[at : at + 10])] |= {item} - {None}
     benchmark = spark.createDataFrame(items, "item_id string, text string")
-    got = {row.doc_id: row for row in contamination(docs, benchmark).collect()}
+    got = {row.doc_id: row for row in contamination(docs, benchmark, f"{scratch}/a").collect()}
     clean = []
     for doc, text in enumerate(texts):
         own, hit, found = pattern.findall(lower(text)), set(), set()
@@ -117,10 +137,11 @@ def test_contamination(spark, docs, no_docs, texts):
                 if tuple(own[at : at + size]) in windows:
                     hit |= set(range(at, at + size))
                     found |= windows[tuple(own[at : at + size])]
-        assert got[doc][1:] == (len(own), sorted(hit), sorted(found))
+        assert got[doc][1:4] == (len(own), sorted(hit), sorted(found))
+        assert {tuple(match) for match in got[doc].matches} == brute_matches(own, items, pattern)
         clean += [] if hit else [doc]
     assert 0 < len(clean) < len(texts)
-    kept = remove_contaminated(docs, benchmark)
+    kept = remove_contaminated(docs, benchmark, f"{scratch}/b")
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == clean
-    assert contamination(no_docs, benchmark).count() == 0
-    assert remove_contaminated(docs, benchmark.where("false")).count() == len(texts)
+    assert contamination(no_docs, benchmark, f"{scratch}/c").count() == 0
+    assert remove_contaminated(docs, benchmark.where("false"), f"{scratch}/d").count() == len(texts)

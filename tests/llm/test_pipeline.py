@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from commutelens.llm.exact_copies import remove_copies
 from corpus_pipeline import STAGES
 
 from llm.conftest import table, words
@@ -40,3 +41,11 @@ def test_near_copies_with_shared_and_missing_ids(spark):
     third = {(None, prose[2]), (None, near[2])} & set(left)
     assert len(left) == 5 and len(third) == 1
     assert set(left) == {(1, prose[0]), (2, prose[1]), (None, prose[3]), (None, None)} | third
+
+
+def test_columns_of_any_name_stay(spark, scratch):
+    names = ["row", "doc", "id", "digest", "__id", "__row", "component_id", "keep_id"]
+    docs = spark.createDataFrame([(at, words(at % 3, 40), *range(8)) for at in range(4)], ", ".join(["doc_id bigint, text string", *(f"{name} int" for name in names)]))
+    for kept in (remove_copies(docs, f"{scratch}/copies"), corpus_pipeline.drop_near_copies(spark, docs, "")):
+        assert kept.columns == docs.columns and {tuple(row)[2:] for row in kept.collect()} == {tuple(range(8))}
+        assert kept.count() == 3
