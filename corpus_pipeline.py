@@ -38,19 +38,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Ids may be missing or shared by different texts, so every row gets a number
     of its own. Numbers follow the ids; rows without one come last."""
     ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-    numbered = ordered.withColumn("__row", F.monotonically_increasing_id())
+    # Rows are carried whole, as their columns may have any names.
+    numbered = ordered.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
     folder = new_work_dir(spark, "numbered")
     # Written, as numbers could differ when they are made again.
     numbered.write.parquet(folder)
     numbered = spark.read.schema(numbered.schema).parquet(folder)
-    groups = near_copies(numbered.select(F.col("__row").alias("doc_id"), "text"), new_work_dir(spark, "near-copies"))
-    dropped = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("__row"))
-    return numbered.join(dropped, "__row", "left_anti").drop("__row")
+    groups = near_copies(numbered.select(F.col("row").alias("doc_id"), "doc.text"), new_work_dir(spark, "near-copies"))
+    dropped = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("row"))
+    return numbered.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat ten words in a row of the benchmark."""
-    return remove_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return remove_contaminated(docs, benchmark, new_work_dir(spark, "benchmark-passages"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
