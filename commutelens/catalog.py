@@ -20,12 +20,15 @@ from commutelens.operators import blocks as _blocks
 from commutelens.operators import filters as _filters
 from commutelens.operators import projections as _proj
 from commutelens.operators import totals as _totals
+from commutelens.plans import block_sizes as _block_sizes
 from commutelens.plans import changes as _changes
 from commutelens.plans import commuting as _commuting
+from commutelens.plans import commuting_core as _core
 from commutelens.plans import county_flows as _county_flows
 from commutelens.plans import coverage as _coverage
 from commutelens.plans import deliveries as _deliveries
 from commutelens.plans import demographics as _demo
+from commutelens.plans import geocode_repair as _repair
 from commutelens.plans import jobs as _jobs
 from commutelens.plans import quality as _quality
 from commutelens.plans import redeliveries as _redeliveries
@@ -336,6 +339,23 @@ def commuting_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tracts.commuting_zones(_od(spark, data_dir), new_work_dir(spark, "commuting_zones"))
 
 
+def commuting_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep every tract lies inside the commuting network."""
+    return _core.commuting_core(_od(spark, data_dir), new_work_dir(spark, "commuting_core"))
+
+
+def block_size_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a summary of block sizes per county; return median and 90 % point."""
+    work = new_work_dir(spark, "block_size_spread")
+    _block_sizes.summarise_block_sizes(_rac(spark, data_dir)).write.parquet(work)
+    return _block_sizes.block_size_spread(spark.read.parquet(work))
+
+
+def repair_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both tables with repaired codes; return what became of damaged ones."""
+    return _repair.write_repaired_tables(_od(spark, data_dir), _rac(spark, data_dir), new_work_dir(spark, "repair_geocodes"))
+
+
 # --- flows with their residents ---------------------------------------------
 
 def flow_residence_version(spark: SparkSession, data_dir: str) -> DataFrame:
