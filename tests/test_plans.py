@@ -61,7 +61,7 @@ def test_raw_line_jobs_scan_once(spark, small_dir):
 
 # Analyses that write their output when called; their plans are checked elsewhere.
 _WRITING = {"write_keyed_text", "gender_ratio_job", "age_commuter_job", "salary_commuter_job",
-            "quarantine_bad_lines", "load_typed_tables", "commuting_zones"}
+            "quarantine_bad_lines", "load_typed_tables", "commuting_zones", "redelivery_difference"}
 
 
 def test_no_table_is_scanned_twice(spark, small_dir):
