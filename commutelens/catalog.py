@@ -371,6 +371,11 @@ def balanced_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- deliveries -------------------------------------------------------------
 
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit statuses per logged delivery, lost and unlogged ones included."""
+    return _redeliveries.delivery_audit(_landed(spark, data_dir), read_deliveries(spark, data_dir))
+
+
 def redelivery_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines kept, added and removed by every delivery that replaces another."""
     work = new_work_dir(spark, "redelivery_difference")

@@ -1,4 +1,5 @@
-"""What changed between a delivery and the one that it replaces."""
+"""Lines by the delivery that brought them: audited, and compared with those of the
+delivery that it replaces."""
 
 from __future__ import annotations
 
@@ -6,18 +7,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commutelens.operators.in_force import join_in_force
+from commutelens.plans.quality import audit_from_counts, audit_line_counts
 
 #: Buckets into which the lines of a delivery are dealt by their text.
 BUCKETS = 4096
 
 
-def delivered_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """``delivery_id`` and ``value`` of every line that a logged delivery brought:
+def with_delivery(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Every line with the ``delivery_id`` of the logged delivery that brought it:
     the last one of the file sent before the line landed, of several sent at once
-    the one with the greatest id."""
+    the one with the greatest id.  It is null if there is none."""
     sent = deliveries.groupBy("file_name", "sent_at").agg(F.max("delivery_id").alias("delivery_id"))
-    landed = lines.select("file_name", "value", "landed_at")
-    return join_in_force(landed, sent, "file_name", at="landed_at", since="sent_at").where("delivery_id is not null").select("delivery_id", "value")
+    return join_in_force(lines, sent, "file_name", at="landed_at", since="sent_at").drop("sent_at")
+
+
+def delivery_audit(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The input audit counted per logged delivery: ``delivery_id``, ``file_name``,
+    ``state``, ``year``, ``status`` and ``n_lines``.
+
+    A delivery without lines has one row with the status ``missing``.  Lines that no
+    logged delivery brought are counted per file, without a delivery.  Statuses are
+    judged over all lines, as in :func:`~commutelens.plans.quality.input_audit`."""
+    keys = ["file_name", "delivery_id"]
+    counted = audit_from_counts(audit_line_counts(with_delivery(lines, deliveries), keys), keys)
+    known = deliveries.select("delivery_id", F.col("file_name").alias("sent_file"), "state", "year")
+    return counted.join(known, "delivery_id", "full").select(
+        "delivery_id", F.coalesce("file_name", "sent_file").alias("file_name"), "state", "year",
+        F.coalesce("status", F.lit("missing")).alias("status"), F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"))
 
 
 def redelivery_difference(lines: DataFrame, deliveries: DataFrame, folder: str, buckets: int = BUCKETS) -> DataFrame:
@@ -35,7 +51,8 @@ def redelivery_difference(lines: DataFrame, deliveries: DataFrame, folder: str,
     spark = lines.sparkSession
     digest = F.xxhash64("value", F.lit(1))
     bucket = F.pmod(F.xxhash64("value"), F.lit(buckets)).alias("bucket")
-    own = delivered_lines(lines, deliveries).select("delivery_id", bucket, "value", digest.alias("digest"))
+    landed = with_delivery(lines.select("file_name", "value", "landed_at"), deliveries)
+    own = landed.where("delivery_id is not null").select("delivery_id", bucket, "value", digest.alias("digest"))
     own.write.parquet(f"{folder}/lines")
     own = spark.read.schema(own.schema).parquet(f"{folder}/lines")
     # Two sums of 32 bits each for both halves of the digest: they can't overflow.

@@ -116,6 +116,31 @@ def test_redelivered_lines(spark, folder, scratch):
     assert want and rows_of(catalog.redelivery_difference(spark, folder)) == want
 
 
+def test_audit_of_each_delivery(spark, folder):
+    log = {r.delivery_id: r for r in read_deliveries(spark, folder).collect()}
+    brought, unlogged = Counter(), Counter()
+    for r in read_landed_lines(spark, folder).collect():
+        sent = [(d.sent_at, d.delivery_id) for d in log.values() if d.file_name == r.file_name and d.sent_at <= r.landed_at]
+        if sent:
+            brought[max(sent)[1]] += 1
+        else:
+            unlogged[r.file_name] += 1
+    got, statuses, per_delivery, per_file = catalog.delivery_audit(spark, folder).collect(), Counter(), Counter(), Counter()
+    assert len({(r.delivery_id, r.file_name, r.status) for r in got}) == len(got)
+    for r in got:
+        if r.delivery_id is None:
+            per_file[r.file_name] += r.n_lines
+            assert r.state is None and r.year is None
+        else:
+            own = log[r.delivery_id]
+            assert (r.file_name, r.state, r.year) == (own.file_name, own.state, own.year)
+            assert (r.status == "missing") == (brought[r.delivery_id] == 0)
+            per_delivery[r.delivery_id] += r.n_lines
+        statuses[r.status] += r.n_lines
+    assert +per_delivery == brought and per_file == unlogged and per_delivery.keys() == log.keys()
+    assert +statuses == {r.status: r.n_lines for r in catalog.input_audit(spark, folder).collect()}
+
+
 def test_changed_lines_are_listed(spark, scratch):
     sent = [datetime(2017, 3, day) for day in (1, 5, 9, 9)]
     log = spark.createDataFrame([(at, "a", sent[at - 1]) for at in (1, 2, 3, 4)] + [(9, "b", sent[0])], "delivery_id bigint, file_name string, sent_at timestamp")
