@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text worked on together; a longer text is still taken whole.
+#: Bytes of text worked on together; a longer text is hashed in pieces.
 SLICE_BYTES = 1_000_000
 
 #: An odd multiplier for hashes of bytes and words in order.
@@ -68,17 +68,22 @@ def hash_words(texts: pa.Array, table: np.ndarray) -> Iterator[Words]:
     while row < len(texts):
         end = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1
         end = min(max(end, row + 1), len(texts))
-        yield _hash_slice(data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row], table, row)
+        held = data[offsets[row] : offsets[end]]
+        if len(held) > SLICE_BYTES:
+            yield _hash_long_text(held, table, row)
+        else:
+            yield _hash_slice(held, offsets[row : end + 1] - offsets[row], table, row)
         row = end
 
 
-def _hash_slice(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, row: int) -> Words:
+def _word_sums(data: np.ndarray, edges: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last byte of every word, and the hash it has before mixing: byte
+    ``i`` of a word counts ``MULTIPLIER ** i`` times. A text starts at each edge."""
     values = table[data]
     inside = values != 0
     # A word starts after a separator and at the start of a text.
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
-    edges = offsets[:-1][np.diff(offsets) > 0]
     starts[edges] = inside[edges]
     ends = np.zeros_like(inside)
     ends[:-1] = inside[:-1] & (~inside[1:] | starts[1:])
@@ -87,5 +92,32 @@ def _hash_slice(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, row: i
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
     sums = np.cumsum(values * powers(MULTIPLIER, len(data)), dtype=np.uint64)
     before = np.where(starts > 0, sums[starts - 1], np.uint64(0)) if len(starts) else sums[:0]
-    hashes = (sums[ends] - before) * powers(_INVERSE, len(data))[starts]
-    return Words(row, mix(hashes), np.searchsorted(starts, offsets))
+    return starts, ends, (sums[ends] - before) * powers(_INVERSE, len(data))[starts]
+
+
+def _hash_slice(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, row: int) -> Words:
+    starts, _, sums = _word_sums(data, offsets[:-1][np.diff(offsets) > 0], table)
+    return Words(row, mix(sums), np.searchsorted(starts, offsets))
+
+
+def _hash_long_text(data: np.ndarray, table: np.ndarray, row: int) -> Words:
+    """The words of one text, piece by piece; a word that reaches the end of a
+    piece is carried into the next one."""
+    hashes, carried, length = [], np.zeros(1, np.uint64), 0
+    for at in range(0, len(data), SLICE_BYTES):
+        piece = data[at : at + SLICE_BYTES]
+        starts, ends, sums = _word_sums(piece, np.zeros(1, np.int64), table)
+        if length and len(starts) and starts[0] == 0:
+            sums[:1] = carried + sums[:1] * np.uint64(pow(MULTIPLIER, length, 1 << 64))
+            starts[0] = -length
+        elif length:
+            hashes.append(mix(carried))
+        length = 0
+        if len(ends) and ends[-1] == len(piece) - 1:
+            carried, length = sums[-1:], int(len(piece) - starts[-1])
+            sums = sums[:-1]
+        hashes.append(mix(sums))
+    if length:
+        hashes.append(mix(carried))
+    hashes = np.concatenate(hashes)
+    return Words(row, hashes, np.array([0, len(hashes)]))
