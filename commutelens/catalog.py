@@ -24,10 +24,12 @@ from commutelens.plans import block_sizes as _block_sizes
 from commutelens.plans import changes as _changes
 from commutelens.plans import commuting as _commuting
 from commutelens.plans import commuting_core as _core
+from commutelens.plans import commuting_drivers as _drivers
 from commutelens.plans import county_flows as _county_flows
 from commutelens.plans import coverage as _coverage
 from commutelens.plans import deliveries as _deliveries
 from commutelens.plans import demographics as _demo
+from commutelens.plans import employers as _employers
 from commutelens.plans import geocode_repair as _repair
 from commutelens.plans import jobs as _jobs
 from commutelens.plans import quality as _quality
@@ -142,6 +144,21 @@ def county_share_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     return _commuting.county_share_matched(_od(spark, data_dir), _rac(spark, data_dir))
 
 
+def share_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares of nation, states, counties and tracts in one result."""
+    return _commuting.share_levels(_od(spark, data_dir), _rac(spark, data_dir))
+
+
+def commuting_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How age, pay, gender and education go with the share of commuters."""
+    return _drivers.fit_commuting(_drivers.trait_observations(_od(spark, data_dir), _rac(spark, data_dir)))
+
+
+def employer_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home tracts that supply most workers of every county's largest employers."""
+    return _employers.employer_catchments(_od(spark, data_dir))
+
+
 # --- block-level steps ------------------------------------------------------
 
 def tagged_union(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commutelens.bands import AGE, SALARY, BandDimension
-from commutelens.functions.geo import county_of, leaves_tract, tract_of
+from commutelens.functions.geo import county_of, leaves_tract, state_of, tract_of
 from commutelens.functions.ratio import safe_ratio
 from commutelens.operators.blocks import block_ledger, kept_blocks
 
@@ -90,7 +90,25 @@ def all_band_shares(od: DataFrame, rac: DataFrame,
     block ledger carries the plain sums for the global rows next to the
     matched per-block values.
     """
-    ledger = block_ledger(od, rac, dims, with_global=True, keys=keys)
+    return _ledger_shares(block_ledger(od, rac, dims, with_global=True, keys=keys), dims, keys)
+
+
+def share_levels(od: DataFrame, rac: DataFrame, dims: Sequence[BandDimension] = (AGE, SALARY)) -> DataFrame:
+    """Global and matched shares of the nation and every state, county and tract in one
+    result: ``level``, ``area`` (the code's first characters, none for the nation)
+    and the columns of :func:`all_band_shares`.
+
+    Both tables are read once and reduced to blocks once; every block then counts in
+    the four areas it lies in."""
+    home = F.col("h_geocode")
+    areas = {"nation": F.lit(""), "state": state_of(home), "county": county_of(home), "tract": tract_of(home)}
+    levels = F.explode(F.array(*[F.struct(F.lit(level).alias("level"), area.alias("area")) for level, area in areas.items()]))
+    ledger = block_ledger(od, rac, dims, with_global=True).withColumn("in", levels).withColumns({"level": F.col("in.level"), "area": F.col("in.area")})
+    return _ledger_shares(ledger, dims, ["level", "area"])
+
+
+def _ledger_shares(ledger: DataFrame, dims: Sequence[BandDimension], keys: Sequence[str]) -> DataFrame:
+    """Global and matched shares per ``keys`` from a block ledger with global sums."""
     aggs = [F.sum(f"{d.name}_g_{k}{i}").alias(f"{d.name}_g{k}{i}")
             for d in dims for k in ("c", "t") for i in (1, 2, 3)]
     for d in dims:
