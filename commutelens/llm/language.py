@@ -22,6 +22,8 @@ PROFILE = 400
 SAMPLE_ROWS = 600
 
 UNKNOWN = "und"
+#: Stands for everything but letters; not 0, or " a" would be the same number as "a".
+BLANK = 1
 COUNTS = "lang string, gram bigint, count bigint"
 
 
@@ -45,19 +47,17 @@ def count_grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     ascending order, with their counts. Everything but letters is a blank; a
     group has no blank in the middle and isn't blank alone."""
     points = np.frombuffer(f" {text or ''} ".lower().encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
-    points = np.where(_letters()[points], points, 0)
-    points = points[(points > 0) | np.append(True, points[:-1] > 0)]
+    points = np.where(_letters()[points], points, BLANK)
+    points = points[(points > BLANK) | np.append(True, points[:-1] > BLANK)]
     pairs = (points[:-1] << 21) | points[1:]
     threes = (pairs[:-1] << 21) | points[2:]
-    return np.unique(np.concatenate([points[points > 0], pairs, threes[points[1:-1] > 0]]), return_counts=True)
+    return np.unique(np.concatenate([points[points > BLANK], pairs, threes[points[1:-1] > BLANK]]), return_counts=True)
 
 
 def top_grams(text: str | None) -> np.ndarray:
     """The most frequent groups of a text, first the most frequent; of equally
     frequent ones the smaller number first. Empty if it has no letter."""
     grams, counts = count_grams(text)
-    if not len(grams) or grams[-1] == 0:
-        return grams[:0]
     return grams[np.argsort(-counts, kind="stable")[:PROFILE]]
 
 
