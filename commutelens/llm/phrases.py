@@ -7,8 +7,11 @@ one word longer; they are grouped and counted, and the frequent ones decide whic
 places remain before the next word is added. Both sides of that join are in the
 order of places, so it is one pass over them (a merge join).
 
-Places are kept by a filter of fixed size that knows all frequent phrases. It may
-let others pass, which the next count leaves out; no frequent one is lost.
+Most phrases are rare, and sending each of them to be counted would take more room
+than the texts. So phrases are first counted by 32 bits of their hash, which pack
+into about two bytes each. A filter of fixed size knows the hashes that are frequent.
+It may let rare phrases pass, which the exact count then leaves out; no frequent one
+is lost.
 """
 
 from __future__ import annotations
@@ -35,6 +38,13 @@ PLAIN = bytes.maketrans(ENDS, END * len(ENDS))
 #: many bytes, whatever the corpus. About an eighth as many phrases fit well.
 FILTER_BITS = 1 << 27
 
+#: Phrases are first counted by the last 32 bits of their hash. Hashes that share
+#: the bits above these form a range, which one task adds up.
+RANGE_BITS = 23
+
+#: Hashes held at a time while they are counted.
+MOST_HELD = 4_000_000
+
 #: Word hashes that a Python worker remembers.
 MOST_WORDS = 600_000
 
@@ -117,14 +127,98 @@ def phrase_hashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarra
     return hashes
 
 
-def _count(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The phrases of a batch by language, each with its count."""
+def _filter_places(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    places = hashes & np.uint64(bits - 1)
+    return (places >> np.uint64(6)).astype(np.int64), np.uint64(1) << (places & np.uint64(63))
+
+
+def _passes(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    at, bit = _filter_places(hashes, 64 * len(known))
+    return (known[at] & bit) != 0
+
+
+def _pack(numbers: np.ndarray, counts: np.ndarray) -> bytes:
+    """Ascending numbers and their counts, byte by byte of all steps and counts:
+    most of these bytes are 0, which Spark's own compression makes small."""
+    return np.stack([np.diff(numbers, prepend=0), counts]).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    steps, counts = np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<u4").reshape(2, -1).astype(np.int64)
+    return np.cumsum(steps), counts
+
+
+def _add_up(numbers: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct numbers, ascending, with the sum of their counts."""
+    order = np.argsort(numbers, kind="stable")
+    numbers, counts = numbers[order], counts[order]
+    first = np.flatnonzero(np.diff(numbers, prepend=-1))
+    return numbers[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
+def _tally(batches: Iterator[pa.RecordBatch], size: int, least: int) -> Iterator[pa.RecordBatch]:
+    """The last 32 bits of all phrase hashes, counted, one row for each range.
+    Counts end at ``least``; more doesn't matter."""
+    def rows(hashes: list[np.ndarray]) -> pa.RecordBatch:
+        numbers, counts = np.unique(np.concatenate(hashes), return_counts=True)
+        numbers, counts = numbers.astype(np.int64), np.minimum(counts, least)
+        ranges, first = np.unique(numbers >> RANGE_BITS, return_index=True)
+        packed = [_pack(numbers[start:end] & ((1 << RANGE_BITS) - 1), counts[start:end]) for start, end in zip(first, [*first[1:], len(numbers)])]
+        return pa.RecordBatch.from_arrays([pa.array(ranges), pa.array(packed, pa.binary())], ["range", "packed"])
+
+    held: list[np.ndarray] = []
+    for batch in _slices(batches, "words"):
+        words, places, _ = _flat(batch)
+        held.append(phrase_hashes(words, np.flatnonzero(places), size).astype(np.uint32))
+        if sum(map(len, held)) > MOST_HELD:
+            yield rows(held)
+            held = []
+    if held:
+        yield rows(held)
+
+
+def _marks(marks: DataFrame, bits: int) -> np.ndarray:
+    """A filter of ``bits`` bits from the places that are set."""
+    marks = marks.groupBy("at").agg(F.bit_or("bit").alias("bit")).toArrow()
+    found = np.zeros(max(bits // 64, 1), np.uint64)
+    found[marks.column("at").to_numpy()] = marks.column("bit").to_numpy().view(np.uint64)
+    return found
+
+
+def candidate_filter(occurrences: DataFrame, size: int, least: int, bits: int) -> np.ndarray:
+    """A filter of ``bits`` bits that every phrase of ``size`` words passes that
+    occurs ``least`` times or more, and few others."""
+    def frequent(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+        waiting, held = [], 0
+        for batch in batches:
+            for packed in batch.column("packed"):
+                waiting.append(_unpack(packed.as_py()))
+                held += len(waiting[-1][0])
+                # Adding up only when as much again has come keeps this linear.
+                if held > max(MOST_HELD // 8, len(numbers)):
+                    numbers, counts = _add_up(*map(np.concatenate, zip((numbers, counts), *waiting)))
+                    waiting, held = [], 0
+        numbers, counts = _add_up(*map(np.concatenate, zip((numbers, counts), *waiting)))
+        numbers = numbers[counts >= least] + (key[0].as_py() << RANGE_BITS)
+        at, bit = _filter_places(numbers.astype(np.uint64), bits)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(bit.view(np.int64))], ["at", "bit"])
+
+    tallies = occurrences.mapInArrow(partial(_tally, size=size, least=least), "range bigint, packed binary")
+    return _marks(tallies.groupBy("range").applyInArrow(frequent, "at bigint, bit bigint"), bits)
+
+
+def _count(batches: Iterator[pa.RecordBatch], size: int, known) -> Iterator[pa.RecordBatch]:
+    """The phrases of a batch that pass a filter, by language, each with its count."""
     for batch in _slices(batches, "words"):
         words, places, bounds = _flat(batch)
         starts = np.flatnonzero(places)
+        hashes = phrase_hashes(words, starts, size)
+        passed = _passes(hashes, known.value)
+        starts, hashes = starts[passed], hashes[passed]
         langs = batch.column("lang").dictionary_encode()
         owners = langs.indices.to_numpy()[np.searchsorted(bounds, starts, "right") - 1].astype(np.uint64)
-        _, first, counts = np.unique(mix(phrase_hashes(words, starts, size) + owners), return_index=True, return_counts=True)
+        _, first, counts = np.unique(mix(hashes + owners), return_index=True, return_counts=True)
         phrases = words[starts[first][:, None] + np.arange(size)]
         rows = pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1, dtype=np.int32) * size), pa.array(phrases.ravel()))
         yield pa.RecordBatch.from_arrays(
@@ -132,11 +226,6 @@ def _count(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
         )
 
 
-def _filter_places(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    places = hashes & np.uint64(bits - 1)
-    return (places >> np.uint64(6)).astype(np.int64), np.uint64(1) << (places & np.uint64(63))
-
-
 def _mark(batches: Iterator[pa.RecordBatch], size: int, bits: int) -> Iterator[pa.RecordBatch]:
     """The places of a filter that phrases of ``size`` words set."""
     for batch in batches:
@@ -148,21 +237,16 @@ def _mark(batches: Iterator[pa.RecordBatch], size: int, bits: int) -> Iterator[p
 def phrase_filter(frequent: DataFrame, size: int, bits: int) -> np.ndarray:
     """A filter of ``bits`` bits that every phrase of ``frequent`` passes."""
     marks = frequent.select("phrase").mapInArrow(partial(_mark, size=size, bits=bits), "at bigint, bit bigint")
-    marks = marks.groupBy("at").agg(F.bit_or("bit").alias("bit")).toArrow()
-    found = np.zeros(max(bits // 64, 1), np.uint64)
-    found[marks.column("at").to_numpy()] = marks.column("bit").to_numpy().view(np.uint64)
-    return found
+    return _marks(marks, bits)
 
 
 def _extend(batches: Iterator[pa.RecordBatch], size: int, known) -> Iterator[pa.RecordBatch]:
     """Keep the places of frequent phrases of ``size`` words, and join those next
     to each other: phrases one word longer. Words of none are cut out."""
-    known = known.value
     for batch in _slices(batches, "words"):
         words, places, bounds = _flat(batch)
         starts = np.flatnonzero(places)
-        at, bit = _filter_places(phrase_hashes(words, starts, size), 64 * len(known))
-        starts = starts[(known[at] & bit) != 0]
+        starts = starts[_passes(phrase_hashes(words, starts, size), known.value)]
         starts = starts[:-1][np.diff(starts) == 1]
         # A place whose last word is the end of a piece was never open.
         places = np.zeros(len(words) + 1, bool)
@@ -197,15 +281,16 @@ def frequent_phrases(docs: DataFrame, folder: str, longest: int = 5, least: int
     words.where(F.col("n") >= least).select("lang", F.array("hash").alias("phrase"), F.col("n").alias("a")).write.parquet(f"{folder}/size=1")
 
     counted = "lang string, phrase array<bigint>, a bigint"
-    for size in range(1, longest):
-        frequent = spark.read.schema(counted).parquet(f"{folder}/size={size}")
-        known = spark.sparkContext.broadcast(phrase_filter(frequent, size, filter_bits))
-        occurrences = spark.read.schema(OCCURRENCES).parquet(f"{folder}/occurrences-{size}")
-        occurrences.mapInArrow(partial(_extend, size=size, known=known), OCCURRENCES).write.parquet(f"{folder}/occurrences-{size + 1}")
+    known = spark.sparkContext.broadcast(phrase_filter(spark.read.schema(counted).parquet(f"{folder}/size=1"), 1, filter_bits))
+    for size in range(2, longest + 1):
+        occurrences = spark.read.schema(OCCURRENCES).parquet(f"{folder}/occurrences-{size - 1}")
+        occurrences.mapInArrow(partial(_extend, size=size - 1, known=known), OCCURRENCES).write.parquet(f"{folder}/occurrences-{size}")
         known.unpersist()
-        occurrences = spark.read.schema(OCCURRENCES).parquet(f"{folder}/occurrences-{size + 1}")
-        counts = occurrences.mapInArrow(partial(_count, size=size + 1), counted).groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
-        counts.where(F.col("a") >= least).write.parquet(f"{folder}/size={size + 1}")
+        occurrences = spark.read.schema(OCCURRENCES).parquet(f"{folder}/occurrences-{size}")
+        known = spark.sparkContext.broadcast(candidate_filter(occurrences, size, least, filter_bits))
+        counts = occurrences.mapInArrow(partial(_count, size=size, known=known), counted).groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
+        counts.where(F.col("a") >= least).write.parquet(f"{folder}/size={size}")
+    known.unpersist()
     tables = [spark.read.schema(counted).parquet(f"{folder}/size={size}") for size in range(1, longest + 1)]
     return reduce(DataFrame.union, tables).withColumn("size", F.size("phrase")), words
 

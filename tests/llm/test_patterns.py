@@ -11,7 +11,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
-from commutelens.llm.phrases import collocations
+from commutelens.llm.phrases import _add_up, _pack, _unpack, collocations
 from commutelens.llm.queries import run_report
 from commutelens.llm.repeated_runs import collapse_runs, find_runs
 from commutelens.llm.secrets import CLASSES, UNIT, find_secrets, least_sum
@@ -168,3 +168,14 @@ def test_no_phrases(no_docs, scratch):
 
 def test_made_up_prose_repeats_nothing(spark):
     assert collapse_runs(table(spark, [words(1, 500)])).first().runs == []
+
+
+def test_packed_counts_add_up():
+    rng = np.random.default_rng(5)
+    parts = [np.unique(rng.integers(0, 1 << 23, 500), return_counts=True) for _ in range(4)] + [(np.array([0, 7]), np.array([100, 1]))]
+    want = Counter()
+    for numbers, counts in parts:
+        want.update(dict(zip(numbers.tolist(), counts.tolist())))
+    numbers, counts = _add_up(*map(np.concatenate, zip(*(_unpack(_pack(*part)) for part in parts))))
+    assert list(zip(numbers.tolist(), counts.tolist())) == sorted(want.items())
+    assert [len(part) for part in _add_up(np.empty(0, np.int64), np.empty(0, np.int64))] == [0, 0]
