@@ -8,10 +8,12 @@ import random
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from commutelens.llm.phrases import _add_up, _pack, _unpack, collocations
+from commutelens.llm.phrases import _add_up, _count, _pack, _unpack, collocations
 from commutelens.llm.queries import run_report
 from commutelens.llm.repeated_runs import collapse_runs, find_runs
 from commutelens.llm.secrets import CLASSES, UNIT, find_secrets, least_sum
@@ -162,6 +164,18 @@ def test_phrases(spark, texts, scratch, bits):
     assert sorted(map(tuple, got.collect())) == brute_phrases(rows, 15, 40)
 
 
+def test_a_task_sends_each_phrase_once():
+    text = " ".join(f"w{at}" for at in range(300))
+    texts = pa.RecordBatch.from_pydict({"lang": ["en", "de"], "text": [text, text]})
+    everything = SimpleNamespace(value=np.full(4, ~np.uint64(0)))
+    sent = {}
+    for times in (1, 40):
+        sent[times] = pa.Table.from_batches(_count(iter([texts] * times), 1, everything))
+        assert sum(map(sum, sent[times].column("counts").to_pylist())) == 600 * times
+        assert sum(map(len, sent[times].column("counts").to_pylist())) == 600
+    assert sent[1].num_rows == sent[40].num_rows <= 256
+
+
 def test_no_phrases(no_docs, scratch):
     assert collocations(no_docs, f"{scratch}/phrases").count() == 0
 
