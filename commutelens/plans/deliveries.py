@@ -20,6 +20,9 @@ RAC_SUMS = {"age": (1, (2, 3, 4)), "earnings": (1, (5, 6, 7)), "gender": (1, (MA
 #: Files whose column places are sent to every task; each takes a few hundred bytes.
 SENT_FILES = 100_000
 
+#: Shares into which the rows of a state are dealt before they are written.
+SHARES = 32
+
 
 def inconsistent_counts(lines: DataFrame) -> DataFrame:
     """Lines whose counts are well formed but don't add up: one row per line and
@@ -125,6 +128,16 @@ def merge_deliveries(lines: DataFrame, folder: str) -> None:
     write_typed_tables(current_lines(lines), folder, replace=True)
 
 
+def _in_even_parts(table: DataFrame, *keys: str) -> DataFrame:
+    """Rows with equal keys together, in parts of bounded size.
+
+    A task sorts its rows by folder before it writes them. Without this it would
+    sort all that it reads, however much that is. Shares let Spark divide a state that
+    one input file holds alone."""
+    share = F.pmod(F.xxhash64(*table.columns), F.lit(SHARES))
+    return table.withColumn("share", share).hint("rebalance", *keys, "share").drop("share")
+
+
 def export_state_files(od: DataFrame, rac: DataFrame, folder: str) -> DataFrame:
     """Write both tables as comma-separated files with headers, apart by kind
     and state, below ``folder``, replacing earlier output there.
@@ -142,7 +155,7 @@ def export_state_files(od: DataFrame, rac: DataFrame, folder: str) -> DataFrame:
     residences = rac.withColumns({"kind": F.lit("rac"), "state": F.when(is_full_block("h_geocode"), home).otherwise("unknown")})
     counts = []
     for name, table, workers in (("flows", flows, "S000"), ("residences", residences, "C000")):
-        table.write.mode("overwrite").partitionBy("kind", "state").option("header", True).csv(f"{folder}/{name}")
+        _in_even_parts(table, "kind", "state").write.mode("overwrite").partitionBy("kind", "state").option("header", True).csv(f"{folder}/{name}")
         counts.append(table.groupBy("state", "kind").agg(
             F.count("*").alias("n_rows"), F.coalesce(F.sum(workers), F.lit(0)).cast("bigint").alias("workers")))
     return counts[0].union(counts[1])

@@ -143,6 +143,22 @@ def test_export_reads_back_whole(spark, folder, scratch):
     assert {(r.state, r.kind): [r.n_rows, r.workers] for r in counts.collect()} == want
 
 
+def test_export_divides_a_large_state(spark, scratch):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    block = "lpad(id, 15, '0')"
+    od = spark.range(0, 400_000, 1, 1).selectExpr(f"{block} AS h_geocode", f"{block} AS w_geocode", "id AS S000")
+    rac = spark.range(10).selectExpr(f"{block} AS h_geocode", "id AS C000")
+    spark.conf.set(size, "1m")
+    try:
+        export_state_files(od, rac, scratch)
+    finally:
+        spark.conf.unset(size)
+    state = f"{scratch}/flows/kind=od_main/state=00"
+    # No task had to sort all rows of the one file and state.
+    parts = spark.read.option("header", True).csv(state).selectExpr("input_file_name() AS part").groupBy("part").count().collect()
+    assert sum(r["count"] for r in parts) == 400_000 and max(r["count"] for r in parts) < 200_000
+
+
 def test_shares_by_createdate(spark, folder):
     got = catalog.commuter_share_by_createdate(spark, folder).collect()
     whole = {r.band: (r.commuters, r.total) for x in (catalog.age_share_global, catalog.salary_share_global) for r in x(spark, folder).collect()}
