@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commutelens.llm.components import connected_components
+from commutelens.llm.hash_filter import filter_of, filter_places, passes
 from commutelens.llm.word_hashes import MULTIPLIER, Words, byte_table, hash_words, mix
 
 #: White space separates words.
@@ -47,6 +48,9 @@ ENOUGH = 80
 BLOCK_SETS = 500
 BLOCK_SHINGLES = 2_000_000
 
+#: Bits of the filter of documents whose exact sets are needed, a power of two.
+FILTER_BITS = 1 << 27
+
 SETS = "doc_id bigint, n_shingles bigint, set_id bigint, words array<bigint>"
 EDGES = "a bigint, b bigint"
 MEMBERS = "doc_id bigint, set_id bigint, cluster bigint, n_shingles bigint, shingles binary"
@@ -187,6 +191,26 @@ def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
 
+def _mark(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        at, bit = filter_places(batch.column("hash").to_numpy().view(np.uint64), bits)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(bit.view(np.int64))], ["at", "bit"])
+
+
+def _passing(batches: Iterator[pa.RecordBatch], known) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(pa.array(passes(batch.column("hash").to_numpy().view(np.uint64), known.value))).drop_columns(["hash"])
+
+
+def texts_of(texts: DataFrame, members: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
+    """The texts whose ``doc_id`` is in ``members``, and few others. So a join with
+    ``members`` doesn't send all texts through the shuffle."""
+    hashed = F.xxhash64("doc_id").alias("hash")
+    marks = members.select(hashed).mapInArrow(partial(_mark, bits=bits), "at bigint, bit bigint")
+    known = texts.sparkSession.sparkContext.broadcast(filter_of(marks, bits))
+    return texts.select("*", hashed).mapInArrow(partial(_passing, known=known), "doc_id bigint, text string")
+
+
 def _hashes(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The shingle hashes of the texts whose set is the one asked for."""
     for batch in batches:
@@ -311,7 +335,9 @@ def near_copies(docs: DataFrame, folder: str, size: int = 5, least: float = 0.8)
 
     distinct = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"))
     members = distinct.join(clusters.withColumnRenamed("node", "set_id").withColumnRenamed("component", "cluster"), "set_id")
-    asked = texts.join(members, "doc_id").select("doc_id", "set_id", "cluster", "n_shingles", "text")
+    members.write.parquet(f"{folder}/asked")
+    members = spark.read.schema(members.schema).parquet(f"{folder}/asked")
+    asked = texts_of(texts, members).join(members, "doc_id").select("doc_id", "set_id", "cluster", "n_shingles", "text")
     exact = asked.mapInArrow(partial(_hashes, size=size), MEMBERS).where("shingles is not null")
     exact.write.parquet(f"{folder}/members")
     members = spark.read.schema(MEMBERS).parquet(f"{folder}/members")

@@ -28,6 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from commutelens.llm.hash_filter import filter_of, filter_places, passes
 from commutelens.llm.word_hashes import MULTIPLIER, byte_table, hash_words, mix
 
 #: Characters that end a piece of text; phrases stay inside one.
@@ -128,7 +129,7 @@ def _spell(batches: Iterator[pa.RecordBatch], known) -> Iterator[pa.RecordBatch]
         texts = _spaced(batch.column("text"))
         for row, words, bounds in _hash(texts):
             hashes, first = np.unique(words, return_index=True)
-            passed = _passes(phrase_hashes(hashes, np.arange(len(hashes)), 1), known.value) & (hashes != 0)
+            passed = passes(phrase_hashes(hashes, np.arange(len(hashes)), 1), known.value) & (hashes != 0)
             at, parts = -1, []
             for place in np.sort(first[passed]).tolist():
                 if (word := int(words[place])) not in spelled:
@@ -164,16 +165,6 @@ def phrase_hashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarra
     return hashes
 
 
-def _filter_places(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    places = hashes & np.uint64(bits - 1)
-    return (places >> np.uint64(6)).astype(np.int64), np.uint64(1) << (places & np.uint64(63))
-
-
-def _passes(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
-    at, bit = _filter_places(hashes, 64 * len(known))
-    return (known[at] & bit) != 0
-
-
 def _pack(numbers: np.ndarray, counts: np.ndarray) -> bytes:
     """Ascending numbers and their counts, byte by byte of all steps and counts:
     most of these bytes are 0, which Spark's own compression makes small."""
@@ -215,14 +206,6 @@ def _tally(batches: Iterator[pa.RecordBatch], size: int, least: int) -> Iterator
         yield rows(held)
 
 
-def _marks(marks: DataFrame, bits: int) -> np.ndarray:
-    """A filter of ``bits`` bits from the places that are set."""
-    marks = marks.groupBy("at").agg(F.bit_or("bit").alias("bit")).toArrow()
-    found = np.zeros(max(bits // 64, 1), np.uint64)
-    found[marks.column("at").to_numpy()] = marks.column("bit").to_numpy().view(np.uint64)
-    return found
-
-
 def candidate_filter(occurrences: DataFrame, size: int, least: int, bits: int) -> np.ndarray:
     """A filter of ``bits`` bits that every phrase of ``size`` words passes that
     occurs ``least`` times or more, and few others."""
@@ -239,11 +222,11 @@ def candidate_filter(occurrences: DataFrame, size: int, least: int, bits: int) -
                     waiting, held = [], 0
         numbers, counts = _add_up(*map(np.concatenate, zip((numbers, counts), *waiting)))
         numbers = numbers[counts >= least] + (key[0].as_py() << RANGE_BITS)
-        at, bit = _filter_places(numbers.astype(np.uint64), bits)
+        at, bit = filter_places(numbers.astype(np.uint64), bits)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(bit.view(np.int64))], ["at", "bit"])
 
     tallies = occurrences.mapInArrow(partial(_tally, size=size, least=least), "range bigint, packed binary")
-    return _marks(tallies.groupBy("range").applyInArrow(frequent, "at bigint, bit bigint"), bits)
+    return filter_of(tallies.groupBy("range").applyInArrow(frequent, "at bigint, bit bigint"), bits)
 
 
 class _Counter:
@@ -290,7 +273,7 @@ def _count(batches: Iterator[pa.RecordBatch], size: int, known) -> Iterator[pa.R
     for batch in _relation(batches):
         words, places, bounds = _flat(batch)
         starts = np.flatnonzero(places)
-        starts = starts[_passes(phrase_hashes(words, starts, size), known.value)]
+        starts = starts[passes(phrase_hashes(words, starts, size), known.value)]
         langs = batch.column("lang").dictionary_encode()
         owners = langs.indices.to_numpy()[np.searchsorted(bounds, starts, "right") - 1]
         counter.add(langs.dictionary.to_pylist(), owners, words[starts[:, None] + np.arange(size)], np.ones(len(starts), np.int64))
@@ -326,7 +309,7 @@ def _extend(batches: Iterator[pa.RecordBatch], size: int, known) -> Iterator[pa.
     for batch in _relation(batches):
         words, places, bounds = _flat(batch)
         starts = np.flatnonzero(places)
-        starts = starts[_passes(phrase_hashes(words, starts, size), known.value)]
+        starts = starts[passes(phrase_hashes(words, starts, size), known.value)]
         starts = starts[:-1][np.diff(starts) == 1]
         # A place whose last word is the end of a piece was never open.
         places = np.zeros(len(words) + 1, bool)

@@ -11,7 +11,7 @@ import pytest
 from commutelens.llm.components import connected_components
 from commutelens.llm.decontamination import contamination, remove_contaminated
 from commutelens.llm.exact_copies import copy_groups, remove_copies
-from commutelens.llm.near_copies import near_copies, similar_sets
+from commutelens.llm.near_copies import near_copies, similar_sets, texts_of
 
 from llm.conftest import table, words
 
@@ -145,3 +145,10 @@ def test_contamination(spark, docs, no_docs, texts, scratch, monkeypatch, block)
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == clean
     assert contamination(no_docs, benchmark, f"{scratch}/c").count() == 0
     assert remove_contaminated(docs, benchmark.where("false"), f"{scratch}/d").count() == len(texts)
+
+
+def test_only_texts_asked_for_are_sent(spark):
+    texts = spark.range(5000).selectExpr("id AS doc_id", "concat('made up ', id) AS text")
+    found = texts_of(texts, texts.where("doc_id % 50 = 0")).collect()
+    assert {r.doc_id for r in found} >= set(range(0, 5000, 50))
+    assert len(found) < 110 and all(r.text == f"made up {r.doc_id}" for r in found)
