@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from commutelens.llm.components import connected_components
 from commutelens.llm.hash_filter import filter_of, filter_places, passes
+from commutelens.llm.slices import in_slices
 from commutelens.llm.word_hashes import MULTIPLIER, Words, byte_table, hash_words, mix
 
 #: White space separates words.
@@ -136,7 +137,7 @@ def _each_set(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], size: int, least: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         sizes, ids, words = [], [], []
         for shingles in _each_set(batch.column("text"), size):
             sizes.append(len(shingles))
@@ -155,9 +156,9 @@ def _to_first(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link the sets of a batch that share a word, and pass on one set for each
-    word. However many sets share it, a batch sends one row to the shuffle."""
-    for batch in batches:
+    """Link the sets of a slice that share a word, and pass on one set for each
+    word. However many sets share it, a slice sends one row to the shuffle."""
+    for batch in in_slices(batches):
         words = batch.column("words")
         ids = np.repeat(batch.column("set_id").to_numpy(zero_copy_only=False), words.value_lengths().to_numpy(zero_copy_only=False))
         keys = words.flatten().to_numpy()
@@ -213,12 +214,21 @@ def texts_of(texts: DataFrame, members: DataFrame, bits: int = FILTER_BITS) -> D
 
 def _hashes(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The shingle hashes of the texts whose set is the one asked for."""
-    for batch in batches:
+    for batch in in_slices(batches):
         asked = batch.column("set_id").to_pylist()
         found = [x.tobytes() if _set_id(x) == y else None for x, y in zip(_each_set(batch.column("text"), size), asked)]
         yield batch.drop_columns(["text"]).append_column("shingles", pa.array(found, pa.binary()))
 
 
+def exact_sets(texts: DataFrame, members: DataFrame, size: int) -> DataFrame:
+    """``members`` (``doc_id``, ``set_id``, ``cluster``, ``n_shingles``) with the
+    ``shingles`` of their texts."""
+    # Merged even if there are few members: with a broadcast, the filter and the
+    # hashing would be one stage, and each task would hold two Python workers.
+    asked = texts_of(texts, members).join(members.hint("merge"), "doc_id").select("doc_id", "set_id", "cluster", "n_shingles", "text")
+    return asked.mapInArrow(partial(_hashes, size=size), MEMBERS).where("shingles is not null")
+
+
 def similar_sets(sets: list[np.ndarray], least: float) -> np.ndarray:
     """For each set, the first set that it is connected to by pairs whose
     similarity (shared of all shingles) is ``least`` or more."""
@@ -275,13 +285,13 @@ def _linked_members(members: DataFrame, folder: str, least: float) -> DataFrame:
     """Connect the sets of each cluster that are similar enough, directly or by
     others; returns ``node`` and ``component`` of those connected to any."""
     spark = members.sparkSession
-    links, left = spark.createDataFrame([], EDGES), members
+    left = members
     for turn in range(MOST_TURNS):
         # Each block on its own; then one set of each group stands for it.
         blocks = _in_blocks(left, ["cluster"])
         _compare_blocks(blocks, ["cluster", "block"], least).write.parquet(f"{folder}/turn-{turn}")
         found = spark.read.schema(EDGES).parquet(f"{folder}/turn-{turn}")
-        links = links.union(found)
+        links = links.union(found) if turn else found
         groups = connected_components(links, f"{folder}/groups-{turn}")
         if not blocks.where("block > 0").limit(1).count() or not found.limit(1).count():
             break
@@ -337,9 +347,7 @@ def near_copies(docs: DataFrame, folder: str, size: int = 5, least: float = 0.8)
     members = distinct.join(clusters.withColumnRenamed("node", "set_id").withColumnRenamed("component", "cluster"), "set_id")
     members.write.parquet(f"{folder}/asked")
     members = spark.read.schema(members.schema).parquet(f"{folder}/asked")
-    asked = texts_of(texts, members).join(members, "doc_id").select("doc_id", "set_id", "cluster", "n_shingles", "text")
-    exact = asked.mapInArrow(partial(_hashes, size=size), MEMBERS).where("shingles is not null")
-    exact.write.parquet(f"{folder}/members")
+    exact_sets(texts, members, size).write.parquet(f"{folder}/members")
     members = spark.read.schema(MEMBERS).parquet(f"{folder}/members")
     linked = _linked_members(members, f"{folder}/links", least).withColumnRenamed("node", "set_id")
 

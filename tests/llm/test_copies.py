@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from commutelens.llm.components import connected_components
 from commutelens.llm.decontamination import contamination, remove_contaminated
 from commutelens.llm.exact_copies import copy_groups, remove_copies
-from commutelens.llm.near_copies import near_copies, similar_sets, texts_of
+from commutelens.llm.near_copies import _combine, exact_sets, near_copies, similar_sets, texts_of
 
 from llm.conftest import table, words
 
@@ -152,3 +154,25 @@ def test_only_texts_asked_for_are_sent(spark):
     found = texts_of(texts, texts.where("doc_id % 50 = 0")).collect()
     assert {r.doc_id for r in found} >= set(range(0, 5000, 50))
     assert len(found) < 110 and all(r.text == f"made up {r.doc_id}" for r in found)
+
+
+def test_one_python_worker_for_each_task(spark, scratch):
+    texts = spark.range(50).selectExpr("id AS doc_id", "concat('made up ', id) AS text")
+    texts.selectExpr("doc_id", "0L AS set_id", "0L AS cluster", "1L AS n_shingles").write.parquet(f"{scratch}/few")
+    plan = exact_sets(texts, spark.read.parquet(f"{scratch}/few"), 3)._jdf.queryExecution().executedPlan().toString()
+    # A shuffle lies between both steps in Python, however few texts are asked for.
+    hashing, between, filtering = plan.split("MapInArrow")
+    assert "Exchange hashpartitioning" in between and "BroadcastExchange" not in plan
+
+
+def test_memory_of_shared_words():
+    words = np.random.default_rng(1).integers(0, 1 << 40, (10_000, 100))
+    lists = pa.ListArray.from_arrays(np.arange(0, words.size + 1, 100, np.int32), words.ravel())
+    batch = pa.RecordBatch.from_arrays([pa.array(np.arange(10_000)), lists], ["set_id", "words"])
+    different = len(np.unique(words))
+    tracemalloc.start()
+    try:
+        assert sum(part.num_rows for part in _combine(iter([batch]))) >= different
+        assert tracemalloc.get_traced_memory()[1] < 2 * words.nbytes
+    finally:
+        tracemalloc.stop()
