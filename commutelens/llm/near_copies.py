@@ -268,13 +268,20 @@ def _compare(table: pa.Table, least: float) -> pa.Table:
     return pa.table({"a": ids[linked], "b": ids[groups[linked]]}, schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
 
+def _several_blocks(members: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys whose members take several blocks, and how many ``blocks``. They are
+    few, since each has more members or shingles than one block holds."""
+    count = F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    return members.groupBy(*keys).agg(count.alias("blocks")).where("blocks > 1")
+
+
 def _in_blocks(members: DataFrame, keys: list[str]) -> DataFrame:
     """Members with the number of their ``block`` among those with equal keys."""
-    count = F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
-    blocks = members.groupBy(*keys).agg(count.alias("blocks"))
-    same = reduce(Column.__and__, [members[key].eqNullSafe(blocks[key]) for key in keys])
-    numbered = members.join(blocks, same).select(members["*"], "blocks")
-    return numbered.withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")).drop("blocks")
+    several = _several_blocks(members, keys)
+    same = reduce(Column.__and__, [members[key].eqNullSafe(several[key]) for key in keys])
+    # Broadcast, so that numbering doesn't send all shingles through the shuffle.
+    numbered = members.join(F.broadcast(several), same, "left").select(members["*"], "blocks")
+    return numbered.withColumn("block", F.coalesce(F.pmod(F.xxhash64("set_id"), "blocks"), F.lit(0)).cast("int")).drop("blocks")
 
 
 def _compare_blocks(blocks: DataFrame, keys: list[str], least: float) -> DataFrame:
@@ -293,11 +300,14 @@ def _linked_members(members: DataFrame, folder: str, least: float) -> DataFrame:
         found = spark.read.schema(EDGES).parquet(f"{folder}/turn-{turn}")
         links = links.union(found) if turn else found
         groups = connected_components(links, f"{folder}/groups-{turn}")
+        if not turn:
+            # Clusters of one block have been compared in full.
+            members = members.join(F.broadcast(_several_blocks(members, ["cluster"])), "cluster", "left_semi")
+            if not members.limit(1).count():
+                return groups
         if not blocks.where("block > 0").limit(1).count() or not found.limit(1).count():
             break
         left = members.join(groups.select(F.col("node").alias("set_id")), "set_id", "left_anti")
-    if not turn:
-        return groups
 
     # Clusters of several blocks that are still apart. A large group has blocks of
     # its own, which need not meet each other.

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from commutelens.llm import near_copies as near
 from commutelens.llm.components import connected_components
 from commutelens.llm.decontamination import contamination, remove_contaminated
 from commutelens.llm.exact_copies import copy_groups, remove_copies
@@ -85,6 +86,29 @@ def test_near_copies_in_many_blocks(spark, texts, scratch, monkeypatch, block):
     assert got == brute_components(all_texts, 2, 0.8)
 
 
+def test_only_large_clusters_are_compared_again(spark, scratch, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK_SETS", 10)
+    compared, compare = [], near._compare_blocks
+
+    def counted(blocks, keys, least):
+        compared.append(blocks.select("set_id").distinct().count())
+        return compare(blocks, keys, least)
+
+    monkeypatch.setattr(near, "_compare_blocks", counted)
+    pairs = [f"{words(seed, 60)}{end}" for seed in range(100, 130) for end in ("", " more")]
+    large = [f"{words(99, 60)} {words(at, 1)}" for at in range(25)]
+    rows = near_copies(table(spark, [*pairs, *large]), scratch, 2, 0.8).collect()
+    assert {row.doc_id: row.component_id for row in rows} == {**{at: at - at % 2 for at in range(60)}, **{at: 60 for at in range(60, 85)}}
+    assert compared[0] == 85 and len(compared) > 1 and max(compared[1:]) < 25
+
+
+def test_copies_in_different_blocks_only(spark, scratch, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK_SETS", 1)
+    for seed in range(4):
+        rows = near_copies(table(spark, [words(seed, 60), f"{words(seed, 60)} more"]), f"{scratch}/{seed}", 2, 0.8).collect()
+        assert [row.component_id for row in rows] == [0, 0]
+
+
 def test_near_copies_of_nothing(no_docs, scratch):
     assert near_copies(no_docs, scratch).count() == 0
 
