@@ -196,16 +196,18 @@ def typed_records(lines: DataFrame) -> DataFrame:
     Headers are skipped and a line-ending carriage return removed.  Columns
     are taken by position, counts use the strict conversion, geocodes stay
     text (empty is null), and every row keeps its ``line_id``."""
-    parsed = split_lines(drop_headers(lines.withColumn("value", strip_carriage_return("value"))))
+    stripped = lines.withColumn("value", strip_carriage_return("value")).where(F.col("value") != "")
+    parsed = split_lines(drop_headers(stripped))
     n = F.col("n_fields")
     is_od = n == OD_WIDTH
     is_rac = n > OD_WIDTH
     table = (F.when(is_od, F.lit("flows")).when(is_rac, F.lit("residences"))
-             .when(F.col("value") != "", F.lit("quarantine")))
-    od_counts = [F.when(is_od, to_count(field("fields", i))).alias(c)
-                 for i, c in enumerate(OD_COLUMNS) if 2 <= i <= 11]
-    rac_counts = [F.when(is_rac, to_count(field("fields", i))).alias(c)
-                  for i, c in enumerate(RAC_COLUMNS) if 1 <= i <= 51]
+             .otherwise("quarantine"))
+    # Converted column by column, sixty counts make a generated method that Java doesn't compile for its length.
+    counts = F.transform("fields", to_count)
+    parsed = parsed.withColumns({"od_counts": F.when(is_od, counts), "rac_counts": F.when(is_rac, counts)})
+    od_counts = [field("od_counts", i).alias(c) for i, c in enumerate(OD_COLUMNS) if 2 <= i <= 11]
+    rac_counts = [field("rac_counts", i).alias(c) for i, c in enumerate(RAC_COLUMNS) if 1 <= i <= 51]
     quarantined = table == "quarantine"
     return parsed.select(
         "line_id",
@@ -216,7 +218,7 @@ def typed_records(lines: DataFrame) -> DataFrame:
         F.when(quarantined, F.lit("bad_width")).alias("status"),
         F.when(quarantined, F.col("value")).alias("value"),
         table.alias("table"),
-    ).where(F.col("table").isNotNull())
+    )
 
 
 def write_typed_tables(lines: DataFrame, path: str, replace: bool = False) -> None:

@@ -3,6 +3,8 @@ lines plus one case of every defect."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from commutelens.plans.quality import (
     read_quarantine,
     write_quarantine,
 )
-from commutelens.sources.lines import read_typed_table, route_by_width, scan_csv, write_typed_tables
+from commutelens.sources.lines import read_typed_table, route_by_width, scan_csv, typed_records, write_typed_tables
 
 from fixtures import golden_lines, lines_frame
 
@@ -94,6 +96,22 @@ def test_typed_tables(spark, scratch):
     assert not residences
 
 
+def test_typed_records_of_odd_lines(spark):
+    # Made up for the test: no text, no fields, too long a residence line and counts beyond 64 bits.
+    values = [None, "", "\r", ",", "\r\r", "h" + ",7" * 60, "w,h" + f",{2**63}" * 11]
+    rows = {r.line_id: r for r in typed_records(lines_frame(spark, values)).collect()}
+    assert {line: r.table for line, r in rows.items()} == {4: "quarantine", 5: "quarantine", 6: "residences", 7: "flows"}
+    assert (rows[6].h_geocode, rows[6].C000, rows[6].male, rows[6].S000, rows[6].createdate) == ("h", 7, 7, None, "7")
+    assert (rows[7].w_geocode, rows[7].S000, rows[7].C000, rows[7].createdate) == ("w", None, None, str(2**63))
+
+
+def test_typed_records_are_compiled(spark, small_dir, capsys):
+    typed_records(spark.read.parquet(f"{small_dir}/landed_lines.parquet")).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # Java leaves methods of more than 8000 bytes to its interpreter.
+    assert sizes and max(sizes) <= 8000
+
+
 @pytest.mark.parametrize("values", [
     [], ["w_geocode,h_geocode,S000,SA01,SA02,SA03,SE01,SE02,SE03,SI01,SI02,SI03,createdate"],
     ["420293001011000,420293002002000,3,1,1,1,1,1,1,0,0,0,20170919"]])
