employer_catchments: find the largest employers before summing by tract

Symptom: employer_catchments shuffled 122 MB for 0.04 GB of flows, three times what it read.
Evidence: The flows of all employers were summed by home tract, shuffled twice and sorted; the ten largest of each county, which are all the result needs, have 15 % of the flows.
Fix: A first sum for each employer picks the ten largest of each county. Their codes are sent to every task, and only their flows are summed by tract. Should numbers of workers be negative, employers with such numbers are picked too, so results stay the same.
Effect: at 1 GB of input CPU 538 -> 331 s, shuffle 1.52 -> 0.24 GB, spill 0.01 -> 0.00 GB, read 0.28 -> 0.56 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 503 -> 168 MB; at 6 GB of input CPU 2045 -> 872 s, shuffle 9.37 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 3.33 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 738 -> 369 MB; with hot keys, at 1 GB of input CPU 494 -> 293 s, shuffle 1.17 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.56 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 436 -> 101 MB.

@@ -11,6 +11,18 @@ from commutelens.functions.geo import county_of, is_full_block, tract_of
 EMPLOYERS = 10
 
 
+def _largest(flows: DataFrame, employers: int) -> DataFrame:
+    """Codes of the employers with the most workers in every county.
+
+    Tracts with a negative sum don't count towards an employer, which shows only when
+    flows are summed by tract.  So an employer with negative numbers, should there be
+    any, is always among them."""
+    each = (flows.groupBy("w_geocode").agg(F.sum("S000").alias("workers"), (F.min("S000") < 0).alias("unsure"))
+            .where("workers > 0 or unsure"))
+    place = F.row_number().over(Window.partitionBy(county_of("w_geocode")).orderBy(F.desc("workers"), "w_geocode"))
+    return each.withColumn("place", place).where((F.col("place") <= employers) | F.col("unsure")).select("w_geocode")
+
+
 def employer_catchments(od: DataFrame, employers: int = EMPLOYERS) -> DataFrame:
     """The largest employers of every county with the tracts that supply at least
     half of their workers.
@@ -21,10 +33,11 @@ def employer_catchments(od: DataFrame, employers: int = EMPLOYERS) -> DataFrame:
     send half, largest first.  Flows with a short code are left out and unknown
     numbers of workers count as none.
 
-    Flows are summed by employer and tract before they are shuffled, so an employer
-    brings one row for each tract at most to its task.  Each task then passes on only
-    the largest employers it has of a county."""
-    sent = (od.where(is_full_block("w_geocode") & is_full_block("h_geocode"))
+    The largest employers are found first, from one sum for each employer.  They are at
+    most ``employers`` for each county, so they are sent to every task, and only their
+    flows are summed by tract and shuffled."""
+    flows = od.where(is_full_block("w_geocode") & is_full_block("h_geocode"))
+    sent = (flows.join(F.broadcast(_largest(flows, employers)), "w_geocode", "left_semi")
             .groupBy("w_geocode", tract_of("h_geocode").alias("tract"))
             .agg(F.sum("S000").alias("sent")).where("sent > 0"))
     employer = Window.partitionBy("w_geocode")

@@ -52,6 +52,23 @@ def test_employers_with_ties(spark):
     assert employer_catchments(od.limit(0)).count() == 0
 
 
+def test_employers_with_negative_numbers(spark):
+    a, b, c = "420290009001000", "420290009001001", "420290009001002"
+    home, other = "420290010001000", "420290020001000"
+    # Made up for the test: real numbers of workers are never negative.
+    rows = [(a, home, 5), (a, other, -3), (b, home, 4), (c, home, -1), (None, home, 9), (b, None, 9)]
+    od = spark.createDataFrame(rows, "w_geocode string, h_geocode string, S000 bigint")
+    assert [tuple(r) for r in employer_catchments(od, 1).collect()] == [("42029", 1, a, 5, 1, [home[:11]])]
+    assert [r.w_geocode for r in employer_catchments(od).orderBy("place").collect()] == [a, b]
+
+
+def test_only_flows_of_large_employers_are_shuffled(spark, small_dir):
+    plan = employer_catchments(read_od_main(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    # From the result down to the scan: flows are picked before they are sent by employer and tract.
+    by_tract, picked = plan.index("hashpartitioning(w_geocode#", plan.index("Window")), plan.index("LeftSemi")
+    assert "BroadcastHashJoin" in plan and by_tract < picked
+
+
 def kept_observations(od, rac):
     """Residents, commuters and traits of every block that the fit uses."""
     lines, commuters, best, traits = Counter(), Counter(), {}, defaultdict(lambda: np.zeros(7))
